@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side table, in rows, that is shipped to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def checked_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast only when it provably holds at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check is cheap and bounded.
+    Beyond the bound the side is returned unchanged and Spark plans a shuffle join
+    (which adaptive execution may still turn into a broadcast at run time).
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
