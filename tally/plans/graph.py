@@ -237,32 +237,37 @@ def follow_triangles(edges: DataFrame) -> DataFrame:
 def follower_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 5e-6,
-    max_iterations: int = 500,
+    tolerance: float = 1e-5,
+    rounds_per_check: int = 10,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """``(node, rank)``: PageRank with rank flowing from follower to followed.
 
     Nodes are users on a distinct non-self-loop edge; a dangling node's rank is
-    spread evenly over all nodes, and ranks sum to 1. Iterates until the largest
-    relative change of any rank falls below ``tolerance``; ``max_iterations`` only
-    guards against a session that never converges and raises if reached.
-
-    The link table is hash-partitioned by source once and checkpointed; each
-    round joins it with the rank table partitioned the same way, so only the
-    per-destination contributions are shuffled. Every round is checkpointed.
+    spread evenly over all nodes, and ranks sum to 1.
+
+    Uses the linear-system form: iterate ``x <- (1 - d)/N + d * sum x(u)/out(u)``
+    with dangling nodes simply leaking mass, then normalise ``x`` to sum 1. With a
+    uniform teleport vector that equals PageRank with uniform dangling
+    redistribution (Langville and Meyer, 2004), and it needs no global sum per
+    iteration, so several iterations run as one lazy plan between checkpoints.
+    Iteration stops when the largest relative change of any value in the last
+    round falls below ``tolerance``; ``max_iterations`` only guards against
+    non-convergence and raises if reached.
+
+    The link table is hash-partitioned by source once and checkpointed; the value
+    table keeps the same partitioning, so each round shuffles only the
+    per-destination contributions.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = clean_edges(edges).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
-    nodes = (
+    nodes = cut(
         links.select(F.explode(F.array("src", "dst")).alias("node"))
         .distinct()
-        .join(out_deg.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", F.coalesce("out_deg", F.lit(0)).cast("bigint").alias("out_deg"))
         .repartition(parts, "node")
     )
-    nodes = cut(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -271,30 +276,34 @@ def follower_pagerank(
         .select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w"))
         .repartition(parts, "src")
     )
-    ranks = cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.where(F.col("out_deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    teleport = F.lit((1.0 - damping) / n)
+
+    def step(x: DataFrame, keep_prev: bool) -> DataFrame:
         contrib = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            "out_deg",
-            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev"),
+            weighted.join(x.select(F.col("node").alias("src"), "x"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("x") * F.col("w")).alias("c"))
         )
-        new = cut(new)
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("change"),
-            F.sum(F.when(F.col("out_deg") == 0, F.col("rank"))).alias("dangling"),
+        value = (teleport + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
+        if keep_prev:
+            return x.join(contrib, "node", "left").select("node", value, F.col("x").alias("prev"))
+        # Reading the previous values only through the join keeps the lazy
+        # plan linear in the number of chained rounds.
+        return nodes.join(contrib, "node", "left").select("node", value)
+
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_iterations:
+        for i in range(rounds_per_check):
+            x = step(x.select("node", "x"), keep_prev=i == rounds_per_check - 1)
+        done += rounds_per_check
+        x = cut(x)
+        stats = x.agg(
+            F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")).alias("change"),
+            F.sum("x").alias("total"),
         ).first()
-        ranks = new.drop("prev")
-        dangling = stats["dangling"] or 0.0
         if stats["change"] < tolerance:
-            return ranks.select("node", "rank")
+            return x.select("node", (F.col("x") / F.lit(stats["total"])).alias("rank"))
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
 
 
