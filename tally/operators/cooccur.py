@@ -35,14 +35,27 @@ def line_entries(lines: DataFrame, tokens: Column) -> DataFrame:
     )
 
 
+def explode_entries(entries: DataFrame, *keep: str) -> DataFrame:
+    """One row ``a`` per (line, distinct token).
+
+    ``explode_outer`` plus an explicit filter keeps the optimizer from inferring
+    a ``size(tc) > 0`` filter and pushing it, with the whole token-count
+    expression, below the repartition, where it would be evaluated twice and
+    before the work is spread.
+    """
+    return entries.select(F.explode_outer("tc").alias("a"), *keep).where(
+        F.col("a").isNotNull()
+    )
+
+
 def pair_occurrences(entries: DataFrame) -> DataFrame:
     """Per line, ``(word, neighbor, count)`` for each ordered pair of distinct tokens."""
-    a = entries.select(F.explode("tc").alias("a"), "tc")
+    a = explode_entries(entries, "tc")
     b = a.select(
         F.col("a.token").alias("word"),
         F.col("a.n").alias("wn"),
-        F.explode(F.filter("tc", lambda e: e["token"] != F.col("a")["token"])).alias("b"),
-    )
+        F.explode_outer(F.filter("tc", lambda e: e["token"] != F.col("a")["token"])).alias("b"),
+    ).where(F.col("b").isNotNull())
     return b.select(
         "word", F.col("b.token").alias("neighbor"), (F.col("wn") * F.col("b.n")).alias("count")
     )
@@ -60,7 +73,7 @@ def pair_counts(entries: DataFrame) -> DataFrame:
 def word_marginals(entries: DataFrame, weight: str) -> DataFrame:
     """Per word, the sum over lines of ``c_w * line length`` (``weight='len'``)
     or of ``c_w * (line length - c_w)``, its total pair count (``weight='pairs'``)."""
-    e = entries.select(F.explode("tc").alias("a"), "len")
+    e = explode_entries(entries, "len")
     if weight == "len":
         w = F.col("a.n") * F.col("len")
     elif weight == "pairs":

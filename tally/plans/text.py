@@ -21,7 +21,13 @@ from tally.functions.tokens import (
     whitespace_tokens,
     word_char_tokens,
 )
-from tally.operators.cooccur import line_entries, pair_counts, pair_occurrences, word_marginals
+from tally.operators.cooccur import (
+    explode_entries,
+    line_entries,
+    pair_counts,
+    pair_occurrences,
+    word_marginals,
+)
 from tally.operators.joins import checked_broadcast
 from tally.operators.ranking import top_n
 from tally.operators.sketches import heavy_hitters
@@ -168,8 +174,8 @@ def cooccurrence_stripes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     per distinct neighbor.
     """
     entries = line_entries(lines, whitespace_split(line_col))
-    seen = entries.select(
-        F.explode("tc.token").alias("word"),
+    seen = explode_entries(entries).select(
+        F.col("a.token").alias("word"),
         F.lit(None).cast("string").alias("neighbor"),
         F.lit(0).cast("bigint").alias("count"),
     )
