@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tally.functions.timefields import hour_start, utc_date, utc_hour, whole_millis
 from tally.functions.tokens import full_match
 from tally.operators.ranking import top_n
+from tally.sources.records import parse_flow_lines
 from tally.sources.tables import load
 
 # Default host-name pattern of the domain jobs: google, any one character, then it.
@@ -277,6 +278,10 @@ def _flows(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "tcp_flows")
 
 
+def load_flow_records_from(spark, root):
+    return parse_flow_lines(load(spark, root, "flow_lines").select("line_id", "line"))
+
+
 def connections_per_client_from(spark, root):
     return connections_per_client(_flows(spark, root))
 
