@@ -11,6 +11,7 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -237,8 +238,8 @@ def follow_triangles(edges: DataFrame) -> DataFrame:
 def follower_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-5,
-    rounds_per_check: int = 10,
+    tolerance: float = 5e-5,
+    rounds_per_check: int = 5,
     max_iterations: int = 1000,
 ) -> DataFrame:
     """``(node, rank)``: PageRank with rank flowing from follower to followed.
@@ -251,59 +252,69 @@ def follower_pagerank(
     uniform teleport vector that equals PageRank with uniform dangling
     redistribution (Langville and Meyer, 2004), and it needs no global sum per
     iteration, so several iterations run as one lazy plan between checkpoints.
-    Iteration stops when the largest relative change of any value in the last
-    round falls below ``tolerance``; ``max_iterations`` only guards against
-    non-convergence and raises if reached.
-
-    The link table is hash-partitioned by source once and checkpointed; the value
-    table keeps the same partitioning, so each round shuffles only the
-    per-destination contributions.
+    Iteration stops when the largest relative change of any value across the
+    last ``rounds_per_check`` rounds falls below ``tolerance``: with error
+    shrinking by ``d`` per round, the remaining error is then below
+    ``d^r / (1 - d^r)`` times that change (0.8 times it for ``r = 5``).
+    ``max_iterations`` only guards against non-convergence and raises if reached.
+
+    The link table (hash-partitioned by source) and the node table are loop
+    invariants: they are persisted with their partitioning, so each round
+    shuffles only the per-destination contributions, and a lost executor
+    recomputes them from a short lineage. The value vector is checkpointed.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = clean_edges(edges).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
-    nodes = cut(
+    nodes = (
         links.select(F.explode(F.array("src", "dst")).alias("node"))
         .distinct()
         .repartition(parts, "node")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    weighted = cut(
+    weighted = (
         links.join(out_deg, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w"))
         .repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     teleport = F.lit((1.0 - damping) / n)
 
-    def step(x: DataFrame, keep_prev: bool) -> DataFrame:
+    def step(x: DataFrame) -> DataFrame:
         contrib = (
             weighted.join(x.select(F.col("node").alias("src"), "x"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("x") * F.col("w")).alias("c"))
         )
         value = (teleport + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
-        if keep_prev:
-            return x.join(contrib, "node", "left").select("node", value, F.col("x").alias("prev"))
-        # Reading the previous values only through the join keeps the lazy
-        # plan linear in the number of chained rounds.
         return nodes.join(contrib, "node", "left").select("node", value)
 
-    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    x = cut(nodes.select("node", F.lit(1.0 / n).alias("x")))
     done = 0
-    while done < max_iterations:
-        for i in range(rounds_per_check):
-            x = step(x.select("node", "x"), keep_prev=i == rounds_per_check - 1)
-        done += rounds_per_check
-        x = cut(x)
-        stats = x.agg(
-            F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")).alias("change"),
-            F.sum("x").alias("total"),
-        ).first()
-        if stats["change"] < tolerance:
-            return x.select("node", (F.col("x") / F.lit(stats["total"])).alias("rank"))
+    try:
+        while done < max_iterations:
+            prev = x
+            for _ in range(rounds_per_check):
+                x = step(x)
+            done += rounds_per_check
+            x = cut(x)
+            stats = (
+                x.join(prev.withColumnRenamed("x", "prev"), "node")
+                .agg(
+                    F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")).alias("change"),
+                    F.sum("x").alias("total"),
+                )
+                .first()
+            )
+            if stats["change"] < tolerance:
+                return x.select("node", (F.col("x") / F.lit(stats["total"])).alias("rank"))
+    finally:
+        nodes.unpersist()
+        weighted.unpersist()
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
 
 
@@ -312,36 +323,43 @@ def follower_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame
 
     Min-label propagation: each round every node takes the smallest label among
     itself and its neighbours; the labels are exact once a round changes nothing.
-    Rounds are checkpointed; the number of rounds is the largest component
-    diameter.
+    The adjacency table is a loop invariant, persisted with its hash
+    partitioning; the labels are checkpointed every round. The number of rounds
+    is the largest component diameter.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.where(F.col("id").isNotNull() & F.col("fr").isNotNull())
     nodes = both.select(F.explode(F.array("id", "fr")).alias("node")).distinct()
     pairs = both.where(F.col("id") != F.col("fr")).select(
         F.least("id", "fr").alias("a"), F.greatest("id", "fr").alias("b")
     ).distinct()
-    adj = cut(
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-            pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-        )
+    adj = (
+        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+        .repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     labels = cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = (
-            adj.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        new = labels.join(offers, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        )
-        new = cut(new)
-        moved = new.where(F.col("moved")).limit(1).count()
-        labels = new.select("node", "label")
-        if moved == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    try:
+        for _ in range(max_rounds):
+            offers = (
+                adj.join(labels.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.min("label").alias("offer"))
+            )
+            new = labels.join(offers, "node", "left").select(
+                "node",
+                F.least("label", F.coalesce("offer", "label")).alias("label"),
+                (F.col("offer") < F.col("label")).alias("moved"),
+            )
+            new = cut(new)
+            moved = new.where(F.col("moved")).limit(1).count()
+            labels = new.select("node", "label")
+            if moved == 0:
+                return labels.select("node", F.col("label").alias("component"))
+    finally:
+        adj.unpersist()
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
@@ -351,26 +369,46 @@ def follow_distance_to_user(
     """``(user, hops)``: length of the shortest follow chain from each user to ``target``.
 
     Breadth-first search backwards from the target: round ``k`` takes the
-    followers of round ``k - 1``'s users not reached before. Each frontier and
-    the reached set are checkpointed.
+    followers of round ``k - 1``'s users that no earlier round reached. The
+    follower table is a persisted loop invariant partitioned by the followed
+    user; each round's frontier is checkpointed, and the result is the union of
+    the frontiers, so no round rewrites the users already reached.
     """
-    both = edges.where(F.col("id").isNotNull() & F.col("fr").isNotNull() & (F.col("id") != F.col("fr")))
-    followers = cut(both.select(F.col("id").alias("user"), F.col("fr").alias("follower")).distinct())
     spark = edges.sparkSession
-    frontier = spark.createDataFrame([(target,)], "user bigint")
-    reached = cut(frontier.withColumn("hops", F.lit(0)))
-    for k in range(1, max_rounds + 1):
-        step = (
-            followers.join(frontier, "user")
-            .select(F.col("follower").alias("user"))
-            .distinct()
-            .join(reached.select("user"), "user", "left_anti")
-        )
-        step = cut(step)
-        if step.limit(1).count() == 0:
-            return reached.where(F.col("hops") > 0).select("user", F.col("hops").cast("int"))
-        reached = cut(reached.unionByName(step.withColumn("hops", F.lit(k))))
-        frontier = step
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    both = edges.where(F.col("id").isNotNull() & F.col("fr").isNotNull() & (F.col("id") != F.col("fr")))
+    followers = (
+        both.select(F.col("id").alias("user"), F.col("fr").alias("follower"))
+        .distinct()
+        .repartition(parts, "user")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    frontier = cut(spark.createDataFrame([(target,)], "user bigint"))
+    rounds = [frontier.withColumn("hops", F.lit(0))]
+    try:
+        for k in range(1, max_rounds + 1):
+            reached = rounds[0].select("user")
+            for r in rounds[1:]:
+                reached = reached.unionByName(r.select("user"))
+            step = (
+                followers.join(frontier, "user")
+                .select(F.col("follower").alias("user"))
+                .distinct()
+                .join(reached, "user", "left_anti")
+            )
+            step = cut(step)
+            if step.limit(1).count() == 0:
+                result = rounds[1:]
+                if not result:
+                    return spark.createDataFrame([], "user bigint, hops int")
+                out = result[0]
+                for r in result[1:]:
+                    out = out.unionByName(r)
+                return out.select("user", F.col("hops").cast("int"))
+            rounds.append(step.withColumn("hops", F.lit(k)))
+            frontier = step
+    finally:
+        followers.unpersist()
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 

@@ -198,3 +198,67 @@ def test_token_pairs_keep_text_and_drop_odd_token(spark):
     df = lines_df(spark, ["007 7 1 2 9", "  \t", "", " 3\t4 "], with_ids=True)
     got = rows(token_pairs(df))
     assert got == [(0, 0, "007", "7"), (0, 1, "1", "2"), (3, 0, "3", "4")]
+
+
+@pytest.fixture
+def odd_edges(spark, data_root):
+    import os
+
+    path = os.path.join(data_root, "odd", "follows.parquet")
+    if not os.path.exists(path):
+        pytest.skip("no odd tables")
+    df = spark.read.parquet(path)
+    return df, [(r[0], r[1]) for r in df.collect()]
+
+
+def test_components_on_odd_table_match_union_find(spark, odd_edges):
+    df, edges = odd_edges
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        if a is None or b is None:
+            continue
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for v in parent:
+        members[find(v)].append(v)
+    want = sorted((v, min(vs)) for vs in members.values() for v in vs)
+    assert rows(graph.follower_components(df)) == want
+
+
+def test_distance_on_odd_table_matches_bfs(spark, odd_edges):
+    df, edges = odd_edges
+    followers = defaultdict(set)
+    for i, f in edges:
+        if i is not None and f is not None and i != f:
+            followers[i].add(f)
+    dist, frontier = {7: 0}, [7]
+    while frontier:
+        nxt = []
+        for u in frontier:
+            for f in followers.get(u, ()):
+                if f not in dist:
+                    dist[f] = dist[u] + 1
+                    nxt.append(f)
+        frontier = nxt
+    want = sorted((u, h) for u, h in dist.items() if u != 7)
+    assert rows(graph.follow_distance_to_user(df)) == want
+
+
+def test_pagerank_on_odd_table_matches_linear_solve(spark, odd_edges):
+    df, edges = odd_edges
+    want = brute_pagerank(edges)
+    got = dict(rows(graph.follower_pagerank(df)))
+    assert set(got) == set(want)
+    worst = max(abs(got[v] - r) / r for v, r in want.items())
+    assert worst <= 1e-4
