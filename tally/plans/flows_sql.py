@@ -109,3 +109,30 @@ DISTINCT_FLOW_COUNTS_SQL = """
 SELECT ip_c, count(*)::BIGINT AS connections FROM (SELECT DISTINCT * FROM tcp_flows)
 WHERE ip_c IS NOT NULL GROUP BY ip_c
 """
+
+
+def _flow_field_sql(i: int, name: str, type_name: str) -> str:
+    f = f"f[{i + 1}]"
+    if type_name in ("int", "bigint"):
+        target = "INTEGER" if type_name == "int" else "BIGINT"
+        return f"CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS {target}) END AS {name}"
+    if type_name == "double":
+        return f"TRY_CAST({f} AS DOUBLE) AS {name}"
+    if type_name == "binary":
+        return (
+            f"CASE WHEN regexp_full_match({f}, '([0-9A-Fa-f]{{2}})+') THEN unhex({f}) END AS {name}"
+        )
+    return f"nullif({f}, '') AS {name}"
+
+
+def _load_flow_records_sql() -> str:
+    from tally.sources.schemas import FLOW_FIELDS
+
+    cols = ", ".join(_flow_field_sql(i, n, t) for i, (n, t) in enumerate(FLOW_FIELDS))
+    return f"""
+SELECT line_id, {cols}
+FROM (SELECT line_id, string_split(line, ' ') AS f FROM flow_lines WHERE line <> '')
+"""
+
+
+LOAD_FLOW_RECORDS_SQL = _load_flow_records_sql()

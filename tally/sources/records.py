@@ -16,6 +16,7 @@ from tally.sources.schemas import EDGE_SCHEMA, FLIGHT_FIELDS, FLOW_FIELDS
 from tally.sources.text import read_lines
 
 INTEGER_TEXT = r"\A-?[0-9]+\z"
+HEX_TEXT = r"\A(?:[0-9A-Fa-f]{2})+\z"
 INTEGER_TYPES = {"int", "bigint"}
 
 
@@ -26,7 +27,7 @@ def typed_field(raw: Column, type_name: str) -> Column:
     if type_name == "double":
         return raw.try_cast("double")
     if type_name == "binary":
-        return F.unhex(raw)
+        return F.when(raw.rlike(HEX_TEXT), F.unhex(raw))
     return F.nullif(raw, F.lit(""))
 
 
@@ -70,7 +71,8 @@ def parse_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Space-separated 113-field flow lines to typed columns, keeping ``line_id``.
 
     ``-`` marks an unknown value: numeric and binary fields read it as NULL,
-    string fields keep it as text. Binary fields are hex.
+    string fields keep it as text. Binary fields are hex, two digits per byte;
+    anything else (including an odd digit count) reads as NULL.
     """
     keep = tuple(c for c in lines.columns if c == "line_id")
     return parse_records(lines, FLOW_FIELDS, " ", line_col, keep)
