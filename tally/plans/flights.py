@@ -98,6 +98,32 @@ def carrier_volume(flights: DataFrame, statistic: str = "mean") -> DataFrame:
     return per.orderBy(F.col("log_volume").desc(), F.col("carrier").asc_nulls_first())
 
 
+GRANULARITIES = ("hour", "day", "week", "month", "year")
+
+
+def _period(flights: DataFrame, granularity: str) -> tuple[DataFrame, list[Column]]:
+    """Rows that have a period and the period's key columns.
+
+    ``year``, ``month`` and ``day`` group by the date parts (rows need a year);
+    ``hour`` adds ``sdtime div 100``, the scheduled departure hour; ``week`` is the
+    ISO ``(week_year, week)`` of the flight date, leaving out invalid dates.
+    """
+    if granularity == "week":
+        dated = flights.withColumn("_date", flight_date(flights)).where(F.col("_date").isNotNull())
+        keys = [
+            F.expr("extract(YEAROFWEEK FROM _date)").cast("int").alias("week_year"),
+            F.weekofyear("_date").alias("week"),
+        ]
+        return dated, keys
+    parts = {"year": 1, "month": 2, "day": 3, "hour": 3}
+    if granularity not in parts:
+        raise ValueError(f"unknown granularity {granularity!r}; use one of {GRANULARITIES}")
+    keys = [F.col(c) for c in ("year", "month", "day")[: parts[granularity]]]
+    if granularity == "hour":
+        keys.append(F.expr("sdtime div 100").cast("int").alias("hour"))
+    return flights.where(F.col("year").isNotNull()), keys
+
+
 def delay_fraction(
     flights: DataFrame,
     threshold: int = DELAY_THRESHOLD,
@@ -112,9 +138,10 @@ def delay_fraction(
     negative); ``delay='adelay'`` takes the recorded minutes late, the better
     measure. A flight is late at ``>= threshold``, or ``> threshold`` if ``strict``.
 
-    ``granularity`` is ``month`` -> ``(year, month)``, ``week`` -> ISO
-    ``(week_year, week)`` of the flight date (invalid dates left out), or
-    ``hour`` -> ``(year, month, day, hour)`` with ``hour = sdtime div 100``.
+    ``granularity`` is ``month`` -> ``(year, month)`` (the default), ``year``,
+    ``day`` -> ``(year, month, day)``, ``hour`` -> ``(year, month, day, hour)``
+    with ``hour = sdtime div 100``, or ``week`` -> ISO ``(week_year, week)`` of the
+    flight date (invalid dates left out).
     """
     if delay == "clock":
         d = F.col("arrtime") - F.col("satime")
@@ -122,26 +149,8 @@ def delay_fraction(
         d = F.col("adelay")
     else:
         raise ValueError(f"unknown delay {delay!r}")
-    late = _late(d, threshold, strict)
-    if granularity == "month":
-        base = flights.where(F.col("year").isNotNull())
-        keys = [F.col("year"), F.col("month")]
-    elif granularity == "week":
-        dated = flights.withColumn("_date", flight_date(flights)).where(F.col("_date").isNotNull())
-        base = dated
-        keys = [
-            F.expr("extract(YEAROFWEEK FROM _date)").cast("int").alias("week_year"),
-            F.weekofyear("_date").alias("week"),
-        ]
-    elif granularity == "hour":
-        base = flights.where(F.col("year").isNotNull())
-        keys = [
-            F.col("year"), F.col("month"), F.col("day"),
-            F.expr("sdtime div 100").cast("int").alias("hour"),
-        ]
-    else:
-        raise ValueError(f"unknown granularity {granularity!r}")
-    return _with_fraction(base.groupBy(*keys).agg(*_share(late)))
+    base, keys = _period(flights, granularity)
+    return _with_fraction(base.groupBy(*keys).agg(*_share(_late(d, threshold, strict))))
 
 
 def carrier_delay_fraction(
@@ -150,18 +159,22 @@ def carrier_delay_fraction(
     strict: bool = False,
     granularity: str = "month",
 ) -> DataFrame:
-    """``(carrier, year, month[, day], delayed, flights, fraction)``: share of flights
-    with at least ``threshold`` minutes of carrier-caused delay (``cdelay``),
-    sorted by year, month[, day], fraction, then carrier."""
-    if granularity == "month":
-        period = ["year", "month"]
-    elif granularity == "day":
-        period = ["year", "month", "day"]
-    else:
-        raise ValueError(f"unknown granularity {granularity!r}")
+    """``(carrier, <period>, delayed, flights, fraction)``: share of flights with at
+    least ``threshold`` minutes of carrier-caused delay (``cdelay``), sorted by
+    the period, fraction, then carrier.
+
+    ``granularity`` is as for :func:`delay_fraction`, except that ``month`` and
+    ``day`` keep rows whose date parts are NULL as groups of their own.
+    """
     late = _late(F.col("cdelay"), threshold, strict)
-    per = flights.where(F.col("carrier").isNotNull()).groupBy("carrier", *period).agg(*_share(late))
-    per = _with_fraction(per)
+    named = flights.where(F.col("carrier").isNotNull())
+    if granularity in ("month", "day"):
+        keys = [F.col(c) for c in ("year", "month", "day")[: 2 if granularity == "month" else 3]]
+        base = named
+    else:
+        base, keys = _period(named, granularity)
+    per = _with_fraction(base.groupBy("carrier", *keys).agg(*_share(late)))
+    period = [k for k in per.columns if k not in ("carrier", "delayed", "flights", "fraction")]
     return per.orderBy(*period, "fraction", "carrier")
 
 

@@ -165,15 +165,17 @@ def cooccurrence_pairs(
     return pair_counts(line_entries(lines, toks))
 
 
-def cooccurrence_stripes(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def cooccurrence_stripes(
+    lines: DataFrame, drop_empty: bool = False, line_col: str = "line"
+) -> DataFrame:
     """``(word, stripe: map<string, bigint>)``: the pair counts, one row per word.
 
     Every token of a line with two or more tokens gets a row; a word that only
     shares lines with copies of itself (``d d``) gets an empty map. Pair counts
     are fully combined before the per-word gather, so a stripe holds one entry
-    per distinct neighbor.
+    per distinct neighbor. ``drop_empty`` removes the ``''`` token first.
     """
-    entries = line_entries(lines, whitespace_split(line_col))
+    entries = line_entries(lines, _pair_tokens(drop_empty)(line_col))
     seen = explode_entries(entries).select(
         F.col("a.token").alias("word"),
         F.lit(None).cast("string").alias("neighbor"),
@@ -195,6 +197,7 @@ def relative_frequency(
     lines: DataFrame,
     normalize: bool = False,
     words_only: bool = False,
+    drop_empty: bool = False,
     line_col: str = "line",
 ) -> DataFrame:
     """``(word, neighbor, freq)`` = ``count(w, u) / M(w)``.
@@ -204,12 +207,13 @@ def relative_frequency(
     ``''``, and ``M(w)`` is the sum over lines of ``c_w * line length``, so a
     word's values sum to less than 1. ``normalize`` divides by the word's total
     pair count instead (values sum to 1). ``words_only`` takes maximal runs of
-    ASCII word characters as the tokens.
+    ASCII word characters as the tokens. ``drop_empty`` removes the ``''`` token
+    of indented lines before lines are counted.
     """
     if words_only:
         toks = word_char_tokens(line_col)
     else:
-        toks = whitespace_split(blank_before_bracket(line_col))
+        toks = _pair_tokens(drop_empty)(blank_before_bracket(line_col))
     entries = line_entries(lines, toks)
     marginals = word_marginals(entries, "pairs" if normalize else "len")
     return pair_counts(entries).join(marginals, "word").select(

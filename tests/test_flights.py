@@ -102,3 +102,17 @@ def test_delay_rollup_levels_sum(df):
 def test_record_dedup_counts_copies(spark):
     df = spark.createDataFrame([flight(), flight(), flight(day=4), flight(year=None)], DDL)
     assert rows(flights.flight_record_dedup(df)) == [(2008, 1, 3, 2, 1)]
+
+
+@pytest.mark.parametrize("granularity,width", [("year", 1), ("month", 2), ("day", 3), ("hour", 4), ("week", 2)])
+def test_delay_fraction_granularities_partition_the_rows(df, granularity, width):
+    got = flights.delay_fraction(df, granularity=granularity).collect()
+    assert all(len(r) == width + 3 for r in got)
+    dated = 8
+    assert sum(r["flights"] for r in got) == dated
+
+
+@pytest.mark.parametrize("granularity", ["year", "week", "hour"])
+def test_carrier_delay_fraction_other_granularities(df, granularity):
+    got = flights.carrier_delay_fraction(df, granularity=granularity).collect()
+    assert sum(r["flights"] for r in got) == 8

@@ -173,3 +173,11 @@ def test_approx_distinct_words(spark):
     )
     got = dict(rows(text.approx_distinct_words(df)))
     assert got == {None: 3.0, "f1": 3.0, "f2": 0.0}
+
+
+def test_drop_empty_applies_to_stripes_and_frequencies(spark):
+    df = lines_df(spark, [" a c ", "a b a"])
+    stripes = dict(rows(text.cooccurrence_stripes(df, drop_empty=True)))
+    assert "" not in stripes and stripes["c"] == {"a": 1}
+    freq = {(w, u) for w, u, _ in rows(text.relative_frequency(df, drop_empty=True))}
+    assert all("" not in p for p in freq)
