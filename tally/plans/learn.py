@@ -49,7 +49,7 @@ def delay_pipeline() -> Pipeline:
             OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
             VectorAssembler(inputCols=onehot + NUMERIC, outputCol="features"),
             LogisticRegression(
-                featuresCol="features", labelCol="label_d", maxIter=50, regParam=0.001
+                featuresCol="features", labelCol="label_d", maxIter=20, regParam=0.001
             ),
         ]
     )
