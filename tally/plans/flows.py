@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.timefields import hour_start, utc_date, utc_hour, whole_millis
+from tally.functions.timefields import floor_millis, hour_start, utc_date, utc_hour, whole_millis
 from tally.functions.tokens import full_match
 from tally.operators.ranking import top_n
 from tally.sources.records import parse_flow_lines
@@ -55,13 +55,14 @@ def connections_time_rollup(flows: DataFrame) -> DataFrame:
     six levels: hour, day, ISO week within month, month, year and all time.
 
     Rolled-up fields read ``-1``. Week sits under month, so a week spanning two
-    months gives a row under each. Flows with a NULL time are left out. One
+    months gives a row under each. Flows with a NULL (or non-finite) time are
+    left out. One
     Expand plus one aggregation computes all levels; there is no total across
     clients.
     """
     ms = whole_millis(F.col("first_time_abs"))
     d = utc_date(ms)
-    timed = flows.where(F.col("ip_c").isNotNull() & F.col("first_time_abs").isNotNull()).select(
+    timed = flows.where(F.col("ip_c").isNotNull() & ms.isNotNull()).select(
         "ip_c",
         F.year(d).alias("year"),
         F.month(d).alias("month"),
@@ -142,9 +143,8 @@ def top_domains(flows: DataFrame, n: int = 20) -> DataFrame:
 
 def hourly_traffic(flows: DataFrame) -> DataFrame:
     """``(hour_start_ms, connections, total_upload, total_download)`` per UTC hour."""
-    timed = flows.where(F.col("first_time_abs").isNotNull()).withColumn(
-        "hour_start_ms", hour_start(F.floor("first_time_abs"))
-    )
+    ms = floor_millis(F.col("first_time_abs"))
+    timed = flows.where(ms.isNotNull()).withColumn("hour_start_ms", hour_start(ms))
     return timed.groupBy("hour_start_ms").agg(
         F.count(F.lit(1)).alias("connections"), *_byte_totals()
     )

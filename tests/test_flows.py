@@ -94,3 +94,12 @@ def test_dedup_removes_exact_copies_only(spark):
 def test_top_domains_skip_unknown_names(df):
     got = rows(flows.top_domains(df))
     assert all(r[1] not in (None, "-") for r in got) and len(got) == 3
+
+
+def test_non_finite_times_count_as_missing(spark):
+    data = [("10.0.0.1", "10.0.0.2", 1, 1, float("nan"), None),
+            ("10.0.0.1", "10.0.0.2", 1, 1, float("inf"), None),
+            ("10.0.0.1", "10.0.0.2", 1, 1, ms(2021, 1, 2), None)]
+    df = spark.createDataFrame(data, SCHEMA)
+    assert ("10.0.0.1", -1, -1, -1, -1, -1, 1) in rows(flows.connections_time_rollup(df))
+    assert [r[1] for r in rows(flows.hourly_traffic(df))] == [1]
