@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tally.functions.render import delimited
 from tally.operators.lineage import cut
 from tally.operators.ranking import top_k_per_group, top_n
+from tally.operators.skew import ROWS_PER_SLICE, SLICE, SLICES, fan_out, sliced
 from tally.sources.edges import token_pairs
 from tally.sources.tables import load
 
@@ -241,6 +242,7 @@ def follower_pagerank(
     tolerance: float = 5e-5,
     rounds_per_check: int = 5,
     max_iterations: int = 1000,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """``(node, rank)``: PageRank with rank flowing from follower to followed.
 
@@ -258,42 +260,47 @@ def follower_pagerank(
     ``d^r / (1 - d^r)`` times that change (0.8 times it for ``r = 5``).
     ``max_iterations`` only guards against non-convergence and raises if reached.
 
-    The link table (hash-partitioned by source) and the node table are loop
-    invariants: they are persisted with their partitioning, so each round
-    shuffles only the per-destination contributions, and a lost executor
-    recomputes them from a short lineage. The value vector is checkpointed.
+    The link table is a loop invariant: persisted, partitioned by source and
+    split into slices for sources with many links (see
+    :mod:`tally.operators.skew`), so each round shuffles only the per-node values
+    and the per-destination contributions, and a lost executor recomputes it
+    from a short lineage. The value vector is checkpointed.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = clean_edges(edges).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
+    weighted, slices = sliced(
+        links.join(out_deg, "src").select(
+            "src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")
+        ),
+        "src",
+        parts,
+        rows_per_slice,
+    )
     nodes = (
         links.select(F.explode(F.array("src", "dst")).alias("node"))
         .distinct()
+        .join(slices.withColumnRenamed("src", "node"), "node", "left")
         .repartition(parts, "node")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    weighted = (
-        links.join(out_deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w"))
-        .repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     teleport = F.lit((1.0 - damping) / n)
 
     def step(x: DataFrame) -> DataFrame:
+        values = fan_out(x.select(F.col("node").alias("src"), "x", SLICES))
         contrib = (
-            weighted.join(x.select(F.col("node").alias("src"), "x"), "src")
+            weighted.join(values, ["src", SLICE])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("x") * F.col("w")).alias("c"))
         )
         value = (teleport + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
-        return nodes.join(contrib, "node", "left").select("node", value)
+        return nodes.join(contrib, "node", "left").select("node", value, SLICES)
 
-    x = cut(nodes.select("node", F.lit(1.0 / n).alias("x")))
+    x = cut(nodes.select("node", F.lit(1.0 / n).alias("x"), SLICES))
     done = 0
     try:
         while done < max_iterations:
@@ -303,7 +310,7 @@ def follower_pagerank(
             done += rounds_per_check
             x = cut(x)
             stats = (
-                x.join(prev.withColumnRenamed("x", "prev"), "node")
+                x.join(prev.select("node", F.col("x").alias("prev")), "node")
                 .agg(
                     F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")).alias("change"),
                     F.sum("x").alias("total"),
@@ -318,44 +325,54 @@ def follower_pagerank(
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
 
 
-def follower_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def follower_components(
+    edges: DataFrame, max_rounds: int = 10_000, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
     """``(node, component)``: weakly connected components labelled by their smallest id.
 
     Min-label propagation: each round every node takes the smallest label among
     itself and its neighbours; the labels are exact once a round changes nothing.
-    The adjacency table is a loop invariant, persisted with its hash
-    partitioning; the labels are checkpointed every round. The number of rounds
-    is the largest component diameter.
+    The adjacency table is a loop invariant, persisted with its partitioning and
+    split into slices for nodes with many neighbours; the labels are
+    checkpointed every round. The number of rounds is the largest component
+    diameter.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.where(F.col("id").isNotNull() & F.col("fr").isNotNull())
-    nodes = both.select(F.explode(F.array("id", "fr")).alias("node")).distinct()
     pairs = both.where(F.col("id") != F.col("fr")).select(
         F.least("id", "fr").alias("a"), F.greatest("id", "fr").alias("b")
     ).distinct()
-    adj = (
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    adj, slices = sliced(
+        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+            pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+        ),
+        "src",
+        parts,
+        rows_per_slice,
     )
-    labels = cut(nodes.select("node", F.col("node").alias("label")))
+    nodes = (
+        both.select(F.explode(F.array("id", "fr")).alias("node"))
+        .distinct()
+        .join(slices.withColumnRenamed("src", "node"), "node", "left")
+    )
+    labels = cut(nodes.select("node", F.col("node").alias("label"), SLICES))
     try:
         for _ in range(max_rounds):
             offers = (
-                adj.join(labels.withColumnRenamed("node", "src"), "src")
+                adj.join(fan_out(labels.withColumnRenamed("node", "src")), ["src", SLICE])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.min("label").alias("offer"))
             )
             new = labels.join(offers, "node", "left").select(
                 "node",
                 F.least("label", F.coalesce("offer", "label")).alias("label"),
+                SLICES,
                 (F.col("offer") < F.col("label")).alias("moved"),
             )
             new = cut(new)
             moved = new.where(F.col("moved")).limit(1).count()
-            labels = new.select("node", "label")
+            labels = new.drop("moved")
             if moved == 0:
                 return labels.select("node", F.col("label").alias("component"))
     finally:
@@ -364,37 +381,43 @@ def follower_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame
 
 
 def follow_distance_to_user(
-    edges: DataFrame, target: int = 7, max_rounds: int = 100_000
+    edges: DataFrame,
+    target: int = 7,
+    max_rounds: int = 100_000,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """``(user, hops)``: length of the shortest follow chain from each user to ``target``.
 
     Breadth-first search backwards from the target: round ``k`` takes the
     followers of round ``k - 1``'s users that no earlier round reached. The
     follower table is a persisted loop invariant partitioned by the followed
-    user; each round's frontier is checkpointed, and the result is the union of
-    the frontiers, so no round rewrites the users already reached.
+    user, with a much-followed user's rows split into slices (the target is
+    often such a user); each round's frontier is checkpointed, and the result is
+    the union of the frontiers, so no round rewrites the users already reached.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.where(F.col("id").isNotNull() & F.col("fr").isNotNull() & (F.col("id") != F.col("fr")))
-    followers = (
-        both.select(F.col("id").alias("user"), F.col("fr").alias("follower"))
-        .distinct()
-        .repartition(parts, "user")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    followers, slices = sliced(
+        both.select(F.col("id").alias("user"), F.col("fr").alias("follower")).distinct(),
+        "user",
+        parts,
+        rows_per_slice,
     )
-    frontier = cut(spark.createDataFrame([(target,)], "user bigint"))
-    rounds = [frontier.withColumn("hops", F.lit(0))]
+    start = spark.createDataFrame([(target,)], "user bigint")
+    frontier = cut(start.join(slices, "user", "left"))
+    rounds = [frontier.select("user", F.lit(0).alias("hops"))]
     try:
         for k in range(1, max_rounds + 1):
             reached = rounds[0].select("user")
             for r in rounds[1:]:
                 reached = reached.unionByName(r.select("user"))
             step = (
-                followers.join(frontier, "user")
+                followers.join(fan_out(frontier), ["user", SLICE])
                 .select(F.col("follower").alias("user"))
                 .distinct()
                 .join(reached, "user", "left_anti")
+                .join(slices, "user", "left")
             )
             step = cut(step)
             if step.limit(1).count() == 0:
@@ -405,7 +428,7 @@ def follow_distance_to_user(
                 for r in result[1:]:
                     out = out.unionByName(r)
                 return out.select("user", F.col("hops").cast("int"))
-            rounds.append(step.withColumn("hops", F.lit(k)))
+            rounds.append(step.select("user", F.lit(k).alias("hops")))
             frontier = step
     finally:
         followers.unpersist()

@@ -262,3 +262,16 @@ def test_pagerank_on_odd_table_matches_linear_solve(spark, odd_edges):
     assert set(got) == set(want)
     worst = max(abs(got[v] - r) / r for v, r in want.items())
     assert worst <= 1e-4
+
+
+def test_iterative_jobs_split_hot_users_without_changing_results(spark):
+    # Made-up graph: user 7 is followed by most users and follows some back.
+    edges = [(7, i) for i in range(8, 80)] + [(i, 7) for i in range(8, 20)] + random_edges(9)
+    df = edges_df(spark, edges)
+    assert rows(graph.follower_components(df, rows_per_slice=5)) == rows(graph.follower_components(df))
+    assert rows(graph.follow_distance_to_user(df, rows_per_slice=5)) == rows(
+        graph.follow_distance_to_user(df)
+    )
+    sliced_ranks = dict(rows(graph.follower_pagerank(df, rows_per_slice=5)))
+    want = brute_pagerank(edges)
+    assert all(abs(sliced_ranks[v] - r) <= 1e-4 * r for v, r in want.items())
