@@ -322,6 +322,7 @@ def follower_pagerank(
     finally:
         nodes.unpersist()
         weighted.unpersist()
+        slices.unpersist()
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
 
 
@@ -377,6 +378,7 @@ def follower_components(
                 return labels.select("node", F.col("label").alias("component"))
     finally:
         adj.unpersist()
+        slices.unpersist()
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
@@ -432,6 +434,7 @@ def follow_distance_to_user(
             frontier = step
     finally:
         followers.unpersist()
+        slices.unpersist()
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
