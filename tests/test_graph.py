@@ -36,12 +36,12 @@ def random_edges(seed, n_nodes=40, n_edges=160):
     return out
 
 
-def test_follower_counts_contract_example(spark):
+def test_follower_counts_small_example(spark):
     df = edges_df(spark, [(1, 2), (1, 2), (1, 3), (2, 1), (None, 4)])
     assert rows(graph.follower_counts(df)) == [(None, 1), (1, 3), (2, 1)]
 
 
-def test_following_counts_contract_example(spark):
+def test_following_counts_small_example(spark):
     df = edges_df(spark, [(1, 2), (1, 2), (3, 2), (None, 4)])
     assert rows(graph.following_counts(df)) == [(2, 3), (4, 0)]
 
