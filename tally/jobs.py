@@ -14,7 +14,9 @@ from tally.plans import flights, flows, graph, learn, text
 from tally.sources.edges import read_token_pairs
 from tally.sources.records import (
     flight_line_checks,
+    parse_edge_lines,
     parse_flight_lines,
+    parse_flow_lines,
     read_edges,
     read_flights,
     read_flows,
@@ -214,6 +216,55 @@ def streaming_word_count_job(
     streaming.run_job(streaming.word_count_stream(lines), paths)
 
 
+def _text_stream(spark: SparkSession, input_dir: str):
+    return spark.readStream.text(input_dir).withColumnRenamed("value", "line")
+
+
+def streaming_follower_counts_job(
+    spark: SparkSession, input_dir: str, output_path: str, checkpoint_path: str
+) -> None:
+    """Fold new tab-delimited edge files into running follower counts."""
+    edges = parse_edge_lines(_text_stream(spark, input_dir))
+    paths = streaming.StreamPaths(output_path, checkpoint_path)
+    streaming.run_job(streaming.follower_count_stream(edges), paths)
+
+
+def streaming_connections_per_client_job(
+    spark: SparkSession, input_dir: str, output_path: str, checkpoint_path: str
+) -> None:
+    """Fold new flow-log files into running per-client connection counts."""
+    flows_in = parse_flow_lines(_text_stream(spark, input_dir))
+    paths = streaming.StreamPaths(output_path, checkpoint_path)
+    streaming.run_job(streaming.connections_per_client_stream(flows_in), paths)
+
+
+def streaming_hourly_connections_job(
+    spark: SparkSession, input_dir: str, output_path: str, checkpoint_path: str
+) -> None:
+    """Per-client hourly connection counts over new flow-log files, late rows included."""
+    flows_in = parse_flow_lines(_text_stream(spark, input_dir))
+    paths = streaming.StreamPaths(output_path, checkpoint_path)
+    streaming.run_job(streaming.hourly_connections_stream(flows_in), paths)
+
+
+def streaming_flow_dedup_job(
+    spark: SparkSession, input_dir: str, output_path: str, checkpoint_path: str
+) -> None:
+    """Write each first-seen flow record of new flow-log files once."""
+    flows_in = parse_flow_lines(_text_stream(spark, input_dir))
+    paths = streaming.StreamPaths(output_path, checkpoint_path)
+    streaming.run_job(streaming.flow_dedup_stream(flows_in), paths, mode="append")
+
+
+def streaming_delay_fraction_job(
+    spark: SparkSession, input_dir: str, output_path: str, checkpoint_path: str
+) -> None:
+    """Monthly delayed-flight shares over new flight files, late reports included."""
+    flights_in = parse_flight_lines(_text_stream(spark, input_dir))
+    paths = streaming.StreamPaths(output_path, checkpoint_path)
+    streaming.run_job(streaming.delay_fraction_stream(flights_in), paths)
+
+
 JOBS = {
     "word_count": (word_count_job, "num_files input output"),
     "word_count_clean": (word_count_clean_job, "input output"),
@@ -242,4 +293,12 @@ JOBS = {
     "fit_delay_model": (fit_delay_model_job, "input model"),
     "score_delays": (score_delays_job, "model input output"),
     "streaming_word_count": (streaming_word_count_job, "input_dir output checkpoint"),
+    "streaming_follower_counts": (streaming_follower_counts_job, "input_dir output checkpoint"),
+    "streaming_connections_per_client": (
+        streaming_connections_per_client_job,
+        "input_dir output checkpoint",
+    ),
+    "streaming_hourly_connections": (streaming_hourly_connections_job, "input_dir output checkpoint"),
+    "streaming_flow_dedup": (streaming_flow_dedup_job, "input_dir output checkpoint"),
+    "streaming_delay_fraction": (streaming_delay_fraction_job, "input_dir output checkpoint"),
 }

@@ -175,3 +175,43 @@ def test_follower_outliers_job_threshold(spark, tmp_out):
     jobs.follower_outliers_job(spark, src, out, 2)
     assert [l for f in read_parts(out) for l in f] == ["1\t3"]
     assert rows(graph.follower_outliers(read_edges(spark, src), 3)) == []
+
+
+def test_streaming_jobs_over_text_files_resume(spark, tmp_out):
+    from tally.streaming import jobs as streaming
+
+    src = os.path.join(tmp_out, "in")
+    os.makedirs(src)
+    write_text(src, "a.txt", ["b a", "a"])
+    out, ckpt = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ckpt")
+    jobs.streaming_word_count_job(spark, src, out, ckpt)
+    write_text(src, "b.txt", ["a c"])
+    jobs.streaming_word_count_job(spark, src, out, ckpt)
+    jobs.streaming_word_count_job(spark, src, out, ckpt)
+    got = dict(rows(streaming.word_counts(spark, streaming.StreamPaths(out, ckpt))))
+    assert got == {"a": 3, "b": 1, "c": 1}
+
+    edges = os.path.join(tmp_out, "edges")
+    os.makedirs(edges)
+    write_text(edges, "e1.txt", ["1\t2", "1\t3", "\t4"])
+    eo, ec = os.path.join(tmp_out, "eo"), os.path.join(tmp_out, "ec")
+    jobs.streaming_follower_counts_job(spark, edges, eo, ec)
+    write_text(edges, "e2.txt", ["1\t2", "2\tx"])
+    jobs.streaming_follower_counts_job(spark, edges, eo, ec)
+    got = rows(streaming.follower_counts(spark, streaming.StreamPaths(eo, ec)))
+    assert got == [(None, 1), (1, 3)]
+
+
+def test_streaming_delay_job_over_flight_files(spark, tmp_out):
+    from tally.streaming import jobs as streaming
+
+    src = os.path.join(tmp_out, "in")
+    os.makedirs(src)
+    write_text(src, "a.csv", [FLIGHT_OK])
+    late = FLIGHT_OK.replace(",2211,2225,", ",2250,2225,")
+    out, ckpt = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ckpt")
+    jobs.streaming_delay_fraction_job(spark, src, out, ckpt)
+    write_text(src, "b.csv", [late])
+    jobs.streaming_delay_fraction_job(spark, src, out, ckpt)
+    got = rows(streaming.monthly_delay_fractions(spark, streaming.StreamPaths(out, ckpt)))
+    assert got == [(2008, 1, 1, 2, 0.5)]
