@@ -216,6 +216,17 @@ def airport_delay_fraction(flights: DataFrame, threshold: int = DELAY_THRESHOLD)
     return _with_fraction(per)
 
 
+def route_delay_fraction(flights: DataFrame, threshold: int = DELAY_THRESHOLD) -> DataFrame:
+    """``(scode, dcode, year, delayed, flights, fraction)``: per directed route and
+    year, the share of flights at least ``threshold`` minutes late by ``adelay``
+    (NULL delays stay in the denominator)."""
+    base = flights.where(
+        F.col("scode").isNotNull() & F.col("dcode").isNotNull() & F.col("year").isNotNull()
+    )
+    per = base.groupBy("scode", "dcode", "year").agg(*_share(F.col("adelay") >= threshold))
+    return _with_fraction(per)
+
+
 def carrier_cancellation_rate(flights: DataFrame) -> DataFrame:
     """``(carrier, year, flights, cancelled, diverted, rate)``."""
     base = flights.where(F.col("carrier").isNotNull() & F.col("year").isNotNull())
@@ -407,6 +418,10 @@ def airport_delay_fraction_from(spark, root):
     return airport_delay_fraction(_flights(spark, root))
 
 
+def route_delay_fraction_from(spark, root):
+    return route_delay_fraction(_flights(spark, root))
+
+
 def carrier_cancellation_rate_from(spark, root):
     return carrier_cancellation_rate(_flights(spark, root))
 

@@ -43,6 +43,12 @@ AIRPORT_DELAY_FRACTION_SQL = _share_sql(
     "scode, year", "scode IS NOT NULL AND year IS NOT NULL", "ddelay >= 15"
 )
 
+ROUTE_DELAY_FRACTION_SQL = _share_sql(
+    "scode, dcode, year",
+    "scode IS NOT NULL AND dcode IS NOT NULL AND year IS NOT NULL",
+    "adelay >= 15",
+)
+
 BUSIEST_AIRPORTS_SQL = """
 WITH o AS (SELECT scode AS code, count(year) AS total_outbound FROM flights
            WHERE scode IS NOT NULL GROUP BY scode),

@@ -96,6 +96,21 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     return dirs.where(F.col("f") & F.col("b")).select("user_a", "user_b")
 
 
+def follower_reciprocity(edges: DataFrame) -> DataFrame:
+    """``(user, followers, followed_back, share)``: per followed user, its distinct
+    followers (both ends present, no self-loops), how many of them it follows
+    back, and that share. Mutual pairs come from one aggregation over unordered
+    pairs, as in :func:`mutual_follows`, with no self-join."""
+    e = clean_edges(edges)
+    followers = e.groupBy(F.col("id").alias("user")).agg(F.count(F.lit(1)).alias("followers"))
+    mutual = mutual_follows(e).select(F.explode(F.array("user_a", "user_b")).alias("user"))
+    back = mutual.groupBy("user").agg(F.count(F.lit(1)).alias("followed_back"))
+    joined = followers.join(back, "user", "left").select(
+        "user", "followers", F.coalesce("followed_back", F.lit(0)).cast("bigint").alias("followed_back")
+    )
+    return joined.withColumn("share", F.col("followed_back").cast("double") / F.col("followers"))
+
+
 def approx_distinct_followers(edges: DataFrame, lg_k: int = 14) -> DataFrame:
     """``(id, followers)``: estimated distinct followers per user.
 
@@ -501,6 +516,10 @@ def top_followed_users_from(spark, root):
     return top_followed_users(_follows(spark, root))
 
 
+def follower_reciprocity_from(spark, root):
+    return follower_reciprocity(_follows(spark, root))
+
+
 def approx_distinct_followers_from(spark, root):
     return approx_distinct_followers(_follows(spark, root))
 

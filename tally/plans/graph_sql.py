@@ -80,3 +80,14 @@ WITH u AS (SELECT DISTINCT least(id, fr) AS a, greatest(id, fr) AS b FROM follow
 SELECT count(*)::BIGINT AS triangles
 FROM u x JOIN u y ON x.b = y.a JOIN u z ON z.a = x.a AND z.b = y.b
 """
+
+FOLLOWER_RECIPROCITY_SQL = f"""
+WITH e AS ({CLEAN_EDGES_SQL}),
+     f AS (SELECT id AS "user", count(*) AS followers FROM e GROUP BY id),
+     b AS (SELECT a.id AS "user", count(*) AS followed_back
+           FROM e a JOIN e b ON a.id = b.fr AND a.fr = b.id GROUP BY a.id)
+SELECT f."user", f.followers::BIGINT AS followers,
+       coalesce(b.followed_back, 0)::BIGINT AS followed_back,
+       coalesce(b.followed_back, 0) / f.followers AS share
+FROM f LEFT JOIN b USING ("user")
+"""

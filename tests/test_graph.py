@@ -275,3 +275,9 @@ def test_iterative_jobs_split_hot_users_without_changing_results(spark):
     sliced_ranks = dict(rows(graph.follower_pagerank(df, rows_per_slice=5)))
     want = brute_pagerank(edges)
     assert all(abs(sliced_ranks[v] - r) <= 1e-4 * r for v, r in want.items())
+
+
+def test_follower_reciprocity(spark):
+    df = edges_df(spark, [(1, 2), (1, 2), (2, 1), (1, 3), (3, 3), (None, 1), (4, 1)])
+    got = rows(graph.follower_reciprocity(df))
+    assert got == [(1, 2, 1, 0.5), (2, 1, 1, 1.0), (4, 1, 0, 0.0)]
