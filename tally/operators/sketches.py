@@ -28,9 +28,12 @@ def _summarise(capacity: int):
             counts = batch["item"].value_counts()
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > capacity:
+                # Subtract the (capacity + 1)-th largest count and keep the top
+                # `capacity` counters, zeros included, so ties at the cut never
+                # empty the summary.
                 cut = int(counters.nlargest(capacity + 1).iloc[-1])
                 decrement += cut
-                counters = counters[counters > cut] - cut
+                counters = counters.sort_index().nlargest(capacity) - cut
         out = pd.DataFrame({"item": counters.index.astype(object), "n": counters.values})
         # The partition's total decrement travels on one row with a NULL item.
         slack = pd.DataFrame({"item": [None], "n": [decrement]})

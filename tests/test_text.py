@@ -180,3 +180,12 @@ def test_drop_empty_applies_to_stripes_and_frequencies(spark):
     assert "" not in stripes and stripes["c"] == {"a": 1}
     freq = {(w, u) for w, u, _ in rows(text.relative_frequency(df, drop_empty=True))}
     assert all("" not in p for p in freq)
+
+
+def test_approx_top_words_when_every_token_is_distinct(spark):
+    lines = [" ".join(f"t{i}_{j}" for j in range(30)) for i in range(40)]
+    df = lines_df(spark, lines).repartition(3)
+    got = dict(rows(text.approx_top_words(df, n=10, capacity=50)))
+    assert len(got) == 10
+    slack = 1200 / 51
+    assert all(1 <= est <= 1 + slack for est in got.values())
