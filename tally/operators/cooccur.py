@@ -54,9 +54,11 @@ def pair_occurrences(entries: DataFrame) -> DataFrame:
     b = a.select(
         F.col("a.token").alias("word"),
         F.col("a.n").alias("wn"),
-        F.explode_outer(F.filter("tc", lambda e: e["token"] != F.col("a")["token"])).alias("b"),
-    ).where(F.col("b").isNotNull())
-    return b.select(
+        F.explode_outer("tc").alias("b"),
+    )
+    # A plain comparison after the explode stays in generated code, unlike a
+    # lambda filter over the array.
+    return b.where(F.col("b.token") != F.col("word")).select(
         "word", F.col("b.token").alias("neighbor"), (F.col("wn") * F.col("b.n")).alias("count")
     )
 
