@@ -1,9 +1,8 @@
-"""Checkpointing for iterative jobs and scratch space for job outputs.
+"""Intermediate tables on shared storage.
 
-Iterative graph jobs cut their lineage with reliable checkpoints so a lost
-executor costs one iteration, not a replay from the source. The folder comes
-from the session: ``spark.checkpoint.dir`` must name storage every executor can
-reach.
+Iterative jobs cut their lineage by writing a table each round, so a lost
+executor costs one task, not a replay from the source. The folder comes from the
+session: ``spark.checkpoint.dir`` must name storage every executor can reach.
 """
 
 from __future__ import annotations
@@ -36,7 +35,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+class Rounds:
+    """The tables that one job writes between its steps.
+
+    ``release`` deletes the tables no later step reads; it only ever touches
+    folders that this object wrote.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it as read back, with a one-step lineage and a known size."""
+        path = scratch_path(self.spark, "round")
+        df.write.parquet(path)
+        saved = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(saved)] = saved, path
+        return saved
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables returned by ``save``."""
+        for table in tables:
+            _, path = self._paths.pop(id(table))
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable storage and return it with a one-step lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to shared storage and return it with a one-step lineage."""
+    return Rounds(df.sparkSession).save(df)
