@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,6 +63,15 @@ class Rounds:
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``(row, item)``: each row of ``df`` as the struct ``item`` with a unique number.
+
+    The table is written, so every later read sees the same numbers, and a number
+    picks exactly one of several equal rows.
+    """
+    return cut(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("item")))
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to shared storage and return it with a one-step lineage."""
     return Rounds(df.sparkSession).save(df)
