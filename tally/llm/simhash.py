@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from tally.llm.arrow_text import LOWER_ASCII, chunks, utf8
 from tally.operators.components import connected_components
-from tally.operators.lineage import cut
+from tally.operators.lineage import cut, numbered
 from tally.sources.tables import load
 
 BITS = 64
@@ -246,16 +246,12 @@ def near_duplicates_from(spark: SparkSession, root: str) -> DataFrame:
 def first_of_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` per component, columns unchanged: the one with the smallest doc_id.
 
-    Among several rows with that id, the one with the smallest hash of its text
-    stays, and of equal rows the first in storage order.
+    Of several rows with that id any one stays; a null id counts as the largest.
     """
-    order = F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), F.monotonically_increasing_id().alias("row")
-    )
-    marked = cut(docs.select(F.col("doc_id"), fingerprint("text").alias("code"), order.alias("row")))
-    codes = marked.groupBy("code").agg(F.min("row").alias("row"))
-    codes = cut(codes)
+    rows = numbered(docs)
+    order = F.struct(F.col("item.doc_id").isNull().alias("no_id"), F.col("item.doc_id").alias("doc_id"), "row")
+    marked = rows.select(fingerprint("item.text").alias("code"), order.alias("first"))
+    codes = cut(marked.groupBy("code").agg(F.min("first").alias("first")))
     linked = codes.join(code_components(codes.select("code")), "code", "left")
-    kept = linked.groupBy(F.coalesce("component", "code").alias("c")).agg(F.min("row").alias("row")).select(F.col("row.row").alias("_kept"))
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").drop("_row")
+    kept = linked.groupBy(F.coalesce("component", "code")).agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("item.*")
