@@ -215,7 +215,7 @@ def quality_scores_from(spark: SparkSession, root: str) -> DataFrame:
     return quality_scores(load(spark, root, "documents"), load(spark, root, "labels"))
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose score reaches the threshold, all columns unchanged."""
-    model = fit_documents(docs, load(spark, root, "labels"))
+    model = fit_documents(docs, labels)
     return docs.where(score(model, docs["text"]) >= THRESHOLD)

@@ -49,5 +49,5 @@ def test_odd_rows(spark):
 def test_filter_keeps_columns(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
-    kept = keep_good(spark, docs, root)
+    kept = keep_good(docs, spark.read.parquet(os.path.join(root, "labels.parquet")))
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
