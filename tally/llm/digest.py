@@ -37,8 +37,9 @@ def _digests(texts: pa.Array) -> np.ndarray:
     n = np.diff(offsets)
     # Two zero bytes end each text, so that the shortest have triplets too.
     starts = offsets[:-1] + 2 * np.arange(len(n))
-    padded = np.zeros(len(data) + 2 * len(n) + 2, np.uint8)
-    padded[np.arange(len(data)) + 2 * np.repeat(np.arange(len(n)), n)] = data
+    ends, data = offsets.tolist(), data.tobytes()
+    joined = b"".join(data[a:b] + b"\0\0" for a, b in zip(ends[:-1], ends[1:], strict=True))
+    padded = np.frombuffer(joined + b"\0\0", np.uint8)
     bucket = _TABLES[0][padded[:-2]] ^ _TABLES[1][padded[1:-1]] ^ _TABLES[2][padded[2:]]
     counts = np.empty((len(n), BUCKETS), np.int64)
     for i, (a, k) in enumerate(zip(starts.tolist(), n.tolist(), strict=True)):
@@ -50,8 +51,7 @@ def _digests(texts: pa.Array) -> np.ndarray:
     return np.hstack([codes.astype(np.uint8), length[:, None]])
 
 
-@F.arrow_udf(T.StringType())
-def text_digest(texts: pa.Array) -> pa.Array:
+def digest_array(texts: pa.Array) -> pa.Array:
     """The digest of each text in hexadecimal; a null counts as empty."""
     out = []
     for part in chunks(texts):
@@ -70,8 +70,7 @@ def _parse(digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (codes[:, :-1, None] >> np.array([6, 4, 2, 0], np.uint8) & 3).reshape(len(codes), BUCKETS), codes[:, -1]
 
 
-@F.arrow_udf(T.DoubleType())
-def likeness(first: pa.Array, second: pa.Array) -> pa.Array:
+def likeness_array(first: pa.Array, second: pa.Array) -> pa.Array:
     """From 0 (unrelated) to 1 (equal digests); null if either is null."""
     known = np.asarray(first.is_valid()) & np.asarray(second.is_valid())
     out = np.zeros(len(known))
@@ -80,3 +79,7 @@ def likeness(first: pa.Array, second: pa.Array) -> pa.Array:
     apart = np.abs(a.astype(np.int16) - b).sum(axis=1) + LENGTH_WEIGHT * np.abs(a_length.astype(np.int16) - b_length)
     out[known] = np.maximum(0, 1 - apart / UNRELATED)
     return pa.array(out, mask=~known)
+
+
+text_digest = F.arrow_udf(digest_array, T.StringType())
+likeness = F.arrow_udf(likeness_array, T.DoubleType())

@@ -120,6 +120,8 @@ def spans(texts: DataFrame, templates: Sequence[tuple[str, str, bool]]) -> DataF
         (int(h), i, at) for i, t in enumerate(_templates(templates)) for at, h in enumerate(_gram_hashes(t.words).tolist())
     ]
     known = texts.sparkSession.createDataFrame(places, "hash bigint, template int, at int")
+    # As many rows as the templates have words: every task can hold them.
+    known = F.broadcast(known)
     grams = texts.select(*KEY, F.posexplode(gram_hashes("text")).alias("pos", "hash"))
     votes = grams.join(known, "hash").groupBy(*KEY, "template", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
         F.count(F.lit(1)).alias("votes")
