@@ -1,4 +1,4 @@
-"""Adaptive range coder for blocks of token ids.
+"""Adaptive range coder for blocks of token ids, numbered from 0 with the frequent ones first.
 
 A block is coded from a fresh model, so it can be read alone. Before each id the
 model has three predictions: the id that last followed the two ids before
@@ -24,7 +24,7 @@ BLOCK = 8192
 HEADER = struct.Struct("<4sIII")  # mark, number of ids, crc32 of the ids, crc32 of the code
 MARK = b"TBK1"
 
-_SLOTS = 1 << 12  # remembered successors per order and block
+_SLOTS = 1 << 11  # remembered successors per order and block
 _OUTCOMES = 19  # order-2 id, order-1 id, 17 classes of ranks
 _ROW = 24  # a row of probability bounds: 0, the end of each outcome, filling
 _CONTEXTS = 16  # confidences 0-3 of order 2 and order 1

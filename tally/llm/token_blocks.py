@@ -2,7 +2,8 @@
 
 Documents are dealt into ranges of doc_id and sorted, so the ids stand in
 ascending order over the whole data set. A range is written as rows of a Parquet
-table; a row holds whole documents, their lengths and their ids in blocks of
+table; a row holds whole documents, their lengths, a dictionary of their distinct
+ids by frequency, and their text as places in it, in blocks of
 :mod:`tally.llm.range_coder`. Spark commits the files, so a lost executor costs a
 task, and any row can be read alone.
 """
@@ -28,7 +29,7 @@ from tally.sources.tables import load
 END_ID = 1
 BLOCKS_PER_ROW = 768  # blocks that are coded side by side
 KNOWN_WORDS = 1 << 20  # distinct words whose ids a task remembers
-ROWS = "part int, before bigint, alphabet int, doc_ids array<{id}>, lengths array<bigint>, blocks array<binary>"
+ROWS = "part int, before bigint, dictionary array<int>, doc_ids array<{id}>, lengths array<bigint>, blocks array<binary>"
 
 
 class _Words(dict):
@@ -87,19 +88,23 @@ def _write_rows(tokenizer: str, end_id: int, id_kind: pa.DataType):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer, end_id)
-        alphabet = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         part, before = TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, size = [], [], [], 0
 
         def row() -> pa.RecordBatch:
             text = np.concatenate(ids)
+            counts = np.bincount(text)
+            dictionary = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+            number = np.zeros(len(counts), np.uint32)
+            number[dictionary] = np.arange(len(dictionary))
+            text = number[text]
             blocks = [text[i : i + range_coder.BLOCK] for i in range(0, len(text), range_coder.BLOCK)]
-            coded = range_coder.encode(blocks, alphabet)
-            columns = [[part], [before], [alphabet], [pa.concat_arrays(doc_ids)], [np.concatenate(lengths)], [coded]]
-            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.list_(id_kind), pa.list_(pa.int64()), pa.list_(pa.binary())]
+            coded = range_coder.encode(blocks, len(dictionary))
+            columns = [[part], [before], [dictionary], [pa.concat_arrays(doc_ids)], [np.concatenate(lengths)], [coded]]
+            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(id_kind), pa.list_(pa.int64()), pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays(
                 [pa.array([c.to_pylist() if isinstance(c, pa.Array) else c for c in column], k) for column, k in zip(columns, kinds, strict=True)],
-                ["part", "before", "alphabet", "doc_ids", "lengths", "blocks"],
+                ["part", "before", "dictionary", "doc_ids", "lengths", "blocks"],
             )
 
         for batch in batches:
@@ -152,7 +157,8 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
         for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
             doc_ids, lengths = row.column("doc_ids").flatten(), row.column("lengths").flatten().to_numpy()
             blocks = row.column("blocks").flatten().to_pylist()
-            ids = np.concatenate(range_coder.decode(blocks, row.column("alphabet")[0].as_py()))
+            dictionary = row.column("dictionary").flatten().to_numpy()
+            ids = dictionary[np.concatenate(range_coder.decode(blocks, len(dictionary)))]
             ends = np.cumsum(lengths)
             data = memoryview(ids.astype("<u4")).cast("B")
             checks = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist(), strict=True)]
