@@ -113,7 +113,7 @@ def encode(blocks: list[np.ndarray], alphabet: int) -> list[bytes]:
     by_length = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     sizes = np.array([len(blocks[i]) for i in by_length])
     steps = int(sizes.max(initial=0))
-    text = np.zeros((steps, len(blocks)), np.int64)
+    text = np.zeros((steps, len(blocks)), np.uint16)
     for lane, i in enumerate(by_length):
         text[: sizes[lane], lane] = blocks[i]
     model = _Model(len(blocks), alphabet, places=True)
@@ -126,7 +126,7 @@ def encode(blocks: list[np.ndarray], alphabet: int) -> list[bytes]:
     for t in range(steps):
         lanes = int(active[t])
         model.narrow(lanes)
-        ids = text[t, :lanes]
+        ids = text[t, :lanes].astype(np.int64)
         predicted, row = model.predict()
         right = predicted == ids
         rank = model.place.take(model.base + ids).astype(np.int64)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ from tally.operators.lineage import scratch_path
 from tally.sources.tables import load
 
 END_ID = 1
-BLOCKS_PER_ROW = 768  # blocks that are coded side by side
-KNOWN_WORDS = 1 << 20  # distinct words whose ids a task remembers
+BLOCKS_PER_ROW = 512  # blocks that are coded side by side
+KNOWN_WORDS = 1 << 19  # distinct words whose ids a task remembers
+NEW_WORDS = 1 << 13  # words that the tokenizer gets at a time
 ROWS = "part int, before bigint, dictionary array<int>, doc_ids array<{id}>, lengths array<bigint>, blocks array<binary>"
 
 
@@ -48,6 +50,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, end_id: int):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
         self._forget()
@@ -71,11 +74,14 @@ class WordEncoder:
         numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         known = len(self.starts) - 1
         if len(self.words) > known:
-            new = [w.decode() for w in list(self.words)[known:]]
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+            new, sizes, ids = list(islice(self.words, known, None)), [], [self.ids]
+            for i in range(0, len(new), NEW_WORDS):
+                some = [w.decode() for w in new[i : i + NEW_WORDS]]
+                coded = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                sizes += map(len, coded)
+                ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for c in coded for i in c), np.uint32, sizes.sum())])
+            self.ids = np.concatenate(ids)
         start = self.starts.take(numbers)
         sizes = self.starts.take(numbers + 1) - start
         upto = np.cumsum(sizes)
