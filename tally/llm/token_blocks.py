@@ -28,9 +28,9 @@ from tally.operators.lineage import scratch_path
 from tally.sources.tables import load
 
 END_ID = 1
-BLOCKS_PER_ROW = 512  # blocks that are coded side by side
-KNOWN_WORDS = 1 << 19  # distinct words whose ids a task remembers
-NEW_WORDS = 1 << 13  # words that the tokenizer gets at a time
+BLOCKS_PER_ROW = 384  # blocks that are coded side by side
+KNOWN_WORDS = 1 << 18  # distinct words whose ids a task remembers
+NEW_WORDS = 1 << 11  # words that the tokenizer gets at a time
 ROWS = "part int, before bigint, dictionary array<int>, doc_ids array<{id}>, lengths array<bigint>, blocks array<binary>"
 
 
@@ -115,7 +115,7 @@ def _write_rows(tokenizer: str, end_id: int, id_kind: pa.DataType):
 
         for batch in batches:
             at = 0
-            for texts in chunks(batch.column("text"), 4 << 20):
+            for texts in chunks(batch.column("text"), 1 << 20):
                 found, sizes = encoder.encode(texts)
                 ids.append(found)
                 lengths.append(sizes)
