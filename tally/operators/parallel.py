@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` across at least ``min_partitions`` partitions when it has fewer.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of ``df`` out evenly to ``spark.sql.shuffle.partitions`` tasks.
 
     Used before a row-multiplying step (such as pair generation) whose input may
-    arrive as a few large Parquet row groups. Input that already has enough
-    partitions is left alone and costs no shuffle.
+    arrive as a few large Parquet row groups.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.timefields import floor_millis, hour_start, utc_date, utc_hour, whole_millis
+from tally.functions.timefields import calendar_millis, floor_millis, hour_start, utc_date, utc_hour
 from tally.functions.tokens import full_match
 from tally.operators.ranking import top_n
 from tally.sources.records import parse_flow_lines
@@ -55,12 +55,11 @@ def connections_time_rollup(flows: DataFrame) -> DataFrame:
     six levels: hour, day, ISO week within month, month, year and all time.
 
     Rolled-up fields read ``-1``. Week sits under month, so a week spanning two
-    months gives a row under each. Flows with a NULL (or non-finite) time are
-    left out. One
-    Expand plus one aggregation computes all levels; there is no total across
+    months gives a row under each. Flows without a time that has a date are
+    left out. One Expand plus one aggregation computes all levels; there is no total across
     clients.
     """
-    ms = whole_millis(F.col("first_time_abs"))
+    ms = calendar_millis(F.col("first_time_abs"))
     d = utc_date(ms)
     timed = flows.where(F.col("ip_c").isNotNull() & ms.isNotNull()).select(
         "ip_c",

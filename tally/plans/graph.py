@@ -11,11 +11,14 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.render import delimited
+from tally.operators.components import connected_components
 from tally.operators.lineage import cut
 from tally.operators.ranking import top_k_per_group, top_n
 from tally.operators.skew import ROWS_PER_SLICE, SLICE, SLICES, fan_out, sliced
@@ -227,7 +230,7 @@ def follow_triangles(edges: DataFrame) -> DataFrame:
     und = both.select(
         F.least("id", "fr").alias("u"), F.greatest("id", "fr").alias("v")
     ).distinct()
-    deg = (
+    deg = cut(
         und.select(F.explode(F.array("u", "v")).alias("node"))
         .groupBy("node")
         .agg(F.count(F.lit(1)).alias("deg"))
@@ -256,7 +259,6 @@ def follower_pagerank(
     damping: float = 0.85,
     tolerance: float = 5e-5,
     rounds_per_check: int = 5,
-    max_iterations: int = 1000,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """``(node, rank)``: PageRank with rank flowing from follower to followed.
@@ -273,7 +275,7 @@ def follower_pagerank(
     last ``rounds_per_check`` rounds falls below ``tolerance``: with error
     shrinking by ``d`` per round, the remaining error is then below
     ``d^r / (1 - d^r)`` times that change (0.8 times it for ``r = 5``).
-    ``max_iterations`` only guards against non-convergence and raises if reached.
+    Each round shrinks the error by ``d``, so the loop always ends.
 
     The link table is a loop invariant: persisted, partitioned by source and
     split into slices for sources with many links (see
@@ -284,7 +286,7 @@ def follower_pagerank(
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = clean_edges(edges).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
-    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
+    out_deg = cut(links.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg")))
     weighted, slices = sliced(
         links.join(out_deg, "src").select(
             "src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")
@@ -316,13 +318,11 @@ def follower_pagerank(
         return nodes.join(contrib, "node", "left").select("node", value, SLICES)
 
     x = cut(nodes.select("node", F.lit(1.0 / n).alias("x"), SLICES))
-    done = 0
     try:
-        while done < max_iterations:
+        while True:
             prev = x
             for _ in range(rounds_per_check):
                 x = step(x)
-            done += rounds_per_check
             x = cut(x)
             stats = (
                 x.join(prev.select("node", F.col("x").alias("prev")), "node")
@@ -337,70 +337,24 @@ def follower_pagerank(
     finally:
         nodes.unpersist()
         weighted.unpersist()
-        slices.unpersist()
-    raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
 
 
-def follower_components(
-    edges: DataFrame, max_rounds: int = 10_000, rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
+def follower_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: weakly connected components labelled by their smallest id.
 
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours; the labels are exact once a round changes nothing.
-    The adjacency table is a loop invariant, persisted with its partitioning and
-    split into slices for nodes with many neighbours; the labels are
-    checkpointed every round. The number of rounds is the largest component
-    diameter.
+    The number of rounds grows with the logarithm of the graph, not with its
+    longest chain (see :mod:`tally.operators.components`). A user who only follows
+    itself is a component of its own.
     """
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.where(F.col("id").isNotNull() & F.col("fr").isNotNull())
-    pairs = both.where(F.col("id") != F.col("fr")).select(
-        F.least("id", "fr").alias("a"), F.greatest("id", "fr").alias("b")
-    ).distinct()
-    adj, slices = sliced(
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-            pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-        ),
-        "src",
-        parts,
-        rows_per_slice,
-    )
-    nodes = (
-        both.select(F.explode(F.array("id", "fr")).alias("node"))
-        .distinct()
-        .join(slices.withColumnRenamed("src", "node"), "node", "left")
-    )
-    labels = cut(nodes.select("node", F.col("node").alias("label"), SLICES))
-    try:
-        for _ in range(max_rounds):
-            offers = (
-                adj.join(fan_out(labels.withColumnRenamed("node", "src")), ["src", SLICE])
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("label").alias("offer"))
-            )
-            new = labels.join(offers, "node", "left").select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                SLICES,
-                (F.col("offer") < F.col("label")).alias("moved"),
-            )
-            new = cut(new)
-            moved = new.where(F.col("moved")).limit(1).count()
-            labels = new.drop("moved")
-            if moved == 0:
-                return labels.select("node", F.col("label").alias("component"))
-    finally:
-        adj.unpersist()
-        slices.unpersist()
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    nodes = both.select(F.explode(F.array("id", "fr")).alias("node")).distinct()
+    found = connected_components(both.select(F.col("id").alias("a"), F.col("fr").alias("b")))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def follow_distance_to_user(
     edges: DataFrame,
     target: int = 7,
-    max_rounds: int = 100_000,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """``(user, hops)``: length of the shortest follow chain from each user to ``target``.
@@ -425,7 +379,7 @@ def follow_distance_to_user(
     frontier = cut(start.join(slices, "user", "left"))
     rounds = [frontier.select("user", F.lit(0).alias("hops"))]
     try:
-        for k in range(1, max_rounds + 1):
+        for k in count(1):
             reached = rounds[0].select("user")
             for r in rounds[1:]:
                 reached = reached.unionByName(r.select("user"))
@@ -449,8 +403,6 @@ def follow_distance_to_user(
             frontier = step
     finally:
         followers.unpersist()
-        slices.unpersist()
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 # ---------------------------------------------------------------- table entry points

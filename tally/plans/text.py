@@ -28,7 +28,7 @@ from tally.operators.cooccur import (
     pair_occurrences,
     word_marginals,
 )
-from tally.operators.joins import checked_broadcast
+from tally.operators.lineage import cut
 from tally.operators.ranking import top_n
 from tally.operators.sketches import heavy_hitters
 from tally.sources.tables import load
@@ -70,11 +70,10 @@ def word_count_excluding(
     """``(word, count)`` for tokens not exactly equal to a listed word.
 
     ``word_list`` has one ``word`` column (see :func:`tally.sources.text.word_set`).
-    The list is shipped to every task when its size is proven small, so the
-    exclusion is a map-side anti join and only surviving words are shuffled.
+    Words are counted first, so the list meets one row per word, however
+    frequent a word is.
     """
-    listed = checked_broadcast(word_list.select("word").distinct())
-    return words(lines, line_col).join(listed, "word", "left_anti").groupBy("word").count()
+    return word_count(lines, line_col).join(word_list.select("word").distinct(), "word", "left_anti")
 
 
 def skip_word_hits(
@@ -82,8 +81,7 @@ def skip_word_hits(
 ) -> DataFrame:
     """``(word, count)`` for listed words that occur in the corpus: the complement
     of :func:`word_count_excluding` within :func:`word_count`."""
-    listed = checked_broadcast(word_list.select("word").distinct())
-    return words(lines, line_col).join(listed, "word", "left_semi").groupBy("word").count()
+    return word_count(lines, line_col).join(word_list.select("word").distinct(), "word", "left_semi")
 
 
 def word_count_per_file(corpus: DataFrame) -> DataFrame:
@@ -215,7 +213,8 @@ def relative_frequency(
     else:
         toks = _pair_tokens(drop_empty)(blank_before_bracket(line_col))
     entries = line_entries(lines, toks)
-    marginals = word_marginals(entries, "pairs" if normalize else "len")
+    # Written first: Spark then shuffles both sides and can split a frequent word's neighbours.
+    marginals = cut(word_marginals(entries, "pairs" if normalize else "len"))
     return pair_counts(entries).join(marginals, "word").select(
         "word",
         "neighbor",

@@ -103,3 +103,10 @@ def test_non_finite_times_count_as_missing(spark):
     df = spark.createDataFrame(data, SCHEMA)
     assert ("10.0.0.1", -1, -1, -1, -1, -1, 1) in rows(flows.connections_time_rollup(df))
     assert [r[1] for r in rows(flows.hourly_traffic(df))] == [1]
+
+
+def test_rollup_survives_a_time_without_a_date(spark):
+    times = [1_610_000_000_000.0, 1.6e18, -1e17, 1_610_000_000_000.0]
+    df = spark.createDataFrame([("a", t) for t in times], "ip_c string, first_time_abs double")
+    total = flows.connections_time_rollup(df).where("year = -1").first()
+    assert total.connections == 2

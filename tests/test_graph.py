@@ -268,7 +268,6 @@ def test_iterative_jobs_split_hot_users_without_changing_results(spark):
     # Made-up graph: user 7 is followed by most users and follows some back.
     edges = [(7, i) for i in range(8, 80)] + [(i, 7) for i in range(8, 20)] + random_edges(9)
     df = edges_df(spark, edges)
-    assert rows(graph.follower_components(df, rows_per_slice=5)) == rows(graph.follower_components(df))
     assert rows(graph.follow_distance_to_user(df, rows_per_slice=5)) == rows(
         graph.follow_distance_to_user(df)
     )

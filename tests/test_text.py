@@ -42,11 +42,12 @@ def test_word_list_is_a_set(spark):
     assert got == [("The",), ("a",), ("b",), ("the",), ("x",), ("y",)]
 
 
-def test_excluding_broadcasts_the_list(spark):
+def test_excluding_shuffles_counts_and_not_tokens(spark):
     corpus = lines_df(spark, ["a b"])
     words = word_set(lines_df(spark, ["a"]))
     plan = text.word_count_excluding(corpus, words)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    tokens = plan.split("regexp_extract_all")[0]
+    assert "LeftAnti" in tokens and "partial_count" in tokens.split("LeftAnti")[1]
 
 
 def test_cooccurrence_pairs_small_case(spark):
