@@ -47,6 +47,20 @@ def connections_per_ip(flows: DataFrame) -> DataFrame:
     )
 
 
+def connections_per_client_weekly(flows: DataFrame) -> DataFrame:
+    """``(ip_c, week_year, week, connections)`` per client and ISO week of the UTC start.
+
+    A week that spans two months or years is one row. Flows without a time that
+    has a date are left out.
+    """
+    ms = calendar_millis(F.col("first_time_abs"))
+    day = utc_date(ms)
+    timed = flows.where(ms.isNotNull()).select(
+        "ip_c", F.date_part(F.lit("YEAROFWEEK"), day).alias("week_year"), F.weekofyear(day).alias("week")
+    )
+    return timed.groupBy("ip_c", "week_year", "week").agg(F.count(F.lit(1)).alias("connections"))
+
+
 ROLLUP_FIELDS = ["year", "month", "week", "day_of_month", "hour"]
 
 
@@ -293,6 +307,10 @@ def connections_time_rollup_from(spark, root):
     return connections_time_rollup(_flows(spark, root))
 
 
+def connections_per_client_weekly_from(spark, root):
+    return connections_per_client_weekly(_flows(spark, root))
+
+
 def connections_to_domain_from(spark, root):
     return connections_to_domain(_flows(spark, root))
 

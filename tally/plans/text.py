@@ -84,6 +84,15 @@ def skip_word_hits(
     return word_count(lines, line_col).join(word_list.select("word").distinct(), "word", "left_semi")
 
 
+def word_count_excluding_any_case(lines: DataFrame, word_list: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(word, count)`` for tokens that equal no listed word after lower-casing both.
+
+    Words keep their case, so ``Cat`` and ``cat`` are counted apart.
+    """
+    listed = word_list.select(F.lower("word").alias("listed")).distinct()
+    return word_count(lines, line_col).join(listed, F.lower("word") == F.col("listed"), "left_anti")
+
+
 def word_count_per_file(corpus: DataFrame) -> DataFrame:
     """``(file_name, word, count)``: occurrences of each token within each file."""
     return (
@@ -271,6 +280,10 @@ def skip_word_hits_from(spark, root):
     return skip_word_hits(_corpus(spark, root), _skip_list(spark, root))
 
 
+def word_count_excluding_any_case_from(spark, root):
+    return word_count_excluding_any_case(_corpus(spark, root), _skip_list(spark, root))
+
+
 def load_word_list_from(spark, root):
     return _skip_list(spark, root)
 

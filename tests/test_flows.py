@@ -110,3 +110,10 @@ def test_rollup_survives_a_time_without_a_date(spark):
     df = spark.createDataFrame([("a", t) for t in times], "ip_c string, first_time_abs double")
     total = flows.connections_time_rollup(df).where("year = -1").first()
     assert total.connections == 2
+
+
+def test_weeks_across_the_new_year_are_whole(spark):
+    # Made-up flows on 31 December 2020, 1 January 2021, 4 January 2021, and without a date.
+    times = [1609372800000.0, 1609459200000.0, 1609718400000.0, None, float("nan"), 1e18]
+    df = spark.createDataFrame([("a", t) for t in times], "ip_c string, first_time_abs double")
+    assert rows(flows.connections_per_client_weekly(df)) == [("a", 2020, 53, 2), ("a", 2021, 1, 1)]

@@ -190,3 +190,9 @@ def test_approx_top_words_when_every_token_is_distinct(spark):
     assert len(got) == 10
     slack = 1200 / 51
     assert all(1 <= est <= 1 + slack for est in got.values())
+
+
+def test_excluding_words_in_any_case(spark):
+    corpus = lines_df(spark, ["The the of, OF cat Cat cat É ss", None])
+    words = word_set(lines_df(spark, ["THE of", "é ß"]))
+    assert rows(text.word_count_excluding_any_case(corpus, words)) == [("Cat", 1), ("cat", 2), ("of,", 1), ("ss", 1)]
