@@ -2,15 +2,16 @@
 
 A block is coded from a fresh model, so it can be read alone. Before each id the
 model has three predictions: the id that last followed the two ids before
-(order 2), the one that last followed the id before (order 1), and a ranking of
-all ids in which an id moves forward whenever it comes up (order 0). What is coded
-is which of them was right: the order-2 id, the order-1 id, or a class of ranks
-followed by the place in it. The probabilities of these outcomes mix the counts
-under the two predictions' current confidences with the block's overall counts,
-so each order gets the weight that it has earned.
+(order 2), the one that last followed the id before (order 1), and how often ids of
+each class of frequency have come up (order 0). What is coded is which of them was
+right: the order-2 id, the order-1 id, or a class followed by the place in it. The
+probabilities of these outcomes mix the counts under the two predictions' current
+confidences with the block's overall counts, so each order gets the weight that it
+has earned.
 
 Python would be slow id by id, so the blocks of a batch are coded side by side:
-one numpy step codes the next id of every block.
+one numpy step codes the next id of every block. The models are kept small, as
+they are read at random places.
 """
 
 from __future__ import annotations
@@ -20,34 +21,28 @@ import zlib
 
 import numpy as np
 
-BLOCK = 8192
+BLOCK = 2048
 HEADER = struct.Struct("<4sIII")  # mark, number of ids, crc32 of the ids, crc32 of the code
-MARK = b"TBK1"
+MARK = b"TBK2"
 
-_SLOTS = 1 << 11  # remembered successors per order and block
-_OUTCOMES = 19  # order-2 id, order-1 id, 17 classes of ranks
+_SLOTS = 1 << 10  # remembered successors per order and block
+_OUTCOMES = 19  # order-2 id, order-1 id, 17 classes of ids
 _ROW = 24  # a row of probability bounds: 0, the end of each outcome, filling
 _CONTEXTS = 16  # confidences 0-3 of order 2 and order 1
 _SCALE = 14  # bits of a probability
 _LOW_RANGE = np.uint64(1 << 31)
 _WORD = np.uint64(32)
-_CLASS = np.floor(np.log2(np.arange(1, (1 << 16) + 1))).astype(np.int64)  # of rank r: bits of r + 1, less one
+_CLASS = np.floor(np.log2(np.arange(1, (1 << 16) + 1))).astype(np.uint8)  # of id i: bits of i + 1, less one
 
 
 class _Model:
     """The state of ``lanes`` blocks."""
 
-    def __init__(self, lanes: int, alphabet: int, places: bool):
-        self.width = alphabet + 1  # the last entry takes the moves of ids that need none
-        kind = np.uint16 if self.width <= 1 << 16 else np.uint32
-        row = np.arange(self.width, dtype=kind)
-        self.order = np.tile(row, lanes)
-        self.place = np.tile(row, lanes) if places else None
+    def __init__(self, lanes: int):
         self.successors = np.zeros(2 * lanes * _SLOTS, np.int32)
-        self.base = np.arange(lanes) * self.width
-        self.slot_base = np.stack([np.arange(lanes), np.arange(lanes) + lanes]) * _SLOTS
+        self.slot_base = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
         self.counts = np.zeros((lanes, _CONTEXTS, _OUTCOMES), np.int32)
-        self.bounds = np.full((lanes, _CONTEXTS, _ROW), 1 << 16, np.uint64)
+        self.bounds = np.full((lanes, _CONTEXTS, _ROW), (1 << 16) - 1, np.uint16)
         self.bounds[:, :, 0] = 0
         self.context_base = np.arange(lanes) * _CONTEXTS
         self.last = np.zeros((2, lanes), np.int64)
@@ -58,8 +53,8 @@ class _Model:
         """Go on with the first ``lanes`` blocks; the others have ended."""
         if lanes < self.lanes:
             self.lanes = lanes
-            self.base, self.slot_base = self.base[:lanes], self.slot_base[:, :lanes]
-            self.context_base, self.last = self.context_base[:lanes], self.last[:, :lanes]
+            self.slot_base, self.last = self.slot_base[:, :lanes], self.last[:, :lanes]
+            self.context_base = self.context_base[:lanes]
 
     def mix(self) -> None:
         """Set the probabilities from the counts so far; done ever more rarely as they settle."""
@@ -68,7 +63,7 @@ class _Model:
         overall = (overall + 0.5) / (overall.sum(axis=2, keepdims=True) + 0.5 * _OUTCOMES)
         weights = own + 8 * overall
         share = weights / weights.sum(axis=2, keepdims=True) * ((1 << _SCALE) - _OUTCOMES)
-        ends = np.cumsum(np.floor(share).astype(np.int64) + 1, axis=2)
+        ends = np.cumsum(np.floor(share).astype(np.int32) + 1, axis=2)
         ends[:, :, -1] = 1 << _SCALE
         self.bounds[: self.lanes, :, 1 : _OUTCOMES + 1] = ends
         self.next_mix = self.seen + max(8, min(self.seen // 2, 1024))
@@ -79,36 +74,27 @@ class _Model:
             self.mix()
         self.seen += 1
         both = self.last[0] * 40503 + self.last[1] * 30011
-        self.slots = np.stack([both ^ (both >> 12), self.last[0]])
-        self.slots &= _SLOTS - 1
+        self.slots = self.last & (_SLOTS - 1)
+        self.slots[1] = self.slots[0]
+        self.slots[0] = (both ^ (both >> 12)) & (_SLOTS - 1)
         self.slots += self.slot_base
         self.entries = self.successors.take(self.slots)
-        sure = self.entries & 3
-        return self.entries >> 2, self.context_base + (sure[0] * 4 + sure[1])
-
-    def learn(self, ids: np.ndarray, right: np.ndarray, row: np.ndarray, outcome: np.ndarray, rank: np.ndarray) -> None:
-        """Take in the coded ids. ``rank`` is the last entry where a prediction was right."""
-        e = self.entries
-        missed = np.where(e & 3, e - 1, ids << 2)
-        self.successors[self.slots] = np.where(right, np.minimum(e + 1, e | 3), missed)
-        at = row * _OUTCOMES + outcome
-        counts = self.counts.reshape(-1)
+        self.sure = self.entries & 3
+        return self.entries >> 2, self.context_base + (self.sure[0] * 4 + self.sure[1])
+
+    def learn(self, ids: np.ndarray, right: np.ndarray, row: np.ndarray, outcome: np.ndarray) -> None:
+        """Take in the coded ids."""
+        missed = np.where(self.sure, self.entries - 1, ids << 2)
+        self.successors[self.slots] = np.where(right, self.entries + (self.sure < 3), missed)
+        at, counts = row * _OUTCOMES + outcome, self.counts.reshape(-1)
         counts[at] = counts.take(at) + 1
-        moves = rank < self.width - 1
-        ahead, mover = np.where(moves, rank >> 1, rank), np.where(moves, ids, rank)
-        passed = self.order.take(self.base + ahead)
-        self.order[self.base + rank] = passed
-        self.order[self.base + ahead] = mover
-        if self.place is not None:
-            self.place[self.base + passed] = rank
-            self.place[self.base + mover] = ahead
         self.last[1] = self.last[0]
         self.last[0] = ids
 
 
-def encode(blocks: list[np.ndarray], alphabet: int) -> list[bytes]:
-    """Each block of ids below ``alphabet`` (2^16 - 1 at most) as bytes."""
-    if not 0 < alphabet < 1 << 16:
+def encode(blocks: list[np.ndarray]) -> list[bytes]:
+    """Each block of ids (below 2^16) as bytes."""
+    if any(len(b) and int(b.max()) >= 1 << 16 for b in blocks):
         raise ValueError("ids must fit in 16 bits")
     by_length = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     sizes = np.array([len(blocks[i]) for i in by_length])
@@ -116,7 +102,7 @@ def encode(blocks: list[np.ndarray], alphabet: int) -> list[bytes]:
     text = np.zeros((steps, len(blocks)), np.uint16)
     for lane, i in enumerate(by_length):
         text[: sizes[lane], lane] = blocks[i]
-    model = _Model(len(blocks), alphabet, places=True)
+    model = _Model(len(blocks))
     words = np.zeros((len(blocks), steps + 4), np.uint64)  # a step writes a word at most
     flat, width = words.reshape(-1), words.shape[1]
     # Place 0 takes the carry of the first word, which never comes.
@@ -126,19 +112,16 @@ def encode(blocks: list[np.ndarray], alphabet: int) -> list[bytes]:
     for t in range(steps):
         lanes = int(active[t])
         model.narrow(lanes)
-        ids = text[t, :lanes].astype(np.int64)
+        ids = text[t, :lanes].astype(np.int32)
         predicted, row = model.predict()
         right = predicted == ids
-        rank = model.place.take(model.base + ids).astype(np.int64)
-        size = _CLASS.take(rank)
+        size = _CLASS.take(ids)
         outcome = np.where(right[0], 0, np.where(right[1], 1, size + 2))
-        known = outcome < 2
-        size[known] = 0
-        inside = (rank + 1 - (1 << size)).astype(np.uint64)
-        inside[known] = 0
-        rank[known] = alphabet
+        unknown = outcome > 1
+        size *= unknown
+        inside = ((ids + 1 - (1 << size.astype(np.int32))) * unknown).astype(np.uint64)
         bound = row * _ROW + outcome
-        start, end = model.bounds.take(bound), model.bounds.take(bound + 1)
+        start, end = model.bounds.take(bound).astype(np.uint64), model.bounds.take(bound + 1)
         own_low, own_span = low[:lanes], span[:lanes]
         unit = own_span >> np.uint64(_SCALE)
         part = (unit * (end - start)) >> size.astype(np.uint64)
@@ -153,7 +136,7 @@ def encode(blocks: list[np.ndarray], alphabet: int) -> list[bytes]:
         moved[full] = value << _WORD
         part[full] <<= _WORD
         low[:lanes], span[:lanes] = moved, part
-        model.learn(ids, right, row, outcome, rank)
+        model.learn(ids, right, row, outcome)
     flat[at], flat[at + 1] = low >> _WORD, low & np.uint64(0xFFFFFFFF)
     while (over := words >> _WORD).any():
         words &= np.uint64(0xFFFFFFFF)
@@ -165,7 +148,7 @@ def encode(blocks: list[np.ndarray], alphabet: int) -> list[bytes]:
     return out
 
 
-def decode(blocks: list[bytes], alphabet: int) -> list[np.ndarray]:
+def decode(blocks: list[bytes]) -> list[np.ndarray]:
     """The ids (uint32) of each block; a damaged block raises ValueError."""
     heads = [HEADER.unpack_from(b) for b in blocks]
     for b, (mark, _, _, check) in zip(blocks, heads, strict=True):
@@ -181,7 +164,7 @@ def decode(blocks: list[bytes], alphabet: int) -> list[np.ndarray]:
     value = flat[starts[:-1]] << _WORD | flat[starts[:-1] + 1]
     span = np.full(len(blocks), 1 << 63, np.uint64)
     text = np.zeros((steps, len(blocks)), np.uint32)
-    model = _Model(len(blocks), alphabet, places=False)
+    model = _Model(len(blocks))
     active = np.searchsorted(-sizes, -np.arange(steps), "left")
     one = np.int64(1)
     for t in range(steps):
@@ -192,11 +175,11 @@ def decode(blocks: list[bytes], alphabet: int) -> list[np.ndarray]:
         unit = own_span >> np.uint64(_SCALE)
         share = own_value // unit
         # The number of bounds not above the share, eight flags counted at a time.
-        reached = model.bounds.reshape(-1, _ROW).take(row, axis=0) <= share[:, None]
+        reached = model.bounds.reshape(-1, _ROW).take(row, axis=0) <= share.astype(np.uint16)[:, None]
         reached = np.bitwise_count(reached.view(np.uint64))
         outcome = (reached[:, 0] + reached[:, 1] + reached[:, 2]).astype(np.int64) - 1
         bound = row * _ROW + outcome
-        start, end = model.bounds.take(bound), model.bounds.take(bound + 1)
+        start, end = model.bounds.take(bound).astype(np.uint64), model.bounds.take(bound + 1)
         known = outcome < 2
         size = outcome - 2
         size[known] = 0
@@ -204,10 +187,8 @@ def decode(blocks: list[bytes], alphabet: int) -> list[np.ndarray]:
         left = own_value - unit * start
         inside = left // part
         left -= inside * part
-        rank = inside.astype(np.int64) + (one << size) - 1
-        rank[known] = alphabet
-        ids = model.order.take(model.base + rank).astype(np.int64)
-        ids = np.where(known, np.where(outcome == 0, predicted[0], predicted[1]), ids)
+        ids = inside.astype(np.int64) + (one << size) - 1
+        ids = np.where(known, np.where(outcome == 0, predicted[0], predicted[1]), ids).astype(np.int32)
         text[t, :lanes] = ids
         full = np.flatnonzero(part < _LOW_RANGE)
         place = at[full]
@@ -215,7 +196,7 @@ def decode(blocks: list[bytes], alphabet: int) -> list[np.ndarray]:
         at[full] = place + 1
         part[full] <<= _WORD
         value[:lanes], span[:lanes] = left, part
-        model.learn(ids, predicted == ids, row, outcome, rank)
+        model.learn(ids, predicted == ids, row, outcome)
     out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(blocks)
     for lane, i in enumerate(by_length):
         out[i] = np.ascontiguousarray(text[: sizes[lane], lane])

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,10 @@ from tally.operators.lineage import scratch_path
 from tally.sources.tables import load
 
 END_ID = 1
-BLOCKS_PER_ROW = 384  # blocks that are coded side by side
+BLOCKS_PER_ROW = 1536  # blocks that are coded side by side
 KNOWN_WORDS = 1 << 18  # distinct words whose ids a task remembers
-NEW_WORDS = 1 << 11  # words that the tokenizer gets at a time
+NEW_WORDS = 1 << 6  # words that the tokenizer gets at a time
+MARK = "\x01"  # stands between them
 ROWS = "part int, before bigint, dictionary array<int>, doc_ids array<{id}>, lengths array<bigint>, blocks array<binary>"
 
 
@@ -53,12 +54,27 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
+        self.mark = self._ids([MARK])[0]
         self._forget()
 
     def _forget(self) -> None:
         self.words = _Words({b"": 0})
         self.ids, self.starts = np.array([self.end_id], np.uint32), np.array([0, 1])
 
+    def _new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, lengths)`` of words, encoded as one text with a mark after each."""
+        text = f" {MARK} ".join(w.decode() for w in words) + f" {MARK}"
+        ids = self._ids([text])[0]
+        if len(self.mark) == 1:
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        coded = self._ids([w.decode() for w in words])  # a word holds the mark itself
+        return np.concatenate(coded), np.array([len(c) for c in coded])
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)`` of all texts, each closed by the end id."""
         if len(self.words) > KNOWN_WORDS:
@@ -76,11 +92,10 @@ class WordEncoder:
         if len(self.words) > known:
             new, sizes, ids = list(islice(self.words, known, None)), [], [self.ids]
             for i in range(0, len(new), NEW_WORDS):
-                some = [w.decode() for w in new[i : i + NEW_WORDS]]
-                coded = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-                sizes += map(len, coded)
-                ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+                some_ids, some_sizes = self._new(new[i : i + NEW_WORDS])
+                ids.append(some_ids)
+                sizes.append(some_sizes)
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
             self.ids = np.concatenate(ids)
         start = self.starts.take(numbers)
         sizes = self.starts.take(numbers + 1) - start
@@ -105,7 +120,7 @@ def _write_rows(tokenizer: str, end_id: int, id_kind: pa.DataType):
             number[dictionary] = np.arange(len(dictionary))
             text = number[text]
             blocks = [text[i : i + range_coder.BLOCK] for i in range(0, len(text), range_coder.BLOCK)]
-            coded = range_coder.encode(blocks, len(dictionary))
+            coded = range_coder.encode(blocks)
             columns = [[part], [before], [dictionary], [pa.concat_arrays(doc_ids)], [np.concatenate(lengths)], [coded]]
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(id_kind), pa.list_(pa.int64()), pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays(
@@ -164,7 +179,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
             doc_ids, lengths = row.column("doc_ids").flatten(), row.column("lengths").flatten().to_numpy()
             blocks = row.column("blocks").flatten().to_pylist()
             dictionary = row.column("dictionary").flatten().to_numpy()
-            ids = dictionary[np.concatenate(range_coder.decode(blocks, len(dictionary)))]
+            ids = dictionary[np.concatenate(range_coder.decode(blocks))]
             ends = np.cumsum(lengths)
             data = memoryview(ids.astype("<u4")).cast("B")
             checks = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist(), strict=True)]

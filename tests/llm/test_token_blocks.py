@@ -16,18 +16,18 @@ from tally.llm.token_blocks import default_tokenizer, read_tokens, write_tokens
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 65533)), max_size=300), max_size=5))
 def test_coder_round_trip(blocks):
-    coded = range_coder.encode([np.array(b, np.uint32) for b in blocks], 65534)
-    assert [b.tolist() for b in range_coder.decode(coded, 65534)] == blocks
+    coded = range_coder.encode([np.array(b, np.uint32) for b in blocks])
+    assert [b.tolist() for b in range_coder.decode(coded)] == blocks
     for one, ids in zip(coded, blocks, strict=True):  # every block can be read alone
-        assert range_coder.decode([one], 65534)[0].tolist() == ids
+        assert range_coder.decode([one])[0].tolist() == ids
 
 
 def test_repeats_are_coded_briefly_and_damage_is_found():
     ids = np.array([5, 900, 17, 40_000] * 2000, np.uint32)
-    code = range_coder.encode([ids], 49_408)[0]
+    code = range_coder.encode([ids])[0]
     assert len(code) < len(ids) // 10
     with pytest.raises(ValueError):
-        range_coder.decode([code[:-1] + bytes([code[-1] ^ 1])], 49_408)
+        range_coder.decode([code[:-1] + bytes([code[-1] ^ 1])])
 
 
 def test_documents_in_order(spark, tmp_out, monkeypatch):
