@@ -339,6 +339,44 @@ def validate_flight_records(lines: DataFrame) -> DataFrame:
     return flight_line_checks(lines).select("line_id", "valid", "reason")
 
 
+def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
+    """``(airport, year, connections, missed, fraction)``: planned changes of plane within a
+    day, and those missed because the first flight came too late.
+
+    A change leaves ``shortest`` to ``longest`` minutes and doesn't lead back. Flights
+    alike in times, delay and other airport are counted before the join, so it
+    meets each kind of flight once a day.
+    """
+
+    def minutes(clock: str) -> Column:
+        c = F.col(clock)
+        return F.when(c.between(0, 2359) & (c % 100 < 60), F.floor(c / 100) * 60 + c % 100)
+
+    day = ["year", "month", "day"]
+    timed = flights.select(
+        *day, "scode", "dcode", "adelay", "ddelay", minutes("sdtime").alias("leaves"), minutes("satime").alias("arrives")
+    ).where(F.col("leaves").isNotNull() & F.col("arrives").isNotNull())
+    first = (
+        timed.where(F.col("adelay").isNotNull() & (F.col("arrives") > F.col("leaves")))
+        .groupBy(*day, F.col("dcode").alias("airport"), F.col("scode").alias("origin"), "arrives", "adelay")
+        .agg(_rows().alias("n_first"))
+    )
+    second = (
+        timed.where(F.col("ddelay").isNotNull())
+        .groupBy(*day, F.col("scode").alias("airport"), F.col("dcode").alias("target"), "leaves", "ddelay")
+        .agg(_rows().alias("n_second"))
+    )
+    layover, pairs = F.col("leaves") - F.col("arrives"), F.col("n_first") * F.col("n_second")
+    late = F.col("adelay") > layover + F.col("ddelay")
+    changes = first.join(second, [*day, "airport"]).where(
+        layover.between(shortest, longest) & (F.col("origin") != F.col("target"))
+    )
+    sums = changes.groupBy("airport", "year").agg(
+        F.sum(pairs).alias("connections"), F.sum(F.when(late, pairs).otherwise(0)).alias("missed")
+    )
+    return sums.withColumn("fraction", F.col("missed") / F.col("connections"))
+
+
 # ---------------------------------------------------------------- table entry points
 
 
@@ -452,3 +490,7 @@ def load_flight_records_from(spark, root):
 
 def validate_flight_records_from(spark, root):
     return validate_flight_records(_flight_lines(spark, root))
+
+
+def missed_connections_from(spark, root):
+    return missed_connections(_flights(spark, root))

@@ -175,3 +175,15 @@ WITH s AS (SELECT line_id, string_split(line, ',') AS f FROM flight_lines WHERE
                                 WHEN NOT ({_INT_OK}) THEN 'bad_number' END AS reason FROM s)
 SELECT line_id, reason IS NULL AS valid, reason FROM r
 """
+
+MISSED_CONNECTIONS_SQL = """
+WITH t AS (SELECT *, sdtime // 100 * 60 + sdtime % 100 AS l, satime // 100 * 60 + satime % 100 AS a FROM flights
+           WHERE sdtime BETWEEN 0 AND 2359 AND sdtime % 100 < 60 AND satime BETWEEN 0 AND 2359 AND satime % 100 < 60)
+SELECT f.dcode AS airport, f.year, count(*)::BIGINT AS connections,
+       count(*) FILTER (f.adelay > s.l - f.a + s.ddelay)::BIGINT AS missed,
+       count(*) FILTER (f.adelay > s.l - f.a + s.ddelay) / count(*) AS fraction
+FROM t f JOIN t s ON f.year = s.year AND f.month = s.month AND f.day = s.day AND f.dcode = s.scode
+WHERE s.dcode <> f.scode AND f.satime > f.sdtime AND s.l - f.a BETWEEN 30 AND 180
+  AND f.adelay IS NOT NULL AND s.ddelay IS NOT NULL
+GROUP BY 1, 2
+"""

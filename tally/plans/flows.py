@@ -11,11 +11,12 @@ reduced inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.timefields import calendar_millis, floor_millis, hour_start, utc_date, utc_hour
+from tally.functions.timefields import MS_PER_HOUR, calendar_millis, floor_millis, hour_start, utc_date, utc_hour
 from tally.functions.tokens import full_match
+from tally.operators.lineage import scratch_path
 from tally.operators.ranking import top_n
 from tally.sources.records import parse_flow_lines
 from tally.sources.tables import load
@@ -284,6 +285,115 @@ def client_traffic_clusters(flows: DataFrame, k: int = 4, seed: int = 7) -> Data
     )
 
 
+SESSION_GAP_MS = 1_800_000
+LAST_MS = 253_402_300_799_999  # end of the year 9999
+
+
+def _start_millis() -> Column:
+    """The start rounded down to whole milliseconds; NULL outside the years 1 to 9999."""
+    ms = floor_millis(F.col("first_time_abs"))
+    return F.when(ms.between(-62_135_596_800_000, LAST_MS), ms)
+
+
+def client_sessions(flows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """``(ip_c, session_start_ms, session_end_ms, connections, servers, total_upload,
+    total_download)``: a client's connections, cut wherever the next one starts more
+    than ``gap_ms`` later.
+
+    Connections within one slot of ``gap_ms`` always share a session, so flows are
+    summed by client, slot and server first. Only a client's slots are then put in
+    order, however many connections a busy client has.
+    """
+    ms = F.col("ms")
+    timed = flows.withColumn("ms", _start_millis()).where(ms.isNotNull() & F.col("ip_c").isNotNull())
+    by_server = timed.groupBy("ip_c", (ms - F.pmod(ms, F.lit(gap_ms))).alias("slot"), "ip_s").agg(
+        F.min("ms").alias("first"), F.max("ms").alias("last"), F.count(F.lit(1)).alias("n"), *_byte_totals()
+    )
+    slots = by_server.groupBy("ip_c", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("ip_c").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_ms, F.lit(True))
+    sessions = slots.withColumn("opens", F.when(opens, F.col("first"))).select(
+        "ip_c", "slot", F.last("opens", ignorenulls=True).over(in_order).alias("session_start_ms")
+    )
+    return (
+        by_server.join(sessions, ["ip_c", "slot"])
+        .groupBy("ip_c", "session_start_ms", "ip_s")
+        .agg(
+            F.max("last").alias("last"), F.sum("n").alias("n"),
+            F.sum("total_upload").alias("up"), F.sum("total_download").alias("down"),
+        )
+        .groupBy("ip_c", "session_start_ms")
+        .agg(
+            F.max("last").alias("session_end_ms"),
+            F.sum("n").alias("connections"),
+            F.count("ip_s").alias("servers"),
+            F.sum("up").alias("total_upload"),
+            F.sum("down").alias("total_download"),
+        )
+    )
+
+
+def peak_server_connections(flows: DataFrame) -> DataFrame:
+    """``(ip_s, connections, peak, peak_at_ms)``: the most connections a server had open
+    at once, and when it first had them.
+
+    A connection is open from its start to its end, both included. Openings and
+    closings are summed by moment. The number open at the start of each hour comes
+    from the hours' totals, so each hour of a busy server is counted through on its own.
+    """
+    start, end = F.col("first_time_abs"), F.col("first_time_abs") + F.col("completion_time")
+    length = F.col("completion_time")
+    used = flows.where(
+        F.col("ip_s").isNotNull() & _start_millis().isNotNull() & (length >= 0) & (length < float("inf"))
+    )
+    moment = F.explode(F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(end.alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    ))
+    moments = (
+        used.select("ip_s", moment.alias("m"))
+        .groupBy("ip_s", F.col("m.at").alias("at"))
+        .agg(F.sum("m.opened").alias("opened"), F.sum("m.closed").alias("closed"))
+        .withColumn("hour", F.floor(F.least("at", F.lit(float(LAST_MS))) / MS_PER_HOUR))
+    )
+    hours = moments.groupBy("ip_s", "hour").agg(F.sum(F.col("opened") - F.col("closed")).alias("change"))
+    earlier = Window.partitionBy("ip_s").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.select("ip_s", "hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    upto = Window.partitionBy("ip_s", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # What closes at this very moment is still open.
+    change = F.sum(F.col("opened") - F.col("closed")).over(upto) + F.col("closed")
+    counted = moments.withColumn("change", change).join(before, ["ip_s", "hour"])
+    top = F.max(F.struct((F.col("before") + F.col("change")).alias("peak"), (-F.col("at")).alias("at")))
+    return counted.groupBy("ip_s").agg(F.sum("opened").alias("connections"), top.alias("top")).select(
+        "ip_s", "connections", "top.peak", F.floor(-F.col("top.at")).alias("peak_at_ms")
+    )
+
+
+def flow_log_daily_usage(lines: DataFrame, rejected_path: str, usage_path: str) -> DataFrame:
+    """``(ip_c, day, connections, total_upload, total_download)`` from raw flow lines.
+
+    Writes lines that can't be used, unchanged, as a table at ``rejected_path`` and
+    the report at ``usage_path``, and returns the report as read from there. A line is
+    used if it has 113 fields, a client address, a start that has a UTC date, and byte
+    counts that are whole numbers or ``-`` (unknown). Empty lines are skipped.
+    """
+    fields = F.split("line", " ", -1)
+    client, start = F.get(fields, F.lit(0)), F.get(fields, F.lit(97))
+    ms = F.when(full_match(start, r"[0-9]+(\.[0-9]+)?"), F.substring_index(start, ".", 1).try_cast("bigint"))
+    read = lines.where(F.length("line") > 0).withColumn("ms", ms)
+    good = (F.size(fields) == 113) & ~client.isin("", "-") & F.coalesce(F.col("ms") <= LAST_MS, F.lit(False))
+    totals = []
+    for name, place in (("total_upload", 6), ("total_download", 50)):
+        text = F.get(fields, F.lit(place))
+        number = F.when(full_match(text, "[0-9]+"), text.try_cast("bigint"))
+        good &= F.coalesce((text == "-") | number.isNotNull(), F.lit(False))
+        totals.append(F.sum(number).alias(name))
+    read.where(~good).select(*lines.columns).write.parquet(rejected_path)
+    usage = read.where(good).groupBy(client.alias("ip_c"), utc_date(F.col("ms")).alias("day"))
+    usage.agg(F.count(F.lit(1)).alias("connections"), *totals).write.parquet(usage_path)
+    return lines.sparkSession.read.parquet(usage_path)
+
+
 # ---------------------------------------------------------------- table entry points
 
 
@@ -365,3 +475,16 @@ def approx_upload_percentiles_from(spark, root):
 
 def client_traffic_clusters_from(spark, root):
     return client_traffic_clusters(_flows(spark, root))
+
+
+def client_sessions_from(spark, root):
+    return client_sessions(_flows(spark, root))
+
+
+def peak_server_connections_from(spark, root):
+    return peak_server_connections(_flows(spark, root))
+
+
+def flow_log_daily_usage_from(spark, root):
+    lines = load(spark, root, "flow_lines").select("line_id", "line")
+    return flow_log_daily_usage(lines, scratch_path(spark, "rejected-lines"), scratch_path(spark, "daily-usage"))

@@ -136,3 +136,38 @@ FROM (SELECT line_id, string_split(line, ' ') AS f FROM flow_lines WHERE line <>
 
 
 LOAD_FLOW_RECORDS_SQL = _load_flow_records_sql()
+
+CLIENT_SESSIONS_SQL = """
+WITH t AS (SELECT *, floor(first_time_abs)::BIGINT AS ms FROM tcp_flows
+           WHERE isfinite(first_time_abs) AND first_time_abs >= -62135596800000 AND first_time_abs < 253402300800000),
+     f AS (SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY ip_c ORDER BY ms) <= 1800000 THEN 0 ELSE 1 END AS fresh FROM t),
+     s AS (SELECT *, sum(fresh) OVER (PARTITION BY ip_c ORDER BY ms) AS session FROM f)
+SELECT ip_c, min(ms) AS session_start_ms, max(ms) AS session_end_ms, count(*)::BIGINT AS connections,
+       count(DISTINCT ip_s)::BIGINT AS servers, sum(unique_bytes_c)::BIGINT AS total_upload,
+       sum(unique_bytes_s)::BIGINT AS total_download
+FROM s GROUP BY ip_c, session
+"""
+
+PEAK_SERVER_CONNECTIONS_SQL = """
+WITH t AS (SELECT ip_s, first_time_abs AS a, first_time_abs + completion_time AS b FROM tcp_flows
+           WHERE isfinite(first_time_abs) AND first_time_abs >= -62135596800000 AND first_time_abs < 253402300800000
+             AND isfinite(completion_time) AND completion_time >= 0),
+     m AS (SELECT x.ip_s, x.a, count(*) AS n FROM (SELECT DISTINCT ip_s, a FROM t) x
+           JOIN t y ON x.ip_s = y.ip_s AND y.a <= x.a AND x.a <= y.b GROUP BY ALL),
+     c AS (SELECT ip_s, count(*)::BIGINT AS connections FROM t GROUP BY ip_s)
+SELECT ip_s, connections, n::BIGINT AS peak, floor(a)::BIGINT AS peak_at_ms
+FROM m JOIN c USING (ip_s) QUALIFY row_number() OVER (PARTITION BY ip_s ORDER BY n DESC, a) = 1
+"""
+
+FLOW_LOG_DAILY_USAGE_SQL = """
+WITH f AS (SELECT string_split(line, ' ') AS f FROM flow_lines WHERE line <> ''),
+     t AS (SELECT f[1] AS ip_c, f[7] AS up, f[51] AS down, TRY_CAST(string_split(f[98], '.')[1] AS BIGINT) AS ms
+           FROM f WHERE len(f) = 113 AND regexp_full_match(f[98], '[0-9]+([.][0-9]+)?'))
+SELECT ip_c, DATE '1970-01-01' + (ms // 86400000)::INTEGER AS day, count(*)::BIGINT AS connections,
+       sum(TRY_CAST(up AS BIGINT))::BIGINT AS total_upload, sum(TRY_CAST(down AS BIGINT))::BIGINT AS total_download
+FROM t
+WHERE ip_c NOT IN ('', '-') AND ms < 253402300800000
+  AND (up = '-' OR (regexp_full_match(up, '[0-9]+') AND TRY_CAST(up AS BIGINT) IS NOT NULL))
+  AND (down = '-' OR (regexp_full_match(down, '[0-9]+') AND TRY_CAST(down AS BIGINT) IS NOT NULL))
+GROUP BY 1, 2
+"""

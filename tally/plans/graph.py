@@ -405,6 +405,32 @@ def follow_distance_to_user(
         followers.unpersist()
 
 
+def audience_overlap(edges: DataFrame, more_than: int = 3, k: int = 10) -> DataFrame:
+    """``(account, rank, other, common, similarity)``: for each account with more than
+    ``more_than`` followers, the ``k`` such accounts that share most of its followers.
+
+    ``similarity`` is the shared followers' part of all followers of either account.
+    Each pair is counted once and then listed from both sides.
+    """
+    e = clean_edges(edges)
+    sizes = cut(e.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than))
+    known = e.join(sizes, "id")
+    a = known.select("fr", F.col("id").alias("a"), F.col("n").alias("n_a"))
+    b = known.select("fr", F.col("id").alias("b"), F.col("n").alias("n_b"))
+    common = F.count(F.lit(1)).alias("common")
+    pairs = a.join(b, "fr").where(F.col("a") < F.col("b")).groupBy("a", "b", "n_a", "n_b").agg(common)
+    sides = F.array(
+        F.struct(F.col("a").alias("account"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("account"), F.col("a").alias("other")),
+    )
+    share = F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))
+    listed = pairs.select(F.explode(sides).alias("s"), "common", share.alias("similarity"))
+    ranked = top_k_per_group(
+        listed.select("s.*", "common", "similarity"), ["account"], [F.col("similarity").desc(), F.col("other").asc()], k
+    )
+    return ranked.select("account", "rank", "other", "common", "similarity")
+
+
 # ---------------------------------------------------------------- table entry points
 
 
@@ -494,3 +520,7 @@ def follower_components_from(spark, root):
 
 def follow_distance_to_user_from(spark, root):
     return follow_distance_to_user(_follows(spark, root))
+
+
+def audience_overlap_from(spark, root):
+    return audience_overlap(_follows(spark, root))

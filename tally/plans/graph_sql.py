@@ -91,3 +91,14 @@ SELECT f."user", f.followers::BIGINT AS followers,
        coalesce(b.followed_back, 0) / f.followers AS share
 FROM f LEFT JOIN b USING ("user")
 """
+
+AUDIENCE_OVERLAP_SQL = """
+WITH e AS (SELECT DISTINCT id, fr FROM follows WHERE id IS NOT NULL AND fr IS NOT NULL AND id <> fr),
+     k AS (SELECT id, fr, count(*) OVER (PARTITION BY id) AS n FROM e QUALIFY n > 3),
+     p AS (SELECT a.id AS account, b.id AS other, count(*)::BIGINT AS common,
+                  count(*) / (any_value(a.n) + any_value(b.n) - count(*)) AS similarity
+           FROM k a JOIN k b ON a.fr = b.fr AND a.id <> b.id GROUP BY a.id, b.id)
+SELECT account, (row_number() OVER best)::INTEGER AS rank, other, common, similarity
+FROM p WINDOW best AS (PARTITION BY account ORDER BY similarity DESC, other)
+QUALIFY row_number() OVER best <= 10
+"""

@@ -29,7 +29,7 @@ from tally.operators.cooccur import (
     word_marginals,
 )
 from tally.operators.lineage import cut
-from tally.operators.ranking import top_n
+from tally.operators.ranking import top_k_per_group, top_n
 from tally.operators.sketches import heavy_hitters
 from tally.sources.tables import load
 from tally.sources.text import first_fields, word_set
@@ -253,6 +253,18 @@ def cooccurrence_key_value_lines(lines: DataFrame, line_col: str = "line") -> Da
     return pair_count_lines(cooccurrence_pairs(lines, line_col=line_col))
 
 
+def file_key_terms(corpus: DataFrame, k: int = 10) -> DataFrame:
+    """``(file_name, rank, word, count, files, score)``: the ``k`` words that best tell a
+    file from the others, by count times ``ln(all files / files with the word)``."""
+    counts = word_count_per_file(corpus)
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = counts.select(F.count_distinct("file_name")).scalar()
+    score = F.round(F.col("count") * F.ln(all_files / F.col("files")), 6).alias("score")
+    scored = counts.join(files, "word").select("file_name", "word", "count", "files", score)
+    ranked = top_k_per_group(scored, ["file_name"], [F.col("score").desc(), F.col("word").asc()], k)
+    return ranked.select("file_name", "rank", "word", "count", "files", "score")
+
+
 # ---------------------------------------------------------------- table entry points
 
 
@@ -342,3 +354,7 @@ def top_cooccurring_pairs_from(spark, root):
 
 def cooccurrence_key_value_lines_from(spark, root):
     return cooccurrence_key_value_lines(_corpus(spark, root))
+
+
+def file_key_terms_from(spark, root):
+    return file_key_terms(_corpus(spark, root))

@@ -134,3 +134,14 @@ RELATIVE_FREQUENCY_NORMALIZED_SQL = _frequency_sql(_CLEANED, "n * (l - n)")
 RELATIVE_FREQUENCY_WORDS_ONLY_SQL = _frequency_sql(
     "regexp_extract_all(line, '[A-Za-z0-9_]+')", "n * l"
 )
+
+FILE_KEY_TERMS_SQL = rf"""
+WITH c AS ({WORD_COUNT_PER_FILE_SQL}),
+     d AS (SELECT word, count(*)::BIGINT AS files FROM c GROUP BY word),
+     s AS (SELECT file_name, word, count, files,
+                  round(count * ln((SELECT count(DISTINCT file_name) FROM c) / files), 6) AS score
+           FROM c JOIN d USING (word))
+SELECT file_name, (row_number() OVER best)::INTEGER AS rank, word, count, files, score
+FROM s WINDOW best AS (PARTITION BY file_name ORDER BY score DESC, word)
+QUALIFY row_number() OVER best <= 10
+"""
