@@ -54,25 +54,26 @@ def word_count_excluding_job(
 
 
 def cooccurrence_pairs_job(
-    spark: SparkSession, num_files: int, input_path: str, output_path: str
+    spark: SparkSession, num_files: int, input_path: str, output_path: str, *, drop_empty: bool = False
 ) -> None:
     """``(word, neighbor)<TAB>count``; all rows of a word in one file, sorted."""
-    pairs = text.cooccurrence_pairs(read_lines(spark, input_path))
+    pairs = text.cooccurrence_pairs(read_lines(spark, input_path), drop_empty)
     write_key_value(pairs, output_path, ["word", "neighbor"], "count", num_files)
 
 
 def cooccurrence_stripes_job(
-    spark: SparkSession, num_files: int, input_path: str, output_path: str
+    spark: SparkSession, num_files: int, input_path: str, output_path: str, *, drop_empty: bool = False
 ) -> None:
     """``word<TAB>{"neighbor":count,...}`` with the stripe as JSON."""
-    stripes = text.cooccurrence_stripes(read_lines(spark, input_path))
+    stripes = text.cooccurrence_stripes(read_lines(spark, input_path), drop_empty)
     write_key_value(stripes, output_path, ["word"], "stripe", num_files, value_json=True)
 
 
 def relative_frequency_job(
-    spark: SparkSession, num_files: int, input_path: str, output_path: str
+    spark: SparkSession, num_files: int, input_path: str, output_path: str, *,
+    normalize: bool = False, words_only: bool = False, drop_empty: bool = False,
 ) -> None:
-    freq = text.relative_frequency(read_lines(spark, input_path))
+    freq = text.relative_frequency(read_lines(spark, input_path), normalize, words_only, drop_empty)
     write_key_value(freq, output_path, ["word", "neighbor"], "freq", num_files)
 
 
@@ -139,31 +140,35 @@ def top_uploaders_job(spark: SparkSession, input_path: str, output_path: str, n:
 # ---------------------------------------------------------------- flights
 
 
-def busiest_airports_job(spark: SparkSession, input_path: str, output_path: str, n: int = 20) -> None:
-    top = flights.busiest_airports(read_flights(spark, input_path), n)
+def busiest_airports_job(
+    spark: SparkSession, input_path: str, output_path: str, n: int = 20, *, all_airports: bool = False
+) -> None:
+    top = flights.busiest_airports(read_flights(spark, input_path), n, all_airports)
     write_delimited(top, output_path, sort=[F.col("total").desc(), F.col("code")])
 
 
-def carrier_volume_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    vol = flights.carrier_volume(read_flights(spark, input_path))
+def carrier_volume_job(spark: SparkSession, input_path: str, output_path: str, *, statistic: str = "mean") -> None:
+    vol = flights.carrier_volume(read_flights(spark, input_path), statistic)
     write_delimited(vol, output_path, sort=[F.col("log_volume").desc(), F.col("carrier")])
 
 
 def delay_fraction_job(
-    spark: SparkSession, input_path: str, output_path: str, threshold: int = 15
+    spark: SparkSession, input_path: str, output_path: str, threshold: int = 15, *,
+    granularity: str = "month", delay: str = "clock", strict: bool = False,
 ) -> None:
-    write_delimited(flights.delay_fraction(read_flights(spark, input_path), threshold), output_path)
+    shares = flights.delay_fraction(read_flights(spark, input_path), threshold, granularity, delay, strict)
+    write_delimited(shares, output_path)
 
 
 def carrier_delay_fraction_job(
-    spark: SparkSession, input_path: str, output_path: str, threshold: int = 15
+    spark: SparkSession, input_path: str, output_path: str, threshold: int = 15, *, strict: bool = False
 ) -> None:
-    per = flights.carrier_delay_fraction(read_flights(spark, input_path), threshold)
+    per = flights.carrier_delay_fraction(read_flights(spark, input_path), threshold, strict)
     write_delimited(per, output_path, sort=["year", "month", "fraction", "carrier"])
 
 
-def route_frequency_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    write_delimited(flights.route_frequency(read_flights(spark, input_path)), output_path)
+def route_frequency_job(spark: SparkSession, input_path: str, output_path: str, *, directed: bool = True) -> None:
+    write_delimited(flights.route_frequency(read_flights(spark, input_path), directed), output_path)
 
 
 def flight_record_dedup_job(
@@ -269,9 +274,9 @@ JOBS = {
     "word_count": (word_count_job, "num_files input output"),
     "word_count_clean": (word_count_clean_job, "input output"),
     "word_count_excluding": (word_count_excluding_job, "num_files input word_list output"),
-    "cooccurrence_pairs": (cooccurrence_pairs_job, "num_files input output"),
-    "cooccurrence_stripes": (cooccurrence_stripes_job, "num_files input output"),
-    "relative_frequency": (relative_frequency_job, "num_files input output"),
+    "cooccurrence_pairs": (cooccurrence_pairs_job, "num_files input output [--drop_empty]"),
+    "cooccurrence_stripes": (cooccurrence_stripes_job, "num_files input output [--drop_empty]"),
+    "relative_frequency": (relative_frequency_job, "num_files input output [--normalize] [--words_only] [--drop_empty]"),
     "follower_counts": (follower_counts_job, "input output"),
     "following_counts": (following_counts_job, "input output"),
     "follower_outliers": (follower_outliers_job, "input output [threshold]"),
@@ -283,11 +288,11 @@ JOBS = {
     "connections_to_domain": (connections_to_domain_job, "input output [pattern]"),
     "bytes_per_client": (bytes_per_client_job, "input output"),
     "top_uploaders": (top_uploaders_job, "input output [n]"),
-    "busiest_airports": (busiest_airports_job, "input output [n]"),
-    "carrier_volume": (carrier_volume_job, "input output"),
-    "delay_fraction": (delay_fraction_job, "input output [threshold]"),
-    "carrier_delay_fraction": (carrier_delay_fraction_job, "input output [threshold]"),
-    "route_frequency": (route_frequency_job, "input output"),
+    "busiest_airports": (busiest_airports_job, "input output [n] [--all_airports]"),
+    "carrier_volume": (carrier_volume_job, "input output [--statistic=mean|median]"),
+    "delay_fraction": (delay_fraction_job, "input output [threshold] [--granularity=hour|day|week|month|year] [--delay=clock|adelay] [--strict]"),
+    "carrier_delay_fraction": (carrier_delay_fraction_job, "input output [threshold] [--strict]"),
+    "route_frequency": (route_frequency_job, "input output [--directed=false]"),
     "flight_record_dedup": (flight_record_dedup_job, "input records report"),
     "validate_flight_records": (validate_flight_records_job, "input valid quarantine"),
     "fit_delay_model": (fit_delay_model_job, "input model"),
