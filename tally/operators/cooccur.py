@@ -48,8 +48,11 @@ def explode_entries(entries: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def pair_occurrences(entries: DataFrame) -> DataFrame:
-    """Per line, ``(word, neighbor, count)`` for each ordered pair of distinct tokens."""
+def pair_occurrences(entries: DataFrame, mark_words: bool = False) -> DataFrame:
+    """Per line, ``(word, neighbor, count)`` for each ordered pair of distinct tokens.
+
+    ``mark_words`` adds a row with a NULL neighbor for every token of the line.
+    """
     a = explode_entries(entries, "tc")
     b = a.select(
         F.col("a.token").alias("word"),
@@ -58,8 +61,10 @@ def pair_occurrences(entries: DataFrame) -> DataFrame:
     )
     # A plain comparison after the explode stays in generated code, unlike a
     # lambda filter over the array.
-    return b.where(F.col("b.token") != F.col("word")).select(
-        "word", F.col("b.token").alias("neighbor"), (F.col("wn") * F.col("b.n")).alias("count")
+    other = F.col("b.token") != F.col("word")
+    neighbor = F.when(other, F.col("b.token")) if mark_words else F.col("b.token")
+    return (b if mark_words else b.where(other)).select(
+        "word", neighbor.alias("neighbor"), (F.col("wn") * F.col("b.n")).alias("count")
     )
 
 

@@ -22,7 +22,6 @@ from tally.functions.tokens import (
     word_char_tokens,
 )
 from tally.operators.cooccur import (
-    explode_entries,
     line_entries,
     pair_counts,
     pair_occurrences,
@@ -183,14 +182,8 @@ def cooccurrence_stripes(
     per distinct neighbor. ``drop_empty`` removes the ``''`` token first.
     """
     entries = line_entries(lines, _pair_tokens(drop_empty)(line_col))
-    seen = explode_entries(entries).select(
-        F.col("a.token").alias("word"),
-        F.lit(None).cast("string").alias("neighbor"),
-        F.lit(0).cast("bigint").alias("count"),
-    )
     cells = (
-        pair_occurrences(entries)
-        .unionByName(seen)
+        pair_occurrences(entries, mark_words=True)
         .groupBy("word", "neighbor")
         .agg(F.sum("count").alias("count"))
     )

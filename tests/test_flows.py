@@ -117,3 +117,47 @@ def test_weeks_across_the_new_year_are_whole(spark):
     times = [1609372800000.0, 1609459200000.0, 1609718400000.0, None, float("nan"), 1e18]
     df = spark.createDataFrame([("a", t) for t in times], "ip_c string, first_time_abs double")
     assert rows(flows.connections_per_client_weekly(df)) == [("a", 2020, 53, 2), ("a", 2021, 1, 1)]
+
+
+def test_top_downloaders_break_ties_by_address(df):
+    got = [tuple(r) for r in flows.top_downloaders(df, n=2).collect()]
+    assert got == [(1, "10.0.0.2", 10), (2, "10.0.0.3", 10)]
+
+
+def test_bytes_per_domain_keeps_case_and_unnamed_hosts(df):
+    assert {tuple(r) for r in flows.bytes_per_domain(df).collect()} == {
+        ("www.google.it", 1, 100, 5), ("www.google-it.test", 1, 50, None), ("www.GOOGLE-IT.test", 1, None, 7),
+        (None, 1, None, 3), ("-", 1, 10, 10),
+    }
+
+
+def test_domain_bytes_per_client(df):
+    assert rows(flows.domain_bytes_per_client(df)) == [("10.0.0.1", 2, 150, 5, 155)]
+
+
+def test_bytes_per_server_and_pairs(df):
+    assert {tuple(r) for r in flows.bytes_per_server(df).collect()} == {
+        ("10.0.0.1", 1, 50, None), ("10.0.0.2", 1, 100, 5), ("10.0.0.3", 2, None, 10), ("10.0.0.9", 1, 10, 10),
+    }
+    assert rows(flows.client_server_pairs(df)) == [
+        ("10.0.0.1", "10.0.0.1", 1), ("10.0.0.1", "10.0.0.2", 1), ("10.0.0.2", "10.0.0.3", 2), ("10.0.0.3", "10.0.0.9", 1),
+    ]
+
+
+def test_a_session_ends_after_more_than_thirty_minutes(spark):
+    # Made-up flows: the second starts 30 minutes after the first, the third a millisecond later than that.
+    made = [("a", "s", 1, 2, 0.0), ("a", "s", None, 3, 1_800_000.9), ("a", "t", 5, None, 3_600_001.0), ("a", "t", 1, 1, None)]
+    made += [("b", "s", 1, 1, -0.5), ("b", "t", 1, 1, float("nan")), ("b", "t", 1, 1, 1.6e18)]
+    df = spark.createDataFrame(made, "ip_c string, ip_s string, unique_bytes_c bigint, unique_bytes_s bigint, first_time_abs double")
+    assert {tuple(r) for r in flows.client_sessions(df).collect()} == {
+        ("a", 0, 1_800_000, 2, 1, 1, 5), ("a", 3_600_001, 3_600_001, 1, 1, 5, None), ("b", -1, -1, 1, 1, 1, 1),
+    }
+
+
+def test_peak_counts_both_ends_and_connections_open_since_an_earlier_hour(spark):
+    # Made-up flows; the fourth is still open in the next hour, where the peak is.
+    made = [("s", 0.0, 10.0), ("s", 10.0, 0.0), ("s", 10.5, 5.0), ("s", 3_599_999.0, 6.0), ("s", 3_600_005.0, 1.0), ("s", 3_600_005.0, 0.0)]
+    made += [("t", 0.5, 1.0), ("t", 5.0, 1e300), ("t", 9.0, -1.0), ("t", 9.0, None), ("t", None, 1.0), ("t", 1.6e18, 1.0)]
+    made += [("u", 0.0, 10.0), ("u", 10.0, 0.0)]
+    df = spark.createDataFrame(made, "ip_s string, first_time_abs double, completion_time double")
+    assert rows(flows.peak_server_connections(df)) == [("s", 6, 3, 3_600_005), ("t", 2, 1, 0), ("u", 2, 2, 10)]
