@@ -57,19 +57,26 @@ def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] =
     texts = documents.select("doc_id", lower_ascii(F.col("text")).alias("text")).withColumn("digest", digest(F.col("text")))
     number = F.monotonically_increasing_id().alias("row")
     rows = rounds.save(texts.select(number, "doc_id", "digest"))
-    groups = rounds.save(_combined(_among(texts, rounds.save(_repeated(rows)))).drop("text"))
-    clashing = rounds.save(_repeated(groups))
+    repeated = rounds.save(_repeated(rows, "digest"))
+    groups = rounds.save(_combined(_among(texts, repeated)).drop("text").join(repeated, "digest"))
+    clashing = rounds.save(groups.groupBy("digest").count().where("count > 1").select("digest"))
     if clashing.isEmpty():
         return _members(rows, groups, "digest")
     # Different texts share a digest: only there the text itself decides who belongs together.
     apart = rounds.save(_among(texts, clashing).select(number, "doc_id", "digest", "text"))
+    copies = _combined(apart).join(rounds.save(_repeated(apart, "digest", "text")), ["digest", "text"])
     others = _members(rows.join(clashing, "digest", "left_anti"), groups.join(clashing, "digest", "left_anti"), "digest")
-    return others.unionByName(_members(apart, _combined(apart), "digest", "text"))
+    return others.unionByName(_members(apart, copies, "digest", "text"))
 
 
-def _repeated(rows: DataFrame) -> DataFrame:
-    """The digests of more than one row."""
-    return rows.groupBy("digest").count().where("count > 1").select("digest")
+def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    """``(keys, keep_row)`` for keys of more than one row, with one row of the largest doc_id.
+
+    Rows of equal doc_ids leave a choice, so the result must be written before use.
+    """
+    order = F.coalesce("doc_id", F.lit(-(2**63)))
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.max_by("row", order).alias("keep_row"))
+    return counted.where("n > 1").drop("n")
 
 
 def _among(texts: DataFrame, digests: DataFrame) -> DataFrame:
@@ -91,10 +98,8 @@ def _combined(copies: DataFrame) -> DataFrame:
 
 def _members(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
     """Every row with its group; a row without one is a group of its own."""
-    winners = rows.join(groups, list(keys)).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    chosen = groups.join(winners.groupBy(*keys).agg(F.max("row").alias("keep_row")), list(keys))
     alone = F.col("keep_row").isNull()
-    return rows.join(chosen, list(keys), "left").select(
+    return rows.join(groups, list(keys), "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
