@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.render import delimited
+from tally.functions.timefields import clock_minutes
 from tally.operators.ranking import top_n
 from tally.sources.records import flight_line_checks, parse_flight_lines
 from tally.sources.schemas import FLIGHT_COLUMNS
@@ -348,13 +349,10 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 18
     meets each kind of flight once a day.
     """
 
-    def minutes(clock: str) -> Column:
-        c = F.col(clock)
-        return F.when(c.between(0, 2359) & (c % 100 < 60), F.floor(c / 100) * 60 + c % 100)
-
+    leaves, arrives = clock_minutes(F.col("sdtime")), clock_minutes(F.col("satime"))
     day = ["year", "month", "day"]
     timed = flights.select(
-        *day, "scode", "dcode", "adelay", "ddelay", minutes("sdtime").alias("leaves"), minutes("satime").alias("arrives")
+        *day, "scode", "dcode", "adelay", "ddelay", leaves.alias("leaves"), arrives.alias("arrives")
     ).where(F.col("leaves").isNotNull() & F.col("arrives").isNotNull())
     first = (
         timed.where(F.col("adelay").isNotNull() & (F.col("arrives") > F.col("leaves")))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.render import delimited
+from tally.operators.communities import communities
 from tally.operators.components import connected_components
 from tally.operators.lineage import cut
 from tally.operators.ranking import top_k_per_group, top_n
@@ -352,6 +353,17 @@ def follower_components(edges: DataFrame) -> DataFrame:
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
+def follow_communities(edges: DataFrame) -> DataFrame:
+    """``(node, community)``: users grouped so that they follow each other more than outsiders.
+
+    Users who follow each other are linked twice as strongly as those where only one
+    follows. ``community`` is the smallest id of the group. Users on no link to
+    another user are left out.
+    """
+    pair = F.least("id", "fr").alias("a"), F.greatest("id", "fr").alias("b")
+    return communities(clean_edges(edges).groupBy(*pair).agg(F.count(F.lit(1)).alias("weight")))
+
+
 def follow_distance_to_user(
     edges: DataFrame,
     target: int = 7,
@@ -524,3 +536,7 @@ def follow_distance_to_user_from(spark, root):
 
 def audience_overlap_from(spark, root):
     return audience_overlap(_follows(spark, root))
+
+
+def follow_communities_from(spark, root):
+    return follow_communities(_follows(spark, root))
