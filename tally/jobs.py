@@ -218,7 +218,7 @@ def streaming_word_count_job(
     """
     lines = spark.readStream.text(input_dir).withColumnRenamed("value", "line")
     paths = streaming.StreamPaths(output_path, checkpoint_path)
-    streaming.run_job(streaming.word_count_stream(lines), paths)
+    streaming.run_job(streaming.word_count_stream(lines), paths, keys=["word"])
 
 
 def _text_stream(spark: SparkSession, input_dir: str):
@@ -231,7 +231,7 @@ def streaming_follower_counts_job(
     """Fold new tab-delimited edge files into running follower counts."""
     edges = parse_edge_lines(_text_stream(spark, input_dir))
     paths = streaming.StreamPaths(output_path, checkpoint_path)
-    streaming.run_job(streaming.follower_count_stream(edges), paths)
+    streaming.run_job(streaming.follower_count_stream(edges), paths, keys=["id"])
 
 
 def streaming_connections_per_client_job(
@@ -240,7 +240,7 @@ def streaming_connections_per_client_job(
     """Fold new flow-log files into running per-client connection counts."""
     flows_in = parse_flow_lines(_text_stream(spark, input_dir))
     paths = streaming.StreamPaths(output_path, checkpoint_path)
-    streaming.run_job(streaming.connections_per_client_stream(flows_in), paths)
+    streaming.run_job(streaming.connections_per_client_stream(flows_in), paths, keys=["ip_c"])
 
 
 def streaming_hourly_connections_job(
@@ -249,7 +249,7 @@ def streaming_hourly_connections_job(
     """Per-client hourly connection counts over new flow-log files, late rows included."""
     flows_in = parse_flow_lines(_text_stream(spark, input_dir))
     paths = streaming.StreamPaths(output_path, checkpoint_path)
-    streaming.run_job(streaming.hourly_connections_stream(flows_in), paths)
+    streaming.run_job(streaming.hourly_connections_stream(flows_in), paths, keys=["window_start_ms", "ip_c"])
 
 
 def streaming_flow_dedup_job(
@@ -267,7 +267,43 @@ def streaming_delay_fraction_job(
     """Monthly delayed-flight shares over new flight files, late reports included."""
     flights_in = parse_flight_lines(_text_stream(spark, input_dir))
     paths = streaming.StreamPaths(output_path, checkpoint_path)
-    streaming.run_job(streaming.delay_fraction_stream(flights_in), paths)
+    streaming.run_job(streaming.delay_fraction_stream(flights_in), paths, keys=["year", "month"])
+
+
+def streaming_client_sessions_job(
+    spark: SparkSession, input_dir: str, output_path: str, checkpoint_path: str
+) -> None:
+    """Write the client sessions that new flow-log files finish."""
+    flows_in = parse_flow_lines(_text_stream(spark, input_dir))
+    paths = streaming.StreamPaths(output_path, checkpoint_path)
+    streaming.run_job(streaming.client_session_stream(flows_in), paths, mode="append")
+
+
+def streaming_missed_connections_job(
+    spark: SparkSession, input_dir: str, output_path: str, checkpoint_path: str
+) -> None:
+    """Count planned changes of plane, and the missed ones, over new flight files."""
+    flights_in = parse_flight_lines(_text_stream(spark, input_dir))
+    paths = streaming.StreamPaths(output_path, checkpoint_path)
+    stream = streaming.connection_stream(flights_in)
+    streaming.run_job(stream, paths, mode="append", shape=streaming.connection_counts)
+
+
+STREAMING_RESULTS = {
+    "streaming_word_count": streaming.word_counts,
+    "streaming_follower_counts": streaming.follower_counts,
+    "streaming_connections_per_client": streaming.client_connections,
+    "streaming_hourly_connections": streaming.hourly_connections,
+    "streaming_delay_fraction": streaming.monthly_delay_fractions,
+    "streaming_client_sessions": streaming.finished_client_sessions,
+    "streaming_missed_connections": streaming.missed_connection_fractions,
+}
+
+
+def streaming_result_job(spark: SparkSession, job: str, table_path: str, output_path: str) -> None:
+    """Write what the streaming ``job`` has counted so far, one row per key, as text."""
+    result = STREAMING_RESULTS[job](spark, streaming.StreamPaths(table_path, ""))
+    write_delimited(result, output_path)
 
 
 JOBS = {
@@ -306,4 +342,7 @@ JOBS = {
     "streaming_hourly_connections": (streaming_hourly_connections_job, "input_dir output checkpoint"),
     "streaming_flow_dedup": (streaming_flow_dedup_job, "input_dir output checkpoint"),
     "streaming_delay_fraction": (streaming_delay_fraction_job, "input_dir output checkpoint"),
+    "streaming_client_sessions": (streaming_client_sessions_job, "input_dir output checkpoint"),
+    "streaming_missed_connections": (streaming_missed_connections_job, "input_dir output checkpoint"),
+    "streaming_result": (streaming_result_job, "streaming_job its_output output"),
 }

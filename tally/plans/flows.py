@@ -289,7 +289,7 @@ SESSION_GAP_MS = 1_800_000
 LAST_MS = 253_402_300_799_999  # end of the year 9999
 
 
-def _start_millis() -> Column:
+def start_millis() -> Column:
     """The start rounded down to whole milliseconds; NULL outside the years 1 to 9999."""
     ms = floor_millis(F.col("first_time_abs"))
     return F.when(ms.between(-62_135_596_800_000, LAST_MS), ms)
@@ -305,7 +305,7 @@ def client_sessions(flows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
     order, however many connections a busy client has.
     """
     ms = F.col("ms")
-    timed = flows.withColumn("ms", _start_millis()).where(ms.isNotNull() & F.col("ip_c").isNotNull())
+    timed = flows.withColumn("ms", start_millis()).where(ms.isNotNull() & F.col("ip_c").isNotNull())
     by_server = timed.groupBy("ip_c", (ms - F.pmod(ms, F.lit(gap_ms))).alias("slot"), "ip_s").agg(
         F.min("ms").alias("first"), F.max("ms").alias("last"), F.count(F.lit(1)).alias("n"), *_byte_totals()
     )
@@ -344,7 +344,7 @@ def peak_server_connections(flows: DataFrame) -> DataFrame:
     start, end = F.col("first_time_abs"), F.col("first_time_abs") + F.col("completion_time")
     length = F.col("completion_time")
     used = flows.where(
-        F.col("ip_s").isNotNull() & _start_millis().isNotNull() & (length >= 0) & (length < float("inf"))
+        F.col("ip_s").isNotNull() & start_millis().isNotNull() & (length >= 0) & (length < float("inf"))
     )
     moment = F.explode(F.array(
         F.struct(start.alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
