@@ -25,7 +25,7 @@ BLOCK = 2048
 HEADER = struct.Struct("<4sIII")  # mark, number of ids, crc32 of the ids, crc32 of the code
 MARK = b"TBK2"
 
-_SLOTS = 1 << 10  # remembered successors per order and block
+_SLOTS = 1 << 7  # remembered successors per order and block
 _OUTCOMES = 19  # order-2 id, order-1 id, 17 classes of ids
 _ROW = 24  # a row of probability bounds: 0, the end of each outcome, filling
 _CONTEXTS = 16  # confidences 0-3 of order 2 and order 1
@@ -66,7 +66,7 @@ class _Model:
         ends = np.cumsum(np.floor(share).astype(np.int32) + 1, axis=2)
         ends[:, :, -1] = 1 << _SCALE
         self.bounds[: self.lanes, :, 1 : _OUTCOMES + 1] = ends
-        self.next_mix = self.seen + max(8, min(self.seen // 2, 1024))
+        self.next_mix = self.seen + max(16, self.seen)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The order-2 and order-1 ids, and the row of each block's probabilities."""
@@ -78,14 +78,15 @@ class _Model:
         self.slots[1] = self.slots[0]
         self.slots[0] = (both ^ (both >> 12)) & (_SLOTS - 1)
         self.slots += self.slot_base
-        self.entries = self.successors.take(self.slots)
+        self.slots = self.slots.reshape(-1)
+        self.entries = self.successors.take(self.slots).reshape(2, -1)
         self.sure = self.entries & 3
         return self.entries >> 2, self.context_base + (self.sure[0] * 4 + self.sure[1])
 
     def learn(self, ids: np.ndarray, right: np.ndarray, row: np.ndarray, outcome: np.ndarray) -> None:
         """Take in the coded ids."""
         missed = np.where(self.sure, self.entries - 1, ids << 2)
-        self.successors[self.slots] = np.where(right, self.entries + (self.sure < 3), missed)
+        self.successors[self.slots] = np.where(right, self.entries + (self.sure < 3), missed).reshape(-1)
         at, counts = row * _OUTCOMES + outcome, self.counts.reshape(-1)
         counts[at] = counts.take(at) + 1
         self.last[1] = self.last[0]

@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import islice
+from functools import lru_cache
+from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,31 +25,94 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tally.llm import range_coder
-from tally.llm.arrow_text import chunks, utf8
+from tally.llm.arrow_text import LOWER_ASCII, chunks, utf8
 from tally.operators.lineage import scratch_path
 from tally.sources.tables import load
 
 END_ID = 1
 BLOCKS_PER_ROW = 1536  # blocks that are coded side by side
-KNOWN_WORDS = 1 << 18  # distinct words whose ids a task remembers
-NEW_WORDS = 1 << 6  # words that the tokenizer gets at a time
+KNOWN_RUNS = 1 << 19  # distinct runs of characters whose ids a process remembers
+NEW_RUNS = 1 << 6  # new runs that the tokenizer gets at a time
 MARK = "\x01"  # stands between them
-ROWS = "part int, before bigint, dictionary array<int>, doc_ids array<{id}>, lengths array<bigint>, blocks array<binary>"
+_SPACE, _LETTER, _OTHER, _WIDE = 0, 1, 4, 16  # kinds of bytes; only letter + other makes 5
 
 
-class _Words(dict):
-    """Numbers the words it is asked for."""
+def _kinds() -> np.ndarray:
+    table = np.full(256, _OTHER, np.uint8)
+    table[0x80:] = _WIDE
+    table[list(b"\t\n\v\f\r ")] = _SPACE
+    table[[b for b in range(128) if chr(b).isalpha()]] = _LETTER
+    return table
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
+
+def _byte_chars() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: itself where it is printable, else the next one from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def _is_plain(run: bytes) -> bool:
+    """Whether a run has nothing but lower-case letters in their composed form."""
+    if run.isascii():
+        return run.isalpha() and run.islower()
+    text = run.decode()
+    return text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+
+
+_KIND = _kinds()
+_BYTE_CHARS = _byte_chars()
+_LOWER = np.frombuffer(LOWER_ASCII, np.uint8)
+ROWS = "part int, before bigint, dictionary array<int>, dictionary_crc32 bigint, doc_ids array<{id}>, lengths array<bigint>, blocks array<binary>"
+
+
+class _Coded:
+    """Strings with their token ids, numbered as they are first asked for."""
+
+    def __init__(self):
+        self.numbers: dict[bytes, int] = _Numbers()
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def number(self, strings: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(self.numbers.__getitem__, strings), np.int64, len(strings))
+
+    def missing(self) -> list[bytes]:
+        """The strings whose ids are still to be added, in order."""
+        return list(islice(self.numbers, len(self.starts) - 1, None))
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered strings one after the other, and where each string's end."""
+        start = self.starts.take(numbers)
+        sizes = self.starts.take(numbers + 1) - start
+        upto = np.cumsum(sizes)
+        return self.ids.take(np.repeat(start - (upto - sizes), sizes) + np.arange(upto[-1] if len(upto) else 0)), upto
+
+    def trim(self, limit: int) -> None:
+        """Beyond ``limit`` strings keep the older half: frequent ones come early."""
+        if len(self.numbers) > limit:
+            kept = limit // 2
+            self.numbers = _Numbers(islice(self.numbers.items(), kept))
+            self.ids, self.starts = self.ids[: self.starts[kept]].copy(), self.starts[: kept + 1].copy()
+
+
+class _Numbers(dict):
+    def __missing__(self, string: bytes) -> int:
+        self[string] = number = len(self)
         return number
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins ids over white space.
+    """Encodes texts with a tokenizer that takes words one by one and ignores case.
 
-    Such a tokenizer gives a text the ids of its words one after the other, so
-    every distinct word is encoded once and then looked up.
+    Such a tokenizer gives a text the ids of its words in turn, and a word those of its
+    runs of letters and of other characters, unless an apostrophe or a special token
+    ties them together. So every distinct run is encoded once and then looked up. Plain
+    runs of letters go straight to its merges, as normalization and splitting would not
+    change them.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -55,60 +120,97 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
         self.mark = self._ids([MARK])[0]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words = _Words({b"": 0})
-        self.ids, self.starts = np.array([self.end_id], np.uint32), np.array([0, 1])
-
-    def _new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, lengths)`` of words, encoded as one text with a mark after each."""
-        text = f" {MARK} ".join(w.decode() for w in words) + f" {MARK}"
-        ids = self._ids([text])[0]
-        if len(self.mark) == 1:
-            ends = np.flatnonzero(ids == self.mark)
-            if len(ends) == len(words):
-                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        coded = self._ids([w.decode() for w in words])  # a word holds the mark itself
-        return np.concatenate(coded), np.array([len(c) for c in coded])
+        self.runs = _Coded()
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _letter_ids(self, runs: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``(ids, sizes)`` of runs of lower-case letters."""
+        merged = self.tokenizer.model.tokenize
+        texts = (r.decode() if r.isascii() else r.decode("latin-1").translate(_BYTE_CHARS) for r in runs)
+        coded = [[token.id for token in merged(text)] for text in texts]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        return [(np.fromiter(chain.from_iterable(coded), np.uint32, sizes.sum()), sizes)]
+
+    def _other_ids(self, runs: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``(ids, sizes)`` of any runs, encoded as texts with a mark after each run."""
+        found = []
+        for some in ([r.decode() for r in runs[i : i + NEW_RUNS]] for i in range(0, len(runs), NEW_RUNS)):
+            ids = self._ids([f" {MARK} ".join(some) + f" {MARK}"])[0]
+            ends = np.flatnonzero(ids == self.mark[0])
+            if len(self.mark) == 1 and len(ends) == len(some):
+                found.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
+            else:  # a run holds the mark itself
+                coded = self._ids(some)
+                found.append((np.concatenate(coded), np.array([len(c) for c in coded])))
+        return found
+
+    def _add_new(self) -> None:
+        """Encode the runs met for the first time, letters apart from the rest."""
+        new = self.runs.missing()
+        if not new:
+            return
+        plain = np.fromiter(map(_is_plain, new), bool, len(new))
+        letters, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        parts = self._letter_ids([new[i] for i in letters]) + self._other_ids([new[i] for i in others])
+        coded, at = _Coded(), np.empty(len(new), np.int64)
+        coded.add(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        at[np.concatenate([letters, others])] = np.arange(len(new))
+        ids, upto = coded.take(at)
+        self.runs.add(ids, np.diff(upto, prepend=0))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)`` of all texts, each closed by the end id."""
-        if len(self.words) > KNOWN_WORDS:
-            self._forget()
-        offsets, data = utf8(texts)
-        data, ends = data.tobytes(), offsets.tolist()
-        words: list[bytes] = []
-        closing = np.empty(len(texts), np.int64)
-        for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-            words += data[a:b].split()
-            closing[i] = len(words)
-            words.append(b"")
-        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-        known = len(self.starts) - 1
-        if len(self.words) > known:
-            new, sizes, ids = list(islice(self.words, known, None)), [], [self.ids]
-            for i in range(0, len(new), NEW_WORDS):
-                some_ids, some_sizes = self._new(new[i : i + NEW_WORDS])
-                ids.append(some_ids)
-                sizes.append(some_sizes)
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
-            self.ids = np.concatenate(ids)
-        start = self.starts.take(numbers)
-        sizes = self.starts.take(numbers + 1) - start
-        upto = np.cumsum(sizes)
-        ids = self.ids.take(np.repeat(start - (upto - sizes), sizes) + np.arange(upto[-1] if len(upto) else 0))
-        return ids, np.diff(upto.take(closing), prepend=0)
+        self.runs.trim(KNOWN_RUNS)
+        runs, runs_before = split_runs(*utf8(texts))
+        distinct = runs.dictionary_encode()
+        numbers = self.runs.number(distinct.dictionary.to_numpy(zero_copy_only=False))
+        self._add_new()
+        ids, upto = self.runs.take(numbers.take(distinct.indices.to_numpy()))
+        ends = np.concatenate([[0], upto])[runs_before]
+        return np.insert(ids, ends[1:], self.end_id), np.diff(ends) + 1
+
+
+def split_runs(offsets: np.ndarray, data: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """``(runs, runs before each text and in all)`` of texts given by their UTF-8 bytes.
+
+    Runs end at white space and between a letter A-Z and any other ASCII character;
+    A-Z are lower-cased. A word with an apostrophe or the start of a special token is
+    one run and keeps its case.
+    """
+    kind = _KIND[data]
+    real = kind != _SPACE
+    before = np.concatenate([[_SPACE], kind[:-1]]).astype(np.uint8)[: len(kind)]
+    before[offsets[:-1][np.diff(offsets) > 0]] = _SPACE
+    first = real & (before == _SPACE)
+    cut = kind + before == _LETTER + _OTHER
+    lowered = _LOWER[data]
+    ties = np.flatnonzero((data == ord("'")) | ((data == ord("<")) & (np.append(data[1:], 0) == ord("|"))))
+    if len(ties):
+        word = np.cumsum(first)
+        tied = np.zeros(len(data) + 1, bool)
+        tied[word[ties]] = True
+        tied = tied[word]
+        cut &= ~tied
+        lowered = np.where(tied, data, lowered)
+    first |= cut
+    starts = np.append(np.flatnonzero(first[real]), np.count_nonzero(real)).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(lowered[real])])
+    return runs, np.concatenate([[0], np.cumsum(first)])[offsets]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks of a Python process, so that it keeps the runs it knows."""
+    return WordEncoder(path, end_id)
 
 
 def _write_rows(tokenizer: str, end_id: int, id_kind: pa.DataType):
     limit = BLOCKS_PER_ROW * range_coder.BLOCK
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, end_id)
+        encoder = _encoder(tokenizer, end_id)
         part, before = TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, size = [], [], [], 0
 
@@ -121,11 +223,12 @@ def _write_rows(tokenizer: str, end_id: int, id_kind: pa.DataType):
             text = number[text]
             blocks = [text[i : i + range_coder.BLOCK] for i in range(0, len(text), range_coder.BLOCK)]
             coded = range_coder.encode(blocks)
-            columns = [[part], [before], [dictionary], [pa.concat_arrays(doc_ids)], [np.concatenate(lengths)], [coded]]
-            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(id_kind), pa.list_(pa.int64()), pa.list_(pa.binary())]
+            dictionary = dictionary.astype("<i4")
+            columns = [[part], [before], [dictionary], [zlib.crc32(dictionary)], [pa.concat_arrays(doc_ids)], [np.concatenate(lengths)], [coded]]
+            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.list_(id_kind), pa.list_(pa.int64()), pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays(
                 [pa.array([c.to_pylist() if isinstance(c, pa.Array) else c for c in column], k) for column, k in zip(columns, kinds, strict=True)],
-                ["part", "before", "dictionary", "doc_ids", "lengths", "blocks"],
+                ["part", "before", "dictionary", "dictionary_crc32", "doc_ids", "lengths", "blocks"],
             )
 
         for batch in batches:
@@ -168,7 +271,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
 
     ``start`` counts the ids of all documents before it, ``ids_crc32`` is the
     checksum of the ids as little-endian 32-bit numbers. ``with_ids=False`` leaves
-    ``ids`` null. A damaged block fails the read.
+    ``ids`` null. A damaged block or dictionary fails the read.
     """
     table = spark.read.parquet(path)
     kind = dict(table.dtypes)["doc_ids"].removeprefix("array<").removesuffix(">")
@@ -179,6 +282,8 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
             doc_ids, lengths = row.column("doc_ids").flatten(), row.column("lengths").flatten().to_numpy()
             blocks = row.column("blocks").flatten().to_pylist()
             dictionary = row.column("dictionary").flatten().to_numpy()
+            if zlib.crc32(dictionary.astype("<i4")) != row.column("dictionary_crc32")[0].as_py():
+                raise ValueError("damaged dictionary of token ids")
             ids = dictionary[np.concatenate(range_coder.decode(blocks))]
             ends = np.cumsum(lengths)
             data = memoryview(ids.astype("<u4")).cast("B")

@@ -4,9 +4,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tally.llm import range_coder, token_blocks
@@ -30,8 +32,30 @@ def test_repeats_are_coded_briefly_and_damage_is_found():
         range_coder.decode([code[:-1] + bytes([code[-1] ^ 1])])
 
 
+def test_runs_give_the_ids_of_whole_texts():
+    """Characters of all kinds beside each other, remembered across calls."""
+    rng = random.Random(1)
+    path = default_tokenizer()
+    encoder, plain = token_blocks.WordEncoder(path, 1), Tokenizer.from_file(path)
+    bits = [*"aBz09.,-_!\"'`~^$<>|&\x1c\x01\x00\u0301éßİΣς«»—語ǅ٣²\u00a0\u2003\u0085 \t\n", "'s", "'T", "'ll", "<|", "<|ENDoftext|>", "<|endoftext|>", "word", " "]
+    for _ in range(30):
+        texts = ["".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(200)]
+        ids, sizes = encoder.encode(pa.array(texts))
+        found = np.split(ids, np.cumsum(sizes)[:-1])
+        for text, one in zip(texts, found, strict=True):
+            assert one.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1], text
+
+
+def test_damaged_dictionary_fails(spark, tmp_out):
+    write_tokens(spark.createDataFrame([(1, "some words")], "doc_id bigint, text string"), tmp_out + "/t", default_tokenizer())
+    table = spark.read.parquet(tmp_out + "/t")
+    table.withColumn("dictionary", F.reverse("dictionary")).write.parquet(tmp_out + "/damaged")
+    with pytest.raises(Exception, match="damaged dictionary"):
+        read_tokens(spark, tmp_out + "/damaged").collect()
+
+
 def test_documents_in_order(spark, tmp_out, monkeypatch):
-    monkeypatch.setattr(token_blocks, "KNOWN_WORDS", 50)
+    monkeypatch.setattr(token_blocks, "KNOWN_RUNS", 20)
     rng = random.Random(1)
     bits = ["The", "don't", "stop", "3,141", "é́x", "a\x1cb", "a b", "<|endoftext|>", "x<|startoftext|>y", "ΟΔΟΣ", "\r\n", "\t", "  ", "日本語", "%%%$"]
     texts = [" ".join(rng.choices(bits, k=rng.randrange(0, 80))) for _ in range(200)] + [None, "", "word " * 60_000]
