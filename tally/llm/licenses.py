@@ -25,7 +25,7 @@ from tally.sources.tables import load
 
 K = 3
 DRIFT = 3  # words by which neighbouring diagonals may differ to count as one span
-COVERAGE = 0.8  # share of a notice's words that a span must hold in order
+COVERAGE = 0.8  # words that notice and span share in order, of those that either holds
 
 # (label, words, exact): an exact phrase counts at every place where its words stand together.
 PHRASES = (
@@ -41,6 +41,11 @@ NOTICES = (
     ("gpl", "licensed under the gnu general public license version", False),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", False),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial", False),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", False),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", False),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", False),
+    ("unlicense", "this is free and unencumbered software released into the public domain", False),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely", False),
 )
 TEMPLATES = PHRASES + NOTICES
 
@@ -89,9 +94,13 @@ class _Template:
     exact: bool
 
     def votes_needed(self) -> int:
-        """What is left of the template's runs if each word that may be missing breaks ``K`` of them."""
-        missing = 0 if self.exact else int((1 - COVERAGE) * len(self.words))
-        return max(1, len(self.words) - K + 1 - missing * K)
+        """The fewest runs that an accepted span can share with the template.
+
+        A missing word breaks ``K`` runs and an added one fewer, so the most are broken
+        when all words that ``COVERAGE`` allows to differ are missing ones.
+        """
+        broken = 0 if self.exact else int(K * (1 - COVERAGE) * len(self.words))
+        return max(1, len(self.words) - K + 1 - broken)
 
 
 def _templates(templates: Sequence[tuple[str, str, bool]]) -> list[_Template]:
@@ -123,9 +132,9 @@ def spans(texts: DataFrame, templates: Sequence[tuple[str, str, bool]]) -> DataF
     # As many rows as the templates have words: every task can hold them.
     known = F.broadcast(known)
     grams = texts.select(*KEY, F.posexplode(gram_hashes("text")).alias("pos", "hash"))
-    votes = grams.join(known, "hash").groupBy(*KEY, "template", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes")
-    )
+    # A text votes once, however many copies of it there are.
+    matches = grams.join(known, "hash").select(*KEY, "template", "pos", (F.col("pos") - F.col("at")).alias("diagonal")).distinct()
+    votes = matches.groupBy(*KEY, "template", "diagonal").agg(F.count(F.lit(1)).alias("votes"))
     line = Window.partitionBy(*KEY, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(line) > DRIFT
     merged = (
@@ -151,9 +160,12 @@ def _verifier(templates: list[_Template]):
                     base.add(t.label)
                     score = 1.0
                 continue
-            window = words[max(span["low"], 0) : span["high"] + n]
-            blocks = SequenceMatcher(None, t.words, window, autojunk=False).get_matching_blocks()
-            share = sum(b.size for b in blocks) / n
+            slack = int(n / COVERAGE) - n  # added words may lie beyond the last run that voted
+            window = words[max(span["low"] - slack, 0) : span["high"] + n + slack]
+            blocks = SequenceMatcher(None, t.words, window, autojunk=False).get_matching_blocks()[:-1]
+            shared = sum(b.size for b in blocks)
+            added = blocks[-1].b + blocks[-1].size - blocks[0].b - shared
+            share = shared / (n + added)
             if share >= COVERAGE:
                 labels.add(t.label)
                 score = max(score, share)
@@ -177,7 +189,8 @@ def license_scan(documents: DataFrame, templates: Sequence[tuple[str, str, bool]
 
     ``n_base`` counts the places of exact phrases, ``first_word`` and ``last_word``
     are the smallest and largest. ``labels`` also holds those of notices that are
-    there for the most part; ``score`` is the largest share of a template found.
+    there for the most part; ``score`` is the largest part of a template found, added words counted
+    against it. Copies of a text get equal rows.
     A null or empty text has no words, no labels and score 0.
     """
     texts = _keyed(documents.select("doc_id", "text"))

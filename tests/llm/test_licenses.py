@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate
 
 from tally.llm.licenses import NOTICES, PHRASES, license_scan
 
@@ -40,3 +41,38 @@ def test_scan(spark):
     by_id = {r.doc_id: r for r in got}
     assert by_id[len(texts) - 2].labels == "mit" and by_id[len(texts) - 1].labels == ""
     assert license_scan(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_and_added_words(spark):
+    """Notices with words added or left out, alone and with copies, by a plain search for the best stretch."""
+    rng = random.Random(2)
+    texts = ["licensed under the new gnu general x public license version"]
+    for _ in range(60):
+        label, notice, _ = rng.choice(NOTICES)
+        own = notice.split()
+        for _ in range(rng.randrange(0, 6)):
+            at = rng.randrange(len(own))
+            own[at : at + 1] = rng.choice([[], ["added", own[at]], ["changed"]])
+        texts.append(" ".join(["before"] * rng.randrange(5) + own + ["after"] * 5))
+
+    def shared(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = list(accumulate(range(1, len(b) + 1), lambda left, j: max(left, row[j], (row[j - 1] + 1) if x == b[j - 1] else 0), initial=0))
+        return row[-1]
+
+    def labels(text):
+        own, found = text.split(), set()
+        for label, notice, _ in NOTICES:
+            n = notice.split()
+            stretches = {(i, j) for i in range(len(own)) for j in range(i + len(n) * 4 // 5, min(len(own), i + len(n) * 5 // 4) + 1)}
+            if any((m := shared(n, own[i:j])) / (len(n) + j - i - m) >= 0.8 for i, j in stretches if own[i] in n and own[j - 1] in n):
+                found.add(label)
+        return ",".join(sorted(found))
+
+    rows = [(copy * 1000 + i, t, None, None) for i, t in enumerate(texts) for copy in range([1, 2, 50][i % 3])]
+    got = {r.doc_id: r for r in license_scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, text in enumerate(texts):
+        assert got[i].labels == labels(text), text
+        assert all(got[c * 1000 + i][1:] == got[i][1:] for c in range([1, 2, 50][i % 3]))
+    assert got[0].labels == "gpl" and got[0].score == 0.8
