@@ -214,7 +214,7 @@ def relative_frequency(
         toks = word_char_tokens(line_col)
     else:
         toks = _pair_tokens(drop_empty)(blank_before_bracket(line_col))
-    entries = line_entries(lines, toks)
+    entries = cut(line_entries(lines, toks))  # read twice below
     # Written first: Spark then shuffles both sides and can split a frequent word's neighbours.
     marginals = cut(word_marginals(entries, "pairs" if normalize else "len"))
     return pair_counts(entries).join(marginals, "word").select(

@@ -67,3 +67,25 @@ def test_no_python_in_the_jobs(spark, root):
 def test_rollup_is_one_expand_and_one_aggregate(spark, root):
     p = plan(flows.connections_time_rollup(load(spark, root, "tcp_flows")))
     assert p.count("Expand") == 1
+
+
+def test_frequent_word_is_split_in_the_join_with_marginals(spark):
+    """One word with most of the neighbours doesn't end up in one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        lines = spark.range(20_000).selectExpr("concat('the w', id) AS line").repartition(8)
+        df = text.relative_frequency(lines)
+        assert df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
