@@ -17,6 +17,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,6 +35,7 @@ TRAINING_PAGES = 300  # pages that the network is trained on, each of at most PA
 PAGE_BYTES = 200_000
 PATH_SIZE, WORD_SIZE, HIDDEN = 128, 32, 12
 SPAN = 48  # blocks of a page that a training step looks at
+SIDE_BY_SIDE = 1 << 14  # blocks of all pages that are read together, shorter ones filled up
 _INPUTS = PATH_SIZE + WORD_SIZE + 3
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -65,23 +67,65 @@ _ADDED = (
 )
 
 
+@lru_cache(1 << 16)
+def _label_bits(label: str) -> int:
+    """The hashed tag, classes and id of an element, as a set of bits."""
+    names = re.split(r"[.#\s]+", label.lower())
+    names += [part for n in names[1:] if "-" in n for part in n.split("-")]
+    bits = 0
+    for name in names:
+        bits |= 1 << zlib.crc32(name.encode()) % PATH_SIZE
+    return bits
+
+
+@lru_cache(1 << 16)
+def _inner_bit(label: str) -> int:
+    return 1 << zlib.crc32(b"in " + re.split(r"[.#\s]+", label.lower())[0].encode()) % PATH_SIZE
+
+
+class Path:
+    """The elements around a block. Blocks share what they have in common, so deep pages stay small."""
+
+    __slots__ = ("bits", "label", "outer")
+
+    def __init__(self, outer: Path | None, label: str):
+        self.outer, self.label = outer, label
+        self.bits: int = (outer.bits if outer else 0) | _label_bits(label)
+
+    def labels(self) -> list[str]:
+        """From the outermost element in."""
+        out, path = [], self
+        while path:
+            out.append(path.label)
+            path = path.outer
+        return out[::-1]
+
+
+def path_of(labels: Iterable[str]) -> Path | None:
+    path = None
+    for label in labels:
+        path = Path(path, label)
+    return path
+
+
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: Path | None
     text: str
     linked: float  # share of the text inside links
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks; ``path`` entries look like ``div.class names#id``."""
+    """Splits a page into blocks; the labels of a path look like ``div.class names#id``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.stack: list[tuple[str, str]] = []
+        self.stack: list[tuple[str, Path]] = []
+        self.open: Counter[str] = Counter()
         self.unseen = self.links = self.linked = 0
         self.pieces: list[str] = []
-        self.own: tuple[str, ...] = ()
+        self.own: Path | None = None
 
     def flush(self) -> None:
         if self.pieces:
@@ -96,7 +140,10 @@ class _Blocks(HTMLParser):
         if tag == "br":
             self.pieces.append(" ")
         if tag == "body":  # ends an unclosed head
-            self.stack, self.unseen, self.links = [e for e in self.stack if e[0] == "html"], 0, 0
+            kept = [path.label for name, path in self.stack if name == "html"]
+            self.stack, self.unseen, self.links, self.open = [], 0, 0, Counter()
+            for label in kept:
+                self._push("html", label)
         if tag in _ENDS_P:
             self._close("p", _ENDS_P - {"p"})
         if own := _ENDS_OWN.get(tag):
@@ -106,10 +153,14 @@ class _Blocks(HTMLParser):
             return
         names = {k: v for k, v in attrs if v and k in ("class", "id")}
         label = tag + (f".{names['class']}" if "class" in names else "") + (f"#{names['id']}" if "id" in names else "")
-        self.stack.append((tag, label))
+        self._push(tag, label)
         self.unseen += tag in _UNSEEN
         self.links += tag == "a"
 
+    def _push(self, tag: str, label: str) -> None:
+        self.stack.append((tag, Path(self.stack[-1][1] if self.stack else None, label)))
+        self.open[tag] += 1
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in _VOID and tag in ("svg", "iframe", "script"):
@@ -122,9 +173,12 @@ class _Blocks(HTMLParser):
 
     def _close(self, tag: str, within: Iterable[str]) -> None:
         """Close the innermost ``tag`` with all that is open in it, unless one of ``within`` is reached first."""
+        if not self.open[tag]:
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 for gone, _ in self.stack[i:]:
+                    self.open[gone] -= 1
                     self.unseen -= gone in _UNSEEN
                     self.links -= gone == "a"
                 del self.stack[i:]
@@ -136,7 +190,7 @@ class _Blocks(HTMLParser):
         if self.unseen:
             return
         if not self.pieces:
-            self.own = tuple(label for _, label in self.stack)
+            self.own = self.stack[-1][1] if self.stack else None
         self.pieces.append(data)
         if self.links:
             self.linked += len(data)
@@ -151,18 +205,9 @@ def blocks_of(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-@lru_cache(1 << 14)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """The tags, classes and ids around a block; the innermost tag counts once more."""
-    out = np.zeros(PATH_SIZE, np.float32)
-    for depth, label in enumerate(path):
-        names = re.split(r"[.#\s]+", label.lower())
-        names += [part for n in names[1:] if "-" in n for part in n.split("-")]
-        for name in names:
-            out[zlib.crc32(name.encode()) % PATH_SIZE] = 1
-        if depth == len(path) - 1:
-            out[zlib.crc32(b"in " + names[0].encode()) % PATH_SIZE] = 1
-    return out
+def _path_bytes(path: Path | None) -> bytes:
+    """The tags, classes and ids around a block as bits; the innermost tag counts once more."""
+    return (path.bits | _inner_bit(path.label) if path else 0).to_bytes(PATH_SIZE // 8, "little")
 
 
 class _WordPlaces(dict):
@@ -178,9 +223,10 @@ _PLACES = _WordPlaces()
 
 def _inputs(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), _INPUTS), np.float32)
+    paths = np.frombuffer(b"".join(_path_bytes(block.path) for block in blocks), np.uint8)
+    out[:, :PATH_SIZE] = np.unpackbits(paths.reshape(len(blocks), -1), axis=1, bitorder="little")
     for row, block in zip(out, blocks, strict=True):
         words = block.text.split(" ")
-        row[:PATH_SIZE] = _path_vector(block.path)
         counts = np.bincount(np.fromiter(map(_PLACES.__getitem__, words), np.int64, len(words)), minlength=WORD_SIZE)
         row[PATH_SIZE:-3] = np.sqrt(counts / len(words))
         row[-3:] = np.log1p(len(words)) / 5, block.linked, block.text[-1] in ".!?"
@@ -260,10 +306,11 @@ def _stack(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def _is_main(path: tuple[str, ...]) -> bool:
+def _is_main(path: Path | None) -> bool:
     """The training label: inside an article, and inside nothing that never belongs to one."""
-    tags = [label.split(".")[0].split("#")[0] for label in path]
-    classes = {n for label in path for n in re.split(r"[.#\s]+", label)[1:]}
+    labels = path.labels() if path else []
+    tags = [label.split(".")[0].split("#")[0] for label in labels]
+    classes = {n for label in labels for n in re.split(r"[.#\s]+", label)[1:]}
     return bool(MAIN & set(tags)) and not ASIDE & set(tags) and not ASIDE_CLASSES & classes
 
 
@@ -271,14 +318,14 @@ def _dressed(blocks: list[Block], labels: list[bool], rng: random.Random) -> tup
     """A page as another site might have built it."""
     plain = {tag: f"div.{rng.choice(names)}" for tag, names in _PLAIN.items()} if rng.random() < 0.6 else {}
     plain["div.ad"] = plain.pop("ad", "div.ad")
-    page = [(Block(tuple(plain.get(p, p) for p in b.path), b.text, b.linked), on) for b, on in zip(blocks, labels, strict=True)]
+    page = [(Block(path_of(plain.get(p, p) for p in b.path.labels()) if b.path else None, b.text, b.linked), on) for b, on in zip(blocks, labels, strict=True)]
     first = labels.index(True)
     last = len(labels) - labels[::-1].index(True)
     around = ([], [])
     for path, side in rng.sample(_ADDED, rng.randrange(2, 10)):
         for _ in range(rng.randrange(1, 4)):
             words = rng.choice(blocks).text.split(" ")[: rng.choice((3, 8, 30, 80))]
-            around[side].append((Block(("html", "body", *path.split("/")), " ".join(words), float("/a" in path)), False))
+            around[side].append((Block(path_of(("html", "body", *path.split("/"))), " ".join(words), float("/a" in path)), False))
     page = page[:first] + around[0] + page[first:last] + around[1] + page[last:]
     return [b for b, _ in page], [on for _, on in page]
 
@@ -323,12 +370,17 @@ def train(pages: Iterable[str], epochs: int = 20, seed: int = 0) -> Labeller:
 
 
 def extract(model: Labeller, pages: list[str | None]) -> list[str]:
-    """The main text of each page; pages of like length are read side by side."""
+    """The main text of each page.
+
+    Pages of like length are read side by side, as many as ``SIDE_BY_SIDE`` blocks
+    hold when all are as long as the longest; a longer page is read alone.
+    """
     blocks = [blocks_of(html) for html in pages]
     out = [""] * len(pages)
     order = sorted((i for i in range(len(pages)) if blocks[i]), key=lambda i: len(blocks[i]))
-    for start in range(0, len(order), 128):
-        group = order[start : start + 128]
+    while order:
+        fits = max((n for n in range(1, min(len(order), 128) + 1) if n * len(blocks[order[n - 1]]) <= SIDE_BY_SIDE), default=1)
+        group, order = order[:fits], order[fits:]
         scores = model.score(*_stack([_inputs(blocks[i]) for i in group]))
         for column, i in enumerate(group):
             out[i] = "\n".join(b.text for b, s in zip(blocks[i], scores[:, column], strict=False) if s >= 0.5)

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tally.llm import page_text
 from tally.llm.page_text import Labeller, blocks_of, extract, page_texts, train
@@ -64,10 +66,27 @@ def test_pages_of_another_make():
         assert right >= 54
 
 
+def test_long_and_deep_pages_stay_small():
+    """A table of many cells and deeply nested elements, next to short pages."""
+    model = Labeller()
+    short = ["<p>some words"] * 127
+    cells = "<table><tr>" + "<td>cell" * 50_000
+    deep = "<div>text " * 30_000 + "</div></b>" * 30_000
+    tracemalloc.start()
+    texts = extract(model, [cells, deep, *short])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(texts) == 129 and peak < 300 << 20
+    blocks = blocks_of(deep)
+    assert len(blocks) == 30_000 and len(blocks[-1].path.labels()) == 30_000
+    assert texts[2] == extract(model, short[:1])[0]
+
+
 def test_table_with_odd_rows(spark, data_root):
     pages = spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet"))
     odd = spark.createDataFrame([(None, None, None), (1, "u", ""), (1, "u", "<article><p>" + "long words " * 50_000)], "page_id bigint, url string, html string")
-    got = page_texts(pages.select("page_id", "url", "html").unionByName(odd)).collect()
+    everything = pages.select("page_id", "url", "html").unionByName(odd).withColumns({"text": F.lit("clash"), "n_chars": F.lit("clash")})
+    got = page_texts(everything).collect()
     assert len(got) == pages.count() + 3
     assert all(r.n_chars == len(r.text) for r in got)
     assert sum(r.text == "" for r in got) <= 3 and sum(r.n_chars > 500_000 for r in got) == 1
