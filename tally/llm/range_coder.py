@@ -10,7 +10,9 @@ confidences with the block's overall counts, so each order gets the weight that
 has earned.
 
 Python would be slow id by id, so the blocks of a batch are coded side by side:
-one numpy step codes the next id of every block. The models are kept small, as
+one numpy step codes the next id of every block. The writer knows all ids, so it
+finds at once which predictions come true; only the arithmetic goes step by step.
+The reader has to keep the remembered ids up to date as it goes. They are few, as
 they are read at random places.
 """
 
@@ -23,74 +25,69 @@ import numpy as np
 
 BLOCK = 2048
 HEADER = struct.Struct("<4sIII")  # mark, number of ids, crc32 of the ids, crc32 of the code
-MARK = b"TBK2"
+MARK = b"TBK3"
 
 _SLOTS = 1 << 7  # remembered successors per order and block
 _OUTCOMES = 19  # order-2 id, order-1 id, 17 classes of ids
 _ROW = 24  # a row of probability bounds: 0, the end of each outcome, filling
-_CONTEXTS = 16  # confidences 0-3 of order 2 and order 1
+_CONTEXTS = 4  # whether the last prediction from the same slot came true, for order 2 and order 1
 _SCALE = 14  # bits of a probability
+_STEPS = 64  # steps whose outcomes are looked up together
+_LANES = 64  # blocks whose predictions are checked together
 _LOW_RANGE = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _CLASS = np.floor(np.log2(np.arange(1, (1 << 16) + 1))).astype(np.uint8)  # of id i: bits of i + 1, less one
 
+_BITS = np.maximum(np.arange(_OUTCOMES) - 2, 0).astype(np.uint64)  # of each outcome: bits of the place in its class
+_FIRST = (np.uint64(1) << _BITS) - np.uint64(1)  # the first id of its class
 
-class _Model:
-    """The state of ``lanes`` blocks."""
-
-    def __init__(self, lanes: int):
-        self.successors = np.zeros(2 * lanes * _SLOTS, np.int32)
-        self.slot_base = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
-        self.counts = np.zeros((lanes, _CONTEXTS, _OUTCOMES), np.int32)
-        self.bounds = np.full((lanes, _CONTEXTS, _ROW), (1 << 16) - 1, np.uint16)
-        self.bounds[:, :, 0] = 0
-        self.context_base = np.arange(lanes) * _CONTEXTS
-        self.last = np.zeros((2, lanes), np.int64)
-        self.next_mix, self.seen = 0, 0
-        self.lanes = lanes
-
-    def narrow(self, lanes: int) -> None:
-        """Go on with the first ``lanes`` blocks; the others have ended."""
-        if lanes < self.lanes:
-            self.lanes = lanes
-            self.slot_base, self.last = self.slot_base[:, :lanes], self.last[:, :lanes]
-            self.context_base = self.context_base[:lanes]
-
-    def mix(self) -> None:
-        """Set the probabilities from the counts so far; done ever more rarely as they settle."""
-        own = self.counts[: self.lanes].astype(np.float32)
-        overall = own.sum(axis=1, keepdims=True)
-        overall = (overall + 0.5) / (overall.sum(axis=2, keepdims=True) + 0.5 * _OUTCOMES)
-        weights = own + 8 * overall
-        share = weights / weights.sum(axis=2, keepdims=True) * ((1 << _SCALE) - _OUTCOMES)
-        ends = np.cumsum(np.floor(share).astype(np.int32) + 1, axis=2)
-        ends[:, :, -1] = 1 << _SCALE
-        self.bounds[: self.lanes, :, 1 : _OUTCOMES + 1] = ends
-        self.next_mix = self.seen + max(16, self.seen)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """The order-2 and order-1 ids, and the row of each block's probabilities."""
-        if self.seen == self.next_mix:
-            self.mix()
-        self.seen += 1
-        both = self.last[0] * 40503 + self.last[1] * 30011
-        self.slots = self.last & (_SLOTS - 1)
-        self.slots[1] = self.slots[0]
-        self.slots[0] = (both ^ (both >> 12)) & (_SLOTS - 1)
-        self.slots += self.slot_base
-        self.slots = self.slots.reshape(-1)
-        self.entries = self.successors.take(self.slots).reshape(2, -1)
-        self.sure = self.entries & 3
-        return self.entries >> 2, self.context_base + (self.sure[0] * 4 + self.sure[1])
-
-    def learn(self, ids: np.ndarray, right: np.ndarray, row: np.ndarray, outcome: np.ndarray) -> None:
-        """Take in the coded ids."""
-        missed = np.where(self.sure, self.entries - 1, ids << 2)
-        self.successors[self.slots] = np.where(right, self.entries + (self.sure < 3), missed).reshape(-1)
-        at, counts = row * _OUTCOMES + outcome, self.counts.reshape(-1)
-        counts[at] = counts.take(at) + 1
-        self.last[1] = self.last[0]
-        self.last[0] = ids
+
+def _slot(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Where the successor of two ids is remembered."""
+    both = last * 40503 + before * 30011
+    return (both ^ (both >> 12)) & (_SLOTS - 1)
+
+
+def _next_mix(seen: int) -> int:
+    """When probabilities set after ``seen`` ids are set anew: ever more rarely, as they settle."""
+    return seen + max(16, seen)
+
+
+def _bounds(counts: np.ndarray) -> np.ndarray:
+    """Probability bounds from each block's counts of outcomes by context."""
+    own = counts.reshape(-1, _CONTEXTS, _OUTCOMES).astype(np.float32)
+    overall = own.sum(axis=1, keepdims=True)
+    overall = (overall + 0.5) / (overall.sum(axis=2, keepdims=True) + 0.5 * _OUTCOMES)
+    weights = own + 8 * overall
+    share = weights / weights.sum(axis=2, keepdims=True) * ((1 << _SCALE) - _OUTCOMES)
+    bounds = np.full((len(own), _CONTEXTS, _ROW), (1 << 16) - 1, np.uint16)
+    bounds[:, :, 0] = 0
+    bounds[:, :, 1 : _OUTCOMES + 1] = np.cumsum(np.floor(share).astype(np.int32) + 1, axis=2)
+    bounds[:, :, _OUTCOMES] = 1 << _SCALE
+    return bounds.reshape(-1)
+
+
+def _came_true(ids: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each id is the one last seen in its slot, and whether the prediction before from that slot came true."""
+    order = np.argsort(slots, axis=1, kind="stable")
+    slots, ids = np.take_along_axis(slots, order, 1), np.take_along_axis(ids, order, 1)
+    again = slots[:, 1:] == slots[:, :-1]
+    right = ids == 0  # what an empty slot predicts
+    right[:, 1:] = ids[:, 1:] == ids[:, :-1] * again
+    found = right.astype(np.uint8)
+    found[:, 1:] += (right[:, :-1] & again) * np.uint8(2)
+    np.put_along_axis(found, order, found.copy(), 1)
+    return (found & 1).astype(bool), found >> 1
+
+
+def _outcomes(ids: np.ndarray) -> np.ndarray:
+    """Context and outcome of each id of some blocks, as one number."""
+    last = np.zeros((2, *ids.shape), np.uint32)
+    last[0, :, 1:], last[1, :, 2:] = ids[:, :-1], ids[:, :-2]
+    right2, past2 = _came_true(ids, _slot(*last).astype(np.uint8))
+    right1, past1 = _came_true(ids, (last[0] & (_SLOTS - 1)).astype(np.uint8))
+    outcome = np.where(right2, 0, np.where(right1, 1, _CLASS.take(ids) + 2))
+    return (past2 * 2 + past1).astype(np.uint16) * _OUTCOMES + outcome
 
 
 def encode(blocks: list[np.ndarray]) -> list[bytes]:
@@ -98,46 +95,51 @@ def encode(blocks: list[np.ndarray]) -> list[bytes]:
     if any(len(b) and int(b.max()) >= 1 << 16 for b in blocks):
         raise ValueError("ids must fit in 16 bits")
     by_length = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
-    sizes = np.array([len(blocks[i]) for i in by_length])
+    sizes = np.array([len(blocks[i]) for i in by_length], np.int64)
     steps = int(sizes.max(initial=0))
-    text = np.zeros((steps, len(blocks)), np.uint16)
+    by_block = np.zeros((len(blocks), steps), np.uint16)
     for lane, i in enumerate(by_length):
-        text[: sizes[lane], lane] = blocks[i]
-    model = _Model(len(blocks))
+        by_block[lane, : sizes[lane]] = blocks[i]
+    text, outcomes = np.ascontiguousarray(by_block.T), np.empty((steps, len(blocks)), np.uint16)
+    for i in range(0, len(blocks), _LANES):
+        outcomes[:, i : i + _LANES] = _outcomes(by_block[i : i + _LANES]).T
     words = np.zeros((len(blocks), steps + 4), np.uint64)  # a step writes a word at most
     flat, width = words.reshape(-1), words.shape[1]
     # Place 0 takes the carry of the first word, which never comes.
     at = np.arange(len(blocks)) * width + 1
     low, span = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 1 << 63, np.uint64)
     active = np.searchsorted(-sizes, -np.arange(steps), "left")
-    for t in range(steps):
-        lanes = int(active[t])
-        model.narrow(lanes)
-        ids = text[t, :lanes].astype(np.int32)
-        predicted, row = model.predict()
-        right = predicted == ids
-        size = _CLASS.take(ids)
-        outcome = np.where(right[0], 0, np.where(right[1], 1, size + 2))
-        unknown = outcome > 1
-        size *= unknown
-        inside = ((ids + 1 - (1 << size.astype(np.int32))) * unknown).astype(np.uint64)
-        bound = row * _ROW + outcome
-        start, end = model.bounds.take(bound).astype(np.uint64), model.bounds.take(bound + 1)
-        own_low, own_span = low[:lanes], span[:lanes]
-        unit = own_span >> np.uint64(_SCALE)
-        part = (unit * (end - start)) >> size.astype(np.uint64)
-        moved = own_low + unit * start + part * inside
-        carry = np.flatnonzero(moved < own_low)
-        if len(carry):
-            flat[at[carry] - 1] += np.uint64(1)
-        full = np.flatnonzero(part < _LOW_RANGE)
-        place, value = at[full], moved[full]
-        flat[place] = value >> _WORD
-        at[full] = place + 1
-        moved[full] = value << _WORD
-        part[full] <<= _WORD
-        low[:lanes], span[:lanes] = moved, part
-        model.learn(ids, right, row, outcome)
+    first_row = np.arange(len(blocks)) * _CONTEXTS
+    counts = np.zeros(len(blocks) * _CONTEXTS * _OUTCOMES, np.int64)
+    mixed, begin = 0, 0
+    while begin < steps:
+        if begin == mixed:
+            bounds, mixed = _bounds(counts), _next_mix(begin)
+        stop = min(begin + _STEPS, mixed, steps)
+        context, outcome = np.divmod(outcomes[begin:stop].astype(np.int64), _OUTCOMES)
+        row = first_row + context
+        counts += np.bincount((row * _OUTCOMES + outcome).reshape(-1), minlength=len(counts))
+        starts = bounds.take(row * _ROW + outcome).astype(np.uint64)
+        shares = bounds.take(row * _ROW + outcome + 1) - starts
+        bits = _BITS.take(outcome)
+        places = (text[begin:stop] - _FIRST.take(outcome)) * (outcome > 1)
+        for t in range(begin, stop):
+            lanes, i = int(active[t]), t - begin
+            own_low = low[:lanes]
+            unit = span[:lanes] >> np.uint64(_SCALE)
+            part = (unit * shares[i, :lanes]) >> bits[i, :lanes]
+            moved = own_low + unit * starts[i, :lanes] + part * places[i, :lanes]
+            carry = np.flatnonzero(moved < own_low)
+            if len(carry):
+                flat[at[carry] - 1] += np.uint64(1)
+            full = np.flatnonzero(part < _LOW_RANGE)
+            place, value = at[full], moved[full]
+            flat[place] = value >> _WORD
+            at[full] = place + 1
+            moved[full] = value << _WORD
+            part[full] <<= _WORD
+            low[:lanes], span[:lanes] = moved, part
+        begin = stop
     flat[at], flat[at + 1] = low >> _WORD, low & np.uint64(0xFFFFFFFF)
     while (over := words >> _WORD).any():
         words &= np.uint64(0xFFFFFFFF)
@@ -165,31 +167,49 @@ def decode(blocks: list[bytes]) -> list[np.ndarray]:
     value = flat[starts[:-1]] << _WORD | flat[starts[:-1] + 1]
     span = np.full(len(blocks), 1 << 63, np.uint64)
     text = np.zeros((steps, len(blocks)), np.uint32)
-    model = _Model(len(blocks))
     active = np.searchsorted(-sizes, -np.arange(steps), "left")
-    one = np.int64(1)
+    successors = np.zeros(2 * len(blocks) * _SLOTS, np.int32)  # id * 2 + whether its slot's last prediction came true
+    slot_base = np.arange(2 * len(blocks)).reshape(2, -1) * _SLOTS
+    first_row = np.arange(len(blocks)) * _CONTEXTS
+    counts = np.zeros(len(blocks) * _CONTEXTS * _OUTCOMES, np.int64)
+    # Rows and outcomes not counted yet; what stands for an ended block counts for that block alone.
+    seen = np.tile(first_row * _OUTCOMES, (_STEPS, 1))
+    last = np.zeros((2, len(blocks)), np.int64)
+    slots = np.empty_like(last)
+    mixed, counted = 0, 0
     for t in range(steps):
         lanes = int(active[t])
-        model.narrow(lanes)
-        predicted, row = model.predict()
-        own_value, own_span = value[:lanes], span[:lanes]
-        unit = own_span >> np.uint64(_SCALE)
+        if t == mixed or t - counted == _STEPS:
+            counts += np.bincount(seen[: t - counted].reshape(-1), minlength=len(counts))
+            counted = t
+        if t == mixed:
+            bounds, mixed = _bounds(counts), _next_mix(t)
+            rows = bounds.reshape(-1, _ROW)
+        if lanes < last.shape[1]:  # the other blocks have ended
+            last, slots, slot_base, first_row = last[:, :lanes], slots[:, :lanes], slot_base[:, :lanes], first_row[:lanes]
+        slots[0] = _slot(last[0], last[1])
+        slots[1] = last[0] & (_SLOTS - 1)
+        places = (slots + slot_base).reshape(-1)
+        entries = successors.take(places).reshape(2, -1)
+        past, predicted = entries & 1, entries >> 1
+        row = first_row + (past[0] * 2 + past[1])
+        own_value = value[:lanes]
+        unit = span[:lanes] >> np.uint64(_SCALE)
         share = own_value // unit
         # The number of bounds not above the share, eight flags counted at a time.
-        reached = model.bounds.reshape(-1, _ROW).take(row, axis=0) <= share.astype(np.uint16)[:, None]
+        reached = rows.take(row, axis=0) <= share.astype(np.uint16)[:, None]
         reached = np.bitwise_count(reached.view(np.uint64))
         outcome = (reached[:, 0] + reached[:, 1] + reached[:, 2]).astype(np.int64) - 1
+        seen[t - counted, :lanes] = row * _OUTCOMES + outcome
         bound = row * _ROW + outcome
-        start, end = model.bounds.take(bound).astype(np.uint64), model.bounds.take(bound + 1)
-        known = outcome < 2
-        size = outcome - 2
-        size[known] = 0
-        part = (unit * (end - start)) >> size.astype(np.uint64)
+        start, end = bounds.take(bound).astype(np.uint64), bounds.take(bound + 1)
+        part = (unit * (end - start)) >> _BITS.take(outcome)
         left = own_value - unit * start
         inside = left // part
         left -= inside * part
-        ids = inside.astype(np.int64) + (one << size) - 1
-        ids = np.where(known, np.where(outcome == 0, predicted[0], predicted[1]), ids).astype(np.int32)
+        ids = (inside + _FIRST.take(outcome)).astype(np.int32)
+        np.copyto(ids, predicted[1], where=outcome == 1)
+        np.copyto(ids, predicted[0], where=outcome == 0)
         text[t, :lanes] = ids
         full = np.flatnonzero(part < _LOW_RANGE)
         place = at[full]
@@ -197,7 +217,9 @@ def decode(blocks: list[bytes]) -> list[np.ndarray]:
         at[full] = place + 1
         part[full] <<= _WORD
         value[:lanes], span[:lanes] = left, part
-        model.learn(ids, predicted == ids, row, outcome)
+        successors[places] = (ids * 2 + (predicted == ids)).reshape(-1)
+        last[1] = last[0]
+        last[0] = ids
     out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(blocks)
     for lane, i in enumerate(by_length):
         out[i] = np.ascontiguousarray(text[: sizes[lane], lane])

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tally.llm import range_coder
 from tally.llm.arrow_text import LOWER_ASCII, chunks, utf8
@@ -30,7 +31,8 @@ from tally.operators.lineage import scratch_path
 from tally.sources.tables import load
 
 END_ID = 1
-BLOCKS_PER_ROW = 1536  # blocks that are coded side by side
+BLOCKS_PER_ROW = 3072  # blocks that are coded side by side
+TEXT_BYTES = 1 << 22  # text that is encoded at a time
 KNOWN_RUNS = 1 << 19  # distinct runs of characters whose ids a process remembers
 NEW_RUNS = 1 << 6  # new runs that the tokenizer gets at a time
 MARK = "\x01"  # stands between them
@@ -66,23 +68,36 @@ _LOWER = np.frombuffer(LOWER_ASCII, np.uint8)
 ROWS = "part int, before bigint, dictionary array<int>, dictionary_crc32 bigint, doc_ids array<{id}>, lengths array<bigint>, blocks array<binary>"
 
 
+class _Numbers(dict):
+    """Numbers strings as they are first asked for and lists the new ones."""
+
+    def __init__(self, known=()):
+        super().__init__(known)
+        self.new: list[bytes] = []
+
+    def __missing__(self, string: bytes) -> int:
+        self[string] = number = len(self)
+        self.new.append(string)
+        return number
+
+
 class _Coded:
     """Strings with their token ids, numbered as they are first asked for."""
 
     def __init__(self):
-        self.numbers: dict[bytes, int] = _Numbers()
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.numbers = _Numbers()
+        self.ids, self.starts = np.zeros(1 << 10, np.uint32), np.zeros(1 << 10, np.int64)
+        self.size = 0  # strings whose ids are known
 
     def number(self, strings: np.ndarray) -> np.ndarray:
         return np.fromiter(map(self.numbers.__getitem__, strings), np.int64, len(strings))
 
-    def missing(self) -> list[bytes]:
-        """The strings whose ids are still to be added, in order."""
-        return list(islice(self.numbers, len(self.starts) - 1, None))
-
     def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.ids = np.concatenate([self.ids, ids])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        """The ids of the next strings."""
+        upto, size = self.starts[self.size] + np.cumsum(sizes), self.size + len(sizes)
+        self.ids = _put(self.ids, self.starts[self.size], ids)
+        self.starts = _put(self.starts, self.size + 1, upto)
+        self.size = size
 
     def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the numbered strings one after the other, and where each string's end."""
@@ -94,15 +109,16 @@ class _Coded:
     def trim(self, limit: int) -> None:
         """Beyond ``limit`` strings keep the older half: frequent ones come early."""
         if len(self.numbers) > limit:
-            kept = limit // 2
-            self.numbers = _Numbers(islice(self.numbers.items(), kept))
-            self.ids, self.starts = self.ids[: self.starts[kept]].copy(), self.starts[: kept + 1].copy()
+            self.size = limit // 2
+            self.numbers = _Numbers(islice(self.numbers.items(), self.size))
 
 
-class _Numbers(dict):
-    def __missing__(self, string: bytes) -> int:
-        self[string] = number = len(self)
-        return number
+def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from place ``at`` on, moved to twice the room when they don't fit."""
+    if at + len(values) > len(array):
+        array = np.concatenate([array[:at], np.empty(at + 2 * len(values), array.dtype)])
+    array[at : at + len(values)] = values
+    return array
 
 
 class WordEncoder:
@@ -112,7 +128,7 @@ class WordEncoder:
     runs of letters and of other characters, unless an apostrophe or a special token
     ties them together. So every distinct run is encoded once and then looked up. Plain
     runs of letters go straight to its merges, as normalization and splitting would not
-    change them.
+    change them, if its vocabulary marks the ends of words.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -121,17 +137,23 @@ class WordEncoder:
         self.end_id = end_id
         self.mark = self._ids([MARK])[0]
         self.runs = _Coded()
+        model = self.tokenizer.model
+        self.merges = Tokenizer(model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        suffix = getattr(model, "end_of_word_suffix", None)
+        pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.closes = np.array([bool(suffix) and (piece or "").endswith(suffix) for piece in pieces])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _letter_ids(self, runs: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """``(ids, sizes)`` of runs of lower-case letters."""
-        merged = self.tokenizer.model.tokenize
-        texts = (r.decode() if r.isascii() else r.decode("latin-1").translate(_BYTE_CHARS) for r in runs)
-        coded = [[token.id for token in merged(text)] for text in texts]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        return [(np.fromiter(chain.from_iterable(coded), np.uint32, sizes.sum()), sizes)]
+        texts = [r.decode() if r.isascii() else r.decode("latin-1").translate(_BYTE_CHARS) for r in runs]
+        joined = [" ".join(texts[i : i + NEW_RUNS]) for i in range(0, len(texts), NEW_RUNS)]
+        coded = [e.ids for e in self.merges.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(coded), np.uint32)
+        return [(ids, np.diff(np.flatnonzero(self.closes[ids]), prepend=-1))]
 
     def _other_ids(self, runs: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """``(ids, sizes)`` of any runs, encoded as texts with a mark after each run."""
@@ -148,10 +170,10 @@ class WordEncoder:
 
     def _add_new(self) -> None:
         """Encode the runs met for the first time, letters apart from the rest."""
-        new = self.runs.missing()
+        new, self.runs.numbers.new = self.runs.numbers.new, []
         if not new:
             return
-        plain = np.fromiter(map(_is_plain, new), bool, len(new))
+        plain = np.fromiter(map(_is_plain, new), bool, len(new)) & self.closes.any()
         letters, others = np.flatnonzero(plain), np.flatnonzero(~plain)
         parts = self._letter_ids([new[i] for i in letters]) + self._other_ids([new[i] for i in others])
         coded, at = _Coded(), np.empty(len(new), np.int64)
@@ -233,7 +255,7 @@ def _write_rows(tokenizer: str, end_id: int, id_kind: pa.DataType):
 
         for batch in batches:
             at = 0
-            for texts in chunks(batch.column("text"), 1 << 20):
+            for texts in chunks(batch.column("text"), TEXT_BYTES):
                 found, sizes = encoder.encode(texts)
                 ids.append(found)
                 lengths.append(sizes)
