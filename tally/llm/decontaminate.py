@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally.llm.arrow_text import alnum_words, chunks, utf8
+from tally.llm.names import unused
 from tally.operators.lineage import cut
 from tally.sources.tables import load
 
 WINDOW = 10
-BLOCK_BYTES = 64 << 20  # benchmark text that one task holds at a time
+BLOCK_BYTES = 8 << 20  # benchmark text that one task holds at a time; its tables take about 35 times that
 LANES = 4096
 _TABLE_BITS = 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -208,13 +209,14 @@ def with_hits(docs: DataFrame, benchmark: DataFrame, column: str) -> DataFrame:
             docs = docs.withColumn(column, _search(patterns, docs["text"]))
             continue
         # The hits so far are written first, so no task holds the tables of two blocks.
-        more = cut(docs).withColumn("_more", _search(patterns, F.col("text")))
+        new = unused(docs.columns, "more")
+        more = cut(docs).withColumn(new, _search(patterns, F.col("text")))
         both = F.struct(
-            F.col("_more.n_words").alias("n_words"),
-            F.array_union(f"{column}.words", "_more.words").alias("words"),
-            F.array_union(f"{column}.items", "_more.items").alias("items"),
+            F.col(f"{new}.n_words").alias("n_words"),
+            F.array_union(f"{column}.words", f"{new}.words").alias("words"),
+            F.array_union(f"{column}.items", f"{new}.items").alias("items"),
         )
-        docs = more.withColumn(column, both).drop("_more")
+        docs = more.withColumn(column, both).drop(new)
     return docs
 
 
@@ -240,6 +242,6 @@ def benchmark_hits_from(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no test string, columns unchanged."""
-    columns = docs.columns
-    return with_hits(docs, benchmark, "_hits").where(F.size("_hits.words") == 0).select(*columns)
+    """The rows of ``docs`` that hold no test string, columns unchanged. A null or empty text holds none."""
+    hits = unused(docs.columns, "hits")
+    return with_hits(docs, benchmark, hits).where(F.size(f"{hits}.words") == 0).drop(hits)

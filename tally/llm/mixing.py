@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.llm.names import unused
 from tally.operators.lineage import cut
 from tally.sources.tables import load
 
@@ -152,7 +153,8 @@ def mixed(docs: DataFrame) -> DataFrame:
     """The documents of the mix: each row of ``docs`` as often as the mix takes it, columns unchanged."""
     at = place(F.col("doc_id"), F.col("text"))
     measured = cut(docs.select("source", word_count(F.col("text")).alias("size"), at.alias("place")))
-    plan = thresholds(measured).select(F.struct("source", "passes", "threshold").alias("_plan"))
-    times = copies(F.col("_plan.passes"), F.col("_plan.threshold"), at)
-    taken = docs.join(plan, docs["source"].eqNullSafe(F.col("_plan.source")))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*[docs[c] for c in docs.columns])
+    plan, copy = unused(docs.columns, "plan"), unused(docs.columns, "copy")
+    plans = thresholds(measured).select(F.struct("source", "passes", "threshold").alias(plan))
+    times = copies(F.col(f"{plan}.passes"), F.col(f"{plan}.threshold"), at)
+    taken = docs.join(plans, docs["source"].eqNullSafe(F.col(f"{plan}.source")))
+    return taken.withColumn(copy, F.explode(F.array_repeat(F.lit(1), times))).drop(plan, copy)
