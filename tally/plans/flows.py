@@ -287,6 +287,7 @@ def client_traffic_clusters(flows: DataFrame, k: int = 4, seed: int = 7) -> Data
 
 SESSION_GAP_MS = 1_800_000
 LAST_MS = 253_402_300_799_999  # end of the year 9999
+MAX_LONG = (1 << 63) - 1
 
 
 def start_millis() -> Column:
@@ -375,7 +376,8 @@ def flow_log_daily_usage(lines: DataFrame, rejected_path: str, usage_path: str)
     Writes lines that can't be used, unchanged, as a table at ``rejected_path`` and
     the report at ``usage_path``, and returns the report as read from there. A line is
     used if it has 113 fields, a client address, a start that has a UTC date, and byte
-    counts that are whole numbers or ``-`` (unknown). Empty lines are skipped.
+    counts that are whole numbers or ``-`` (unknown). Empty lines are skipped. A total
+    too large for 64 bits is given as the largest 64-bit number.
     """
     fields = F.split("line", " ", -1)
     client, start = F.get(fields, F.lit(0)), F.get(fields, F.lit(97))
@@ -387,7 +389,8 @@ def flow_log_daily_usage(lines: DataFrame, rejected_path: str, usage_path: str)
         text = F.get(fields, F.lit(place))
         number = F.when(full_match(text, "[0-9]+"), text.try_cast("bigint"))
         good &= F.coalesce((text == "-") | number.isNotNull(), F.lit(False))
-        totals.append(F.sum(number).alias(name))
+        total = F.sum(number.cast("decimal(19,0)"))
+        totals.append(F.when(total > MAX_LONG, MAX_LONG).otherwise(total).cast("bigint").alias(name))
     read.where(~good).select(*lines.columns).write.parquet(rejected_path)
     usage = read.where(good).groupBy(client.alias("ip_c"), utc_date(F.col("ms")).alias("day"))
     usage.agg(F.count(F.lit(1)).alias("connections"), *totals).write.parquet(usage_path)

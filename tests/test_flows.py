@@ -161,3 +161,22 @@ def test_peak_counts_both_ends_and_connections_open_since_an_earlier_hour(spark)
     made += [("u", 0.0, 10.0), ("u", 10.0, 0.0)]
     df = spark.createDataFrame(made, "ip_s string, first_time_abs double, completion_time double")
     assert rows(flows.peak_server_connections(df)) == [("s", 6, 3, 3_600_005), ("t", 2, 1, 0), ("u", 2, 2, 10)]
+
+
+def test_daily_usage_by_hand(spark, tmp_out):
+    """Made-up lines: unknown and huge byte counts, a short line, a bad start."""
+
+    def line(client, up, down, start, fields=113):
+        parts = ["0"] * fields
+        parts[0], parts[6], parts[50], parts[97] = client, up, down, start
+        return " ".join(parts)
+
+    most = str((1 << 63) - 1)
+    used = [line("a", "5", "-", "86399999.9"), line("a", "7", "-", "0"), line("a", "1", "2", "86400000"), line("b", most, most, "1"), line("b", most, "-", "1")]
+    bad = [line("a", "1", "1", "1", 112), line("-", "1", "1", "1"), line("a", "x", "1", "1"), line("a", "1", "1", "-"), line("a", "9" + most, "1", "1")]
+    lines = spark.createDataFrame([(i, l) for i, l in enumerate([*used, *bad, ""])], "line_id bigint, line string")
+    got = flows.flow_log_daily_usage(lines, tmp_out + "/rejected", tmp_out + "/usage").collect()
+    assert sorted((r.ip_c, str(r.day), *r[2:4], r.total_download) for r in got) == [
+        ("a", "1970-01-01", 2, 12, None), ("a", "1970-01-02", 1, 1, 2), ("b", "1970-01-01", 2, int(most), int(most)),
+    ]
+    assert sorted(r.line for r in spark.read.parquet(tmp_out + "/rejected").collect()) == sorted(bad)
