@@ -1,10 +1,9 @@
 """Co-occurrence of tokens within a line.
 
 The count of an ordered pair ``(w, u)`` within one line is ``c_w * c_u``, the
-product of the two tokens' occurrence counts. Exploding per-line
-``(token, count)`` entries instead of raw positions gives the same sums from
-``d^2`` rows instead of ``n^2`` for a line of ``n`` tokens with ``d`` distinct
-ones, and partial aggregation then combines pairs before the shuffle.
+product of the two tokens' occurrence counts. Per-line ``(token, count)`` entries
+instead of raw positions give the same sums from ``d^2`` pairs instead of ``n^2``
+for a line of ``n`` tokens with ``d`` distinct ones.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.pair_cells import unordered_pairs
 from tally.operators.parallel import spread
 
 
@@ -48,33 +48,34 @@ def explode_entries(entries: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def pair_occurrences(entries: DataFrame, mark_words: bool = False) -> DataFrame:
-    """Per line, ``(word, neighbor, count)`` for each ordered pair of distinct tokens.
+def pair_counts(entries: DataFrame) -> DataFrame:
+    """``(word, neighbor, count)`` summed over all lines.
 
-    ``mark_words`` adds a row with a NULL neighbor for every token of the line.
+    The count is the same in both directions, so each two words are counted once.
     """
-    a = explode_entries(entries, "tc")
-    b = a.select(
-        F.col("a.token").alias("word"),
-        F.col("a.n").alias("wn"),
-        F.explode_outer("tc").alias("b"),
-    )
-    # A plain comparison after the explode stays in generated code, unlike a
-    # lambda filter over the array.
-    other = F.col("b.token") != F.col("word")
-    neighbor = F.when(other, F.col("b.token")) if mark_words else F.col("b.token")
-    return (b if mark_words else b.where(other)).select(
-        "word", neighbor.alias("neighbor"), (F.col("wn") * F.col("b.n")).alias("count")
-    )
+    items = F.transform("tc", lambda t: F.struct(t["token"].alias("item"), t["n"].alias("n")))
+    return both_ways(unordered_pairs(entries.select(items.alias("items"))))
 
 
-def pair_counts(entries: DataFrame) -> DataFrame:
-    """``(word, neighbor, count)`` summed over all lines."""
-    return (
-        pair_occurrences(entries)
-        .groupBy("word", "neighbor")
-        .agg(F.sum("count").alias("count"))
-    )
+def marginal_pair_counts(entries: DataFrame, marginals: DataFrame) -> DataFrame:
+    """``(word, neighbor, marginal, count)``: the pair counts with each word's value from ``marginals``.
+
+    The value joins the words of the lines, which are far fewer than the pairs.
+    ``entries`` needs a column ``row`` that numbers its lines.
+    """
+    words = entries.select("row", F.explode("tc").alias("t")).select("row", F.col("t.token").alias("word"), "t.n")
+    item = F.struct(F.col("word").alias("item"), "n", "marginal")
+    lines = words.join(marginals, "word").groupBy("row").agg(F.collect_list(item).alias("items"))
+    return both_ways(unordered_pairs(lines, "marginal"), "marginal")
+
+
+def both_ways(pairs: DataFrame, *carried: str) -> DataFrame:
+    """``(word, neighbor, ..., count)``: each of the unordered ``pairs`` from either side."""
+
+    def way(word: str, neighbor: str) -> Column:
+        return F.struct(F.col(word).alias("word"), F.col(neighbor).alias("neighbor"), *[F.col(f"{c}_{word}").alias(c) for c in carried])
+
+    return pairs.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("way"), "count").select("way.*", "count")
 
 
 def word_marginals(entries: DataFrame, weight: str) -> DataFrame:

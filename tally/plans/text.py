@@ -23,8 +23,8 @@ from tally.functions.tokens import (
 )
 from tally.operators.cooccur import (
     line_entries,
+    marginal_pair_counts,
     pair_counts,
-    pair_occurrences,
     word_marginals,
 )
 from tally.operators.lineage import cut
@@ -182,11 +182,9 @@ def cooccurrence_stripes(
     per distinct neighbor. ``drop_empty`` removes the ``''`` token first.
     """
     entries = line_entries(lines, _pair_tokens(drop_empty)(line_col))
-    cells = (
-        pair_occurrences(entries, mark_words=True)
-        .groupBy("word", "neighbor")
-        .agg(F.sum("count").alias("count"))
-    )
+    # Only a line of equal words can hold a word without neighbors.
+    alone = entries.where(F.size("tc") == 1).select(F.col("tc")[0]["token"].alias("word")).distinct()
+    cells = pair_counts(entries).unionByName(alone, allowMissingColumns=True)
     entry = F.when(F.col("neighbor").isNotNull(), F.struct("neighbor", "count"))
     return cells.groupBy("word").agg(
         F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("stripe")
@@ -214,10 +212,11 @@ def relative_frequency(
         toks = word_char_tokens(line_col)
     else:
         toks = _pair_tokens(drop_empty)(blank_before_bracket(line_col))
-    entries = cut(line_entries(lines, toks))  # read twice below
-    # Written first: Spark then shuffles both sides and can split a frequent word's neighbours.
+    numbered = line_entries(lines, toks).withColumn("row", F.monotonically_increasing_id())
+    entries = cut(numbered)  # read twice below
+    # Written first: Spark then shuffles both sides and can split a frequent word's lines.
     marginals = cut(word_marginals(entries, "pairs" if normalize else "len"))
-    return pair_counts(entries).join(marginals, "word").select(
+    return marginal_pair_counts(entries, marginals).select(
         "word",
         "neighbor",
         (F.col("count").cast("double") / F.col("marginal")).alias("freq"),
