@@ -20,6 +20,7 @@ def test_each_pair_is_counted_once_over_all_groups(spark):
 JOBS = {
     "pairs": text.cooccurrence_pairs,
     "stripes": text.cooccurrence_stripes,
+    "relative": text.relative_frequency,
 }
 
 
