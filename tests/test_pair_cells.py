@@ -21,6 +21,7 @@ JOBS = {
     "pairs": text.cooccurrence_pairs,
     "stripes": text.cooccurrence_stripes,
     "relative": text.relative_frequency,
+    "normalized": lambda lines: text.relative_frequency(lines, normalize=True),
 }
 
 
