@@ -22,6 +22,7 @@ JOBS = {
     "stripes": text.cooccurrence_stripes,
     "relative": text.relative_frequency,
     "normalized": lambda lines: text.relative_frequency(lines, normalize=True),
+    "words only": lambda lines: text.relative_frequency(lines, words_only=True),
 }
 
 
