@@ -23,6 +23,7 @@ JOBS = {
     "relative": text.relative_frequency,
     "normalized": lambda lines: text.relative_frequency(lines, normalize=True),
     "words only": lambda lines: text.relative_frequency(lines, words_only=True),
+    "lines": text.cooccurrence_key_value_lines,
 }
 
 
