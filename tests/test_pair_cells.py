@@ -24,6 +24,7 @@ JOBS = {
     "normalized": lambda lines: text.relative_frequency(lines, normalize=True),
     "words only": lambda lines: text.relative_frequency(lines, words_only=True),
     "lines": text.cooccurrence_key_value_lines,
+    "no empty": lambda lines: text.cooccurrence_pairs(lines, drop_empty=True),
 }
 
 
