@@ -25,6 +25,7 @@ JOBS = {
     "words only": lambda lines: text.relative_frequency(lines, words_only=True),
     "lines": text.cooccurrence_key_value_lines,
     "no empty": lambda lines: text.cooccurrence_pairs(lines, drop_empty=True),
+    "top": text.top_cooccurring_pairs,
 }
 
 
