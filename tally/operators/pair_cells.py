@@ -48,3 +48,26 @@ def unordered_pairs(groups: DataFrame, *carried: str) -> DataFrame:
     more = [F.col(f"{side}.{c}").alias(f"{c}_{name}") for c in carried for side, name in (("x", "a"), ("y", "b"))]
     flat = pairs.select("cell", F.col("x.item").alias("a"), F.col("y.item").alias("b"), *more, (F.col("x.n") * F.col("y.n")).alias("n"))
     return flat.groupBy(*flat.columns[:-1]).agg(F.sum("n").alias("count"))
+
+
+def crossed_pairs(left: DataFrame, right: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+    """``(cell, a, b, marked)``: a row for every ``left (key, a)`` and ``right (key, b)`` of the same key.
+
+    Rows of ``marked (a, b)`` are added with ``marked`` true. Equal pairs lie in the same
+    cell, and grouping by ``cell, a, b`` needs no shuffle. ``a`` has fewer blocks than
+    ``b``, for keys with many more ``b`` than ``a``.
+    """
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_a = ceil(sqrt(parts / 2))
+    n_b = ceil(2 * parts / n_a)
+    block_a = F.pmod(F.xxhash64("a"), F.lit(n_a)).cast("int").alias("block_a")
+    block_b = F.pmod(F.xxhash64("b"), F.lit(n_b)).cast("int").alias("block_b")
+    some_a = left.groupBy("key", block_a).agg(F.collect_list("a").alias("l"))
+    some_b = right.groupBy("key", block_b).agg(F.collect_list("b").alias("r"))
+    cell = (F.col("block_a") * n_b + F.col("block_b")).alias("cell")
+    cells = some_a.join(some_b, "key").select(cell, "l", "r", F.lit(False).alias("marked"))
+    if marked is not None:
+        lists = marked.groupBy("a", block_b).agg(F.collect_list("b").alias("r")).withColumn("block_a", block_a)
+        cells = cells.unionByName(lists.select(cell, F.array("a").alias("l"), "r", F.lit(True).alias("marked")))
+    dealt = cells.repartitionById(parts, "cell").select("cell", "r", "marked", F.explode("l").alias("a"))
+    return dealt.select("cell", "a", F.explode("r").alias("b"), "marked")

@@ -21,6 +21,7 @@ from tally.functions.render import delimited
 from tally.operators.communities import communities
 from tally.operators.components import connected_components
 from tally.operators.lineage import Rounds, cut
+from tally.operators.pair_cells import crossed_pairs, unordered_pairs
 from tally.operators.ranking import top_k_per_group, top_n
 from tally.operators.skew import ROWS_PER_SLICE, SLICE, SLICES, fan_out, sliced
 from tally.operators.strong_components import strong_components
@@ -143,25 +144,17 @@ def two_hop_paths(edges: DataFrame) -> DataFrame:
     return first.join(second, "mid").select("src", "dst")
 
 
-def _hop_pairs(edges: DataFrame) -> DataFrame:
-    """Distinct-edge two-hop pairs, ``src`` non-NULL and different from ``dst``."""
-    e = _with_follower(edges).select("id", "fr").distinct()
-    first = e.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("src"), F.col("fr").alias("mid")
-    )
-    second = e.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("mid"), F.col("fr").alias("dst")
-    )
-    return first.join(second, "mid").where(F.col("src") != F.col("dst")).select("src", "dst")
-
-
 def two_hop_reach(edges: DataFrame) -> DataFrame:
     """``(src, dst)``: distinct users linked by a two-step path, round trips excluded.
 
     Edges are de-duplicated before the join (the result cannot change), which
-    shrinks the join output by the square of the repeat factor.
+    shrinks the join output by the square of the repeat factor. The pairs are formed
+    in the tasks that drop the repeated ones (see :mod:`tally.operators.pair_cells`).
     """
-    return _hop_pairs(edges).distinct()
+    e = _with_follower(edges).where(F.col("id").isNotNull()).select("id", "fr").distinct()
+    paths = crossed_pairs(e.select(F.col("fr").alias("key"), F.col("id").alias("a")), e.select(F.col("id").alias("key"), F.col("fr").alias("b")))
+    pairs = paths.where(F.col("a") != F.col("b")).select("cell", "a", "b").distinct()
+    return pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def two_hop_reach_size(edges: DataFrame) -> DataFrame:
@@ -203,16 +196,18 @@ def follow_recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     accounts ``user`` follows, not ``user`` itself nor already followed, ranked
     by the number of distinct intermediaries, ties by candidate."""
     e = clean_edges(edges)
-    follows = e.select(F.col("fr").alias("user"), F.col("id").alias("via"))
-    onward = e.select(F.col("fr").alias("via"), F.col("id").alias("candidate"))
-    cand = (
-        follows.join(onward, "via")
-        .where(F.col("candidate") != F.col("user"))
-        .groupBy("user", "candidate")
-        .agg(F.count(F.lit(1)).alias("common"))
+    # Far more users follow an account than it follows itself, so the users take the side of the longer lists.
+    followed = e.select(F.col("fr").alias("key"), F.col("id").alias("a"))
+    followers = e.select(F.col("id").alias("key"), F.col("fr").alias("b"))
+    already = e.select(F.col("id").alias("a"), F.col("fr").alias("b"))
+    fresh = (
+        crossed_pairs(followed, followers, already)
+        .where(F.col("a") != F.col("b"))
+        .groupBy("cell", F.col("b").alias("user"), F.col("a").alias("candidate"))
+        .agg(F.count(F.lit(1)).alias("common"), F.max("marked").alias("already"))
+        .where(~F.col("already"))
+        .select("user", "candidate", "common")
     )
-    already = e.select(F.col("fr").alias("user"), F.col("id").alias("candidate"))
-    fresh = cand.join(already, ["user", "candidate"], "left_anti")
     ranked = top_k_per_group(
         fresh, ["user"], [F.col("common").desc(), F.col("candidate").asc()], k
     )
@@ -457,16 +452,14 @@ def audience_overlap(edges: DataFrame, more_than: int = 3, k: int = 10) -> DataF
     """
     e = clean_edges(edges)
     sizes = cut(e.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than))
-    known = e.join(sizes, "id")
-    a = known.select("fr", F.col("id").alias("a"), F.col("n").alias("n_a"))
-    b = known.select("fr", F.col("id").alias("b"), F.col("n").alias("n_b"))
-    common = F.count(F.lit(1)).alias("common")
-    pairs = a.join(b, "fr").where(F.col("a") < F.col("b")).groupBy("a", "b", "n_a", "n_b").agg(common)
+    followed = F.struct(F.col("id").alias("item"), F.lit(1).cast("bigint").alias("n"), F.col("n").alias("size"))
+    groups = e.join(sizes, "id").groupBy("fr").agg(F.collect_list(followed).alias("items"))
+    pairs = unordered_pairs(groups, "size").withColumnRenamed("count", "common")
     sides = F.array(
         F.struct(F.col("a").alias("account"), F.col("b").alias("other")),
         F.struct(F.col("b").alias("account"), F.col("a").alias("other")),
     )
-    share = F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))
+    share = F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))
     listed = pairs.select(F.explode(sides).alias("s"), "common", share.alias("similarity"))
     ranked = top_k_per_group(
         listed.select("s.*", "common", "similarity"), ["account"], [F.col("similarity").desc(), F.col("other").asc()], k

@@ -3,7 +3,7 @@
 import pytest
 
 from tally.operators.pair_cells import unordered_pairs
-from tally.plans import text
+from tally.plans import graph, text
 from tests.conftest import lines_df, rows
 
 
@@ -34,3 +34,14 @@ def test_pairs_are_not_shuffled_one_by_one(spark, job):
     plan = job(lines_df(spark, ["a b a", "a c"]))._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange" in line and "neighbor" in line]
     assert "cell" in plan and not dealt
+
+
+GRAPH_JOBS = {
+    "two hops": graph.two_hop_reach,
+}
+
+
+@pytest.mark.parametrize("job", GRAPH_JOBS.values(), ids=GRAPH_JOBS)
+def test_user_pairs_are_formed_in_their_cell(spark, job):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "id bigint, fr bigint")
+    assert "direct_shuffle_partition_id(cell" in job(edges)._jdf.queryExecution().executedPlan().toString()
