@@ -39,6 +39,7 @@ def test_pairs_are_not_shuffled_one_by_one(spark, job):
 GRAPH_JOBS = {
     "two hops": graph.two_hop_reach,
     "reach size": graph.two_hop_reach_size,
+    "recommendations": graph.follow_recommendations,
 }
 
 
