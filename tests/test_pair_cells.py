@@ -40,6 +40,7 @@ GRAPH_JOBS = {
     "two hops": graph.two_hop_reach,
     "reach size": graph.two_hop_reach_size,
     "recommendations": graph.follow_recommendations,
+    "audience": graph.audience_overlap,
 }
 
 
