@@ -2,6 +2,7 @@
 
 import random
 
+from tally.operators import core_numbers
 from tally.plans.graph import follow_core_numbers, follow_strong_components
 from tests.conftest import rows
 
@@ -49,6 +50,23 @@ def test_core_numbers(spark):
     assert rows(follow_core_numbers(df)) == sorted(expected.items())
 
 
+def test_core_numbers_leave_settled_users_alone(spark, monkeypatch):
+    asked = []
+    lowered = core_numbers.lowered
+
+    def counted(links, cores, doubtful):
+        asked.append(doubtful.count())
+        return lowered(links, cores, doubtful)
+
+    monkeypatch.setattr(core_numbers, "lowered", counted)
+    circle = [(i, (i + 1) % 50) for i in range(50)]
+    chain = [(100 + i, 101 + i) for i in range(8)]
+    found = dict(rows(follow_core_numbers(spark.createDataFrame(circle + chain, "id bigint, fr bigint"))))
+    assert found == {n: 2 if n < 50 else 1 for n in [*range(50), *range(100, 109)]}
+    assert asked[0] == 59 and len(asked) > 3
+    assert max(asked[1:]) <= 2  # the chain's users next to those that fell
+
+
 def test_no_links(spark):
     empty = spark.createDataFrame([(None, 3)], "id bigint, fr bigint")
     assert rows(follow_strong_components(empty)) == rows(follow_core_numbers(empty)) == []
