@@ -9,6 +9,7 @@ from tally.functions.tokens import blank_tokens
 from tally.operators.lineage import scratch_path
 from tally.sources.tables import load
 
+WORD_SLICES = 16
 
 def write_word_index(corpus: DataFrame, path: str) -> None:
     """Write ``(word, line_id, position)`` for every word of ``corpus (line_id, line)`` to ``path``.
@@ -22,6 +23,20 @@ def write_word_index(corpus: DataFrame, path: str) -> None:
     places.select(*order).repartitionByRange("word", "line_id").sortWithinPartitions(*order).write.parquet(path)
 
 
+def known_places(index: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows of ``index`` whose word is in ``words (word)``, each line's together.
+
+    A frequent word's places are dealt to several tasks by their line. The lines are dealt
+    to a fixed number of partitions: the places take little space when shuffled, so Spark
+    would merge partitions that need much memory once their phrases are formed.
+    """
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(WORD_SLICES - 1))).alias("slice")
+    slice_of = F.pmod(F.xxhash64("line_id"), F.lit(WORD_SLICES)).cast("int")
+    known = index.withColumn("slice", slice_of).join(words.select("word", every_slice), ["word", "slice"], "left_semi")
+    return known.drop("slice").repartition(parts, "line_id")
+
+
 def find_phrases(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """``(phrase, line_id, occurrences)``: the places in each line where a phrase begins.
 
@@ -34,7 +49,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame) -> DataFrame:
     lengths = [r.n for r in wanted.select(F.size("words").alias("n")).distinct().orderBy("n").collect()]  # a few numbers
     if not lengths:
         return index.select(F.col("word").alias("phrase"), "line_id", F.lit(0).cast("bigint").alias("occurrences")).limit(0)
-    known = index.join(wanted.select(F.explode("words").alias("word")).distinct(), "word", "left_semi")
+    known = known_places(index, wanted.select(F.explode("words").alias("word")).distinct())
     line = Window.partitionBy("line_id").orderBy("position")
     ahead = line.rowsBetween(0, lengths[-1] - 1)
     near = known.select(
