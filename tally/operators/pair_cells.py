@@ -9,11 +9,16 @@ there are blocks.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from math import ceil, sqrt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.pair_counts import Side, lengths, most_common, numbered_items, summed_pairs, table
+
 
 def unordered_pairs(groups: DataFrame, *carried: str) -> DataFrame:
     """``(cell, a, b, count, ...)``: each two different items that share a group, once.
@@ -50,12 +55,26 @@ def unordered_pairs(groups: DataFrame, *carried: str) -> DataFrame:
     return flat.groupBy(*flat.columns[:-1]).agg(F.sum("n").alias("count"))
 
 
-def crossed_pairs(left: DataFrame, right: DataFrame, marked: DataFrame | None = None) -> DataFrame:
-    """``(cell, a, b, marked)``: a row for every ``left (key, a)`` and ``right (key, b)`` of the same key.
+def crossed_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(a, b)``: the different pairs of ``left (key, a)`` and ``right (key, b)`` with a key in common, without ``a = b``."""
+    return _from_cells(_crossed_cells(left, right), left, right, "a", "b", lambda *sums: sums).select("a", "b")
+
+
+def most_crossed(left: DataFrame, right: DataFrame, without: DataFrame, k: int) -> DataFrame:
+    """``(b, a, n)``: for each ``b`` the ``k`` different ``a`` with most keys in common, ties by ``a``.
+
+    Pairs that stand in ``without (a, b)`` are left out. A ``b`` has up to ``k`` rows from
+    each cell with some of its ``a``.
+    """
+
+    return _from_cells(_crossed_cells(left, right, without), left, right, "b", "a", lambda *sums: most_common(*sums, k))
+
+
+def _crossed_cells(left: DataFrame, right: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+    """``(l, r, weight)``: lists of ``a`` and of ``b`` that have a key in common, all of a pair's in one task.
 
-    Rows of ``marked (a, b)`` are added with ``marked`` true. Equal pairs lie in the same
-    cell, and grouping by ``cell, a, b`` needs no shuffle. ``a`` has fewer blocks than
-    ``b``, for keys with many more ``b`` than ``a``.
+    Rows of ``marked (a, b)`` are added with weight 0, the others have 1. ``a`` has fewer
+    blocks than ``b``, for keys with many more ``b`` than ``a``.
     """
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_a = ceil(sqrt(parts / 2))
@@ -65,9 +84,31 @@ def crossed_pairs(left: DataFrame, right: DataFrame, marked: DataFrame | None =
     some_a = left.groupBy("key", block_a).agg(F.collect_list("a").alias("l"))
     some_b = right.groupBy("key", block_b).agg(F.collect_list("b").alias("r"))
     cell = (F.col("block_a") * n_b + F.col("block_b")).alias("cell")
-    cells = some_a.join(some_b, "key").select(cell, "l", "r", F.lit(False).alias("marked"))
+    cells = some_a.join(some_b, "key").select(cell, "l", "r", F.lit(1).cast("bigint").alias("weight"))
     if marked is not None:
         lists = marked.groupBy("a", block_b).agg(F.collect_list("b").alias("r")).withColumn("block_a", block_a)
-        cells = cells.unionByName(lists.select(cell, F.array("a").alias("l"), "r", F.lit(True).alias("marked")))
-    dealt = cells.repartitionById(parts, "cell").select("cell", "r", "marked", F.explode("l").alias("a"))
-    return dealt.select("cell", "a", F.explode("r").alias("b"), "marked")
+        cells = cells.unionByName(lists.select(cell, F.array("a").alias("l"), "r", F.lit(0).cast("bigint").alias("weight")))
+    return cells.repartitionById(parts, "cell").select("l", "r", "weight")
+
+
+def _from_cells(cells: DataFrame, left: DataFrame, right: DataFrame, one: str, other: str | None, result: Callable) -> DataFrame:
+    """What ``result`` makes of the pairs of each ``one`` in a task: its items, those of ``other``, and numbers ``n``."""
+    kinds = {"a": left.schema["a"].dataType.simpleString(), "b": right.schema["b"].dataType.simpleString()}
+    items = [c for c in (one, other) if c]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = table(batches)
+        if rows is None:
+            return
+        names, (l, r) = numbered_items(rows["l"], rows["r"])
+        n_l, n_r = lengths(rows["l"]), lengths(rows["r"])
+        sides = {"a": Side.of(l, np.repeat(rows["weight"].to_numpy(), n_l), n_l), "b": Side.of(r, np.ones(len(r), np.int64), n_r)}
+        del rows
+        for x, y, total, least in summed_pairs(sides[one], sides["b" if one == "a" else "a"], np.not_equal):
+            new = least > 0
+            if new.any():
+                found = result(x[new], y[new], total[new])
+                columns = [names.take(pa.array(c)) for c in found[:-1]]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(found[-1])], [*items, "n"])
+
+    return cells.mapInArrow(run, ", ".join([f"{c} {kinds[c]}" for c in items] + ["n bigint"]))

@@ -22,7 +22,7 @@ from tally.operators.communities import communities
 from tally.operators.components import connected_components
 from tally.operators.core_numbers import core_numbers
 from tally.operators.lineage import cut
-from tally.operators.pair_cells import crossed_pairs, unordered_pairs
+from tally.operators.pair_cells import crossed_pairs, most_crossed, unordered_pairs
 from tally.operators.ranking import top_k_per_group, top_n
 from tally.operators.skew import ROWS_PER_SLICE, SLICE, SLICES, fan_out, sliced
 from tally.operators.strong_components import strong_components
@@ -153,9 +153,7 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     in the tasks that drop the repeated ones (see :mod:`tally.operators.pair_cells`).
     """
     e = _with_follower(edges).where(F.col("id").isNotNull()).select("id", "fr").distinct()
-    paths = crossed_pairs(e.select(F.col("fr").alias("key"), F.col("id").alias("a")), e.select(F.col("id").alias("key"), F.col("fr").alias("b")))
-    pairs = paths.where(F.col("a") != F.col("b")).select("cell", "a", "b").distinct()
-    return pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return crossed_pairs(*_hops(e)).toDF("src", "dst")
 
 
 def two_hop_reach_size(edges: DataFrame) -> DataFrame:
@@ -163,6 +161,11 @@ def two_hop_reach_size(edges: DataFrame) -> DataFrame:
     return two_hop_reach(edges).groupBy("src").agg(F.count(F.lit(1)).alias("reach"))
 
 
+def _hops(e: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first and the second step of the two-step paths over ``e``, by the user between them."""
+    return e.select(F.col("fr").alias("key"), F.col("id").alias("a")), e.select(F.col("id").alias("key"), F.col("fr").alias("b"))
+
+
 def approx_two_hop_reach_size(edges: DataFrame, lg_k: int = 14) -> DataFrame:
     """``(src, reach)`` estimated without materialising the two-hop pairs.
 
@@ -198,17 +201,8 @@ def follow_recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     by the number of distinct intermediaries, ties by candidate."""
     e = clean_edges(edges)
     # Far more users follow an account than it follows itself, so the users take the side of the longer lists.
-    followed = e.select(F.col("fr").alias("key"), F.col("id").alias("a"))
-    followers = e.select(F.col("id").alias("key"), F.col("fr").alias("b"))
     already = e.select(F.col("id").alias("a"), F.col("fr").alias("b"))
-    fresh = (
-        crossed_pairs(followed, followers, already)
-        .where(F.col("a") != F.col("b"))
-        .groupBy("cell", F.col("b").alias("user"), F.col("a").alias("candidate"))
-        .agg(F.count(F.lit(1)).alias("common"), F.max("marked").alias("already"))
-        .where(~F.col("already"))
-        .select("user", "candidate", "common")
-    )
+    fresh = most_crossed(*_hops(e), already, k).toDF("user", "candidate", "common")
     ranked = top_k_per_group(
         fresh, ["user"], [F.col("common").desc(), F.col("candidate").asc()], k
     )
