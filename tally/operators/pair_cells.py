@@ -60,6 +60,17 @@ def crossed_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return _from_cells(_crossed_cells(left, right), left, right, "a", "b", lambda *sums: sums).select("a", "b")
 
 
+def crossed_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(a, size)``: how many pairs of :func:`crossed_pairs` each ``a`` has."""
+
+    def sizes(a: np.ndarray, b: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = np.flatnonzero(np.diff(a, prepend=-1))
+        return a[first], np.diff(np.append(first, len(a)))
+
+    some = _from_cells(_crossed_cells(left, right), left, right, "a", None, sizes)
+    return some.groupBy("a").agg(F.sum("n").alias("size"))
+
+
 def most_crossed(left: DataFrame, right: DataFrame, without: DataFrame, k: int) -> DataFrame:
     """``(b, a, n)``: for each ``b`` the ``k`` different ``a`` with most keys in common, ties by ``a``.
 

@@ -22,7 +22,7 @@ from tally.operators.communities import communities
 from tally.operators.components import connected_components
 from tally.operators.core_numbers import core_numbers
 from tally.operators.lineage import cut
-from tally.operators.pair_cells import crossed_pairs, most_crossed, unordered_pairs
+from tally.operators.pair_cells import crossed_pairs, crossed_sizes, most_crossed, unordered_pairs
 from tally.operators.ranking import top_k_per_group, top_n
 from tally.operators.skew import ROWS_PER_SLICE, SLICE, SLICES, fan_out, sliced
 from tally.operators.strong_components import strong_components
@@ -158,7 +158,8 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
 
 def two_hop_reach_size(edges: DataFrame) -> DataFrame:
     """``(src, reach)``: distinct users reachable in two steps."""
-    return two_hop_reach(edges).groupBy("src").agg(F.count(F.lit(1)).alias("reach"))
+    e = _with_follower(edges).where(F.col("id").isNotNull()).select("id", "fr").distinct()
+    return crossed_sizes(*_hops(e)).toDF("src", "reach")
 
 
 def _hops(e: DataFrame) -> tuple[DataFrame, DataFrame]:
