@@ -14,6 +14,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,38 +22,61 @@ from tally.operators.pair_counts import Side, lengths, most_common, numbered_ite
 
 
 def unordered_pairs(groups: DataFrame, *carried: str) -> DataFrame:
-    """``(cell, a, b, count, ...)``: each two different items that share a group, once.
+    """``(a, b, count, ...)``: each two different items that share a group, once.
 
     ``groups`` has a column ``items``, an array of structs ``(item, n, ...)`` in which
     each item stands once. ``count`` is the sum of ``n * n`` over the groups. A field in
-    ``carried`` depends on the item alone and comes back as ``<field>_a`` and ``<field>_b``.
+    ``carried`` is a bigint that depends on the item alone and comes back as ``<field>_a``
+    and ``<field>_b``.
     """
     parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = ceil(sqrt(2 * parts))
+    kind = groups.schema["items"].dataType.elementType["item"].dataType.simpleString()
+    fields = ["item", "n", *carried]
 
-    def block(item: Column) -> Column:
-        return F.pmod(F.xxhash64(item["item"]), F.lit(n_blocks)).cast("int")
+    def dealt(i: Column) -> Column:
+        block = F.pmod(F.xxhash64(i["item"]), F.lit(n_blocks)).cast("int")
+        return F.struct(block.alias("block"), *[i[f].alias(f) for f in fields])
 
     def members(items: Column, b: Column) -> Column:
-        return F.struct(b.alias("id"), F.filter(items, lambda i: block(i) == b).alias("items"))
+        return F.struct(b.alias("id"), F.filter(items, lambda i: i["block"] == b).alias("items"))
 
-    items = F.col("items")
-    blocks = F.transform(F.array_distinct(F.transform(items, block)), lambda b: members(items, b))
+    items = groups.select(F.transform("items", dealt).alias("items"))
+    blocks = F.transform(F.array_distinct("items.block"), lambda b: members(F.col("items"), b))
     # explode_outer: with explode, the optimizer works out the blocks once more for a filter on their number.
-    left = groups.select(blocks.alias("blocks")).select("blocks", F.explode_outer("blocks").alias("l"))
+    left = items.select(blocks.alias("blocks")).select("blocks", F.explode_outer("blocks").alias("l"))
     both = left.select("l", F.explode_outer("blocks").alias("r"))
     same = F.col("l.id") == F.col("r.id")
+    # The pairs within one block need its items once.
+    other = [F.when(~same, F.col(f"r.items.{f}")).alias(f"r_{f}") for f in fields]
     cells = both.where((F.col("l.id") < F.col("r.id")) | (same & (F.size("l.items") > 1))).select(
         (F.col("r.id") * (F.col("r.id") + 1) / 2 + F.col("l.id")).cast("int").alias("cell"),
-        same.alias("same"),
-        F.col("l.items").alias("l"),
-        F.col("r.items").alias("r"),
+        *[F.col(f"l.items.{f}").alias(f"l_{f}") for f in fields],
+        *other,
     )
-    dealt = cells.repartitionById(parts, "cell").select("cell", "same", "r", F.explode_outer("l").alias("x"))
-    pairs = dealt.select("cell", "same", "x", F.explode_outer("r").alias("y")).where(~F.col("same") | (F.col("x.item") < F.col("y.item")))
-    more = [F.col(f"{side}.{c}").alias(f"{c}_{name}") for c in carried for side, name in (("x", "a"), ("y", "b"))]
-    flat = pairs.select("cell", F.col("x.item").alias("a"), F.col("y.item").alias("b"), *more, (F.col("x.n") * F.col("y.n")).alias("n"))
-    return flat.groupBy(*flat.columns[:-1]).agg(F.sum("n").alias("count"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = table(batches, "l_item", "r_item")
+        if rows is None:
+            return
+        within = pc.is_null(rows["r_item"])
+        for part, right, keep in ((rows.filter(within), "l", np.less), (rows.filter(pc.invert(within)), "r", np.not_equal)):
+            if not len(part):
+                continue
+            names, codes = numbered_items(part["l_item"], part[f"{right}_item"])
+            flat = {(s, f): pc.list_flatten(part[f"{s}_{f}"]).to_numpy() for s in {"l", right} for f in fields[1:]}
+            sides = [Side.of(c, flat[s, "n"], lengths(part[f"{s}_item"])) for s, c in zip(("l", right), codes)]
+            values = np.zeros((len(carried), len(names)), np.int64)
+            for i, f in enumerate(carried):
+                for s, c in zip(("l", right), codes):
+                    values[i, c] = flat[s, f]
+            for a, b, total, _ in summed_pairs(*sides, keep):
+                more = [pa.array(v[side]) for v in values for side in (a, b)]
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b)), *more, pa.array(total)], found)
+
+    found = ["a", "b", *[f"{c}_{side}" for c in carried for side in "ab"], "count"]
+    schema = ", ".join([f"a {kind}", f"b {kind}", *[f"{c} bigint" for c in found[2:]]])
+    return cells.repartitionById(parts, "cell").drop("cell").mapInArrow(run, schema)
 
 
 def crossed_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -108,12 +132,12 @@ def _from_cells(cells: DataFrame, left: DataFrame, right: DataFrame, one: str, o
     items = [c for c in (one, other) if c]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = table(batches)
+        rows = table(batches, "l", "r")
         if rows is None:
             return
         names, (l, r) = numbered_items(rows["l"], rows["r"])
         n_l, n_r = lengths(rows["l"]), lengths(rows["r"])
-        sides = {"a": Side.of(l, np.repeat(rows["weight"].to_numpy(), n_l), n_l), "b": Side.of(r, np.ones(len(r), np.int64), n_r)}
+        sides = {"a": Side.of(l, np.repeat(rows["weight"].to_numpy().astype(np.int8), n_l), n_l), "b": Side.of(r, np.ones(len(r), np.int8), n_r)}
         del rows
         for x, y, total, least in summed_pairs(sides[one], sides["b" if one == "a" else "a"], np.not_equal):
             new = least > 0

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PAIRS_AT_ONCE = 250_000  # Few enough for a processor's cache.
+PIECE_BYTES = 64 << 20
 
 
 class Side(NamedTuple):
@@ -35,17 +36,22 @@ def summed_pairs(left: Side, right: Side, keep: Callable) -> Iterator[tuple[np.n
     A pair weighs the product of its items' weights. ``total`` is the sum and ``least``
     the smallest of these over all rows. ``keep(a, b)`` says which pairs count.
     """
-    row = np.repeat(np.arange(len(left.starts) - 1), np.diff(left.starts))
+    row = np.repeat(np.arange(len(left.starts) - 1, dtype=np.int32), np.diff(left.starts))
     order = np.argsort(left.codes, kind="stable")
-    a, weight, row = left.codes[order].astype(np.int64), left.weights[order], row[order]
-    partners = np.diff(right.starts)[row]
-    before = np.concatenate([[0], np.cumsum(partners)])
+    a, weight, row = left.codes[order], left.weights[order], row[order]
+    del order
+    partners = np.diff(right.starts).astype(np.int32)[row]
+    before = np.zeros(len(a) + 1, np.int64)
+    np.cumsum(partners, out=before[1:])
     width = int(right.codes.max(initial=0)) + 1
 
     def formed(part: slice) -> tuple[np.ndarray, ...]:
         n = partners[part]
         where = np.repeat(right.starts[row[part]] - (before[part] - before[part.start]), n) + np.arange(n.sum())
-        keys, products = _ordered(np.repeat(a[part] * width, n) + right.codes[where], np.repeat(weight[part], n) * right.weights[where])
+        keys, products = _ordered(
+            np.repeat(a[part].astype(np.int64) * width, n) + right.codes[where],
+            np.repeat(weight[part].astype(np.int64), n) * right.weights[where],
+        )
         runs = np.flatnonzero(np.diff(keys, prepend=-1))
         # reduceat takes no empty list of runs.
         return keys[runs], np.add.reduceat(products, runs) if len(runs) else products, products[runs]
@@ -103,9 +109,9 @@ def most_common(a: np.ndarray, b: np.ndarray, total: np.ndarray, k: int) -> tupl
 
 
 def numbered_items(*lists: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
-    """The different items of all ``lists`` in order, and each list's items as places among them."""
+    """The different items of all ``lists`` (see :func:`table`) in order, and each list's items as places among them."""
     flat = [pc.list_flatten(chunk) for column in lists for chunk in column.chunks]
-    codes = pa.chunked_array(flat).dictionary_encode().unify_dictionaries().chunks
+    codes = pa.chunked_array(flat).unify_dictionaries().chunks
     items = codes[0].dictionary
     order = pc.sort_indices(items)
     place = np.empty(len(items), np.int32)
@@ -121,7 +127,30 @@ def lengths(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 
 
-def table(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
-    """All rows of a task, or nothing."""
-    held = [b for b in batches if b.num_rows]
-    return pa.Table.from_batches(held) if held else None
+def table(batches: Iterable[pa.RecordBatch], *items: str) -> pa.Table | None:
+    """All rows of a task, or nothing. The lists in the columns ``items`` are held as numbers, each item once per piece."""
+    pieces, held = [], []
+
+    def close() -> None:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        for name in items:
+            at = rows.schema.get_field_index(name)
+            coded = [_coded(c) for c in rows[name].chunks]
+            rows = rows.set_column(at, name, pa.chunked_array(coded))
+        pieces.append(rows)
+        held.clear()
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            if sum(b.nbytes for b in held) > PIECE_BYTES:
+                close()
+    if held:
+        close()
+    return pa.concat_tables(pieces) if pieces else None
+
+
+def _coded(lists: pa.ListArray) -> pa.ListArray:
+    n = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    starts = pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32))
+    return pa.ListArray.from_arrays(starts, pc.list_flatten(lists).dictionary_encode(), mask=pc.is_null(lists))
