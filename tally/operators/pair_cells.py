@@ -3,22 +3,23 @@
 Items are dealt to blocks by a hash, and each pair of blocks is a cell. A group sends
 its items of two blocks once to their cell, and the cell's task forms the pairs and
 adds them up. A group of ``n`` items so sends about ``n`` times the number of blocks
-and not ``n * n`` rows. All pairs of a frequent item are spread over as many cells as
+and not ``n * n`` rows. Many groups travel together, so that a cell gets the name of an
+item once for all of them. All pairs of a frequent item are spread over as many cells as
 there are blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.pair_counts import Side, lengths, most_common, numbered_items, summed_pairs, table
+from tally.operators.pair_counts import Side, lengths, many_items, most_common, numbered_items, packed, spans, summed_pairs, table, unpacked
 
 
 def unordered_pairs(groups: DataFrame, *carried: str) -> DataFrame:
@@ -32,51 +33,92 @@ def unordered_pairs(groups: DataFrame, *carried: str) -> DataFrame:
     parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = ceil(sqrt(2 * parts))
     kind = groups.schema["items"].dataType.elementType["item"].dataType.simpleString()
-    fields = ["item", "n", *carried]
-
-    def dealt(i: Column) -> Column:
-        block = F.pmod(F.xxhash64(i["item"]), F.lit(n_blocks)).cast("int")
-        return F.struct(block.alias("block"), *[i[f].alias(f) for f in fields])
-
-    def members(items: Column, b: Column) -> Column:
-        return F.struct(b.alias("id"), F.filter(items, lambda i: i["block"] == b).alias("items"))
-
-    items = groups.select(F.transform("items", dealt).alias("items"))
-    blocks = F.transform(F.array_distinct("items.block"), lambda b: members(F.col("items"), b))
-    # explode_outer: with explode, the optimizer works out the blocks once more for a filter on their number.
-    left = items.select(blocks.alias("blocks")).select("blocks", F.explode_outer("blocks").alias("l"))
-    both = left.select("l", F.explode_outer("blocks").alias("r"))
-    same = F.col("l.id") == F.col("r.id")
-    # The pairs within one block need its items once.
-    other = [F.when(~same, F.col(f"r.items.{f}")).alias(f"r_{f}") for f in fields]
-    cells = both.where((F.col("l.id") < F.col("r.id")) | (same & (F.size("l.items") > 1))).select(
-        (F.col("r.id") * (F.col("r.id") + 1) / 2 + F.col("l.id")).cast("int").alias("cell"),
-        *[F.col(f"l.items.{f}").alias(f"l_{f}") for f in fields],
-        *other,
-    )
+    block = F.transform("items.item", lambda i: F.pmod(F.xxhash64(i), F.lit(n_blocks)).cast("int")).alias("block")
+    lists = groups.select(*[F.col(f"items.{f}").alias(f) for f in ("item", "n", *carried)], block)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in many_items(batches):
+            yield from _packed_cells(rows, n_blocks, carried)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = table(batches, "l_item", "r_item")
+        rows = table(batches, "item")
         if rows is None:
             return
-        within = pc.is_null(rows["r_item"])
-        for part, right, keep in ((rows.filter(within), "l", np.less), (rows.filter(pc.invert(within)), "r", np.not_equal)):
-            if not len(part):
+        names, (codes,) = numbered_items(rows["item"])
+        values = np.zeros((len(carried), len(names)), np.int64)
+        for i, f in enumerate(carried):
+            values[i, codes] = pc.list_flatten(rows[f]).to_numpy()
+        own = np.split(codes, np.cumsum(lengths(rows["item"]))[:-1])
+        within = pc.is_null(rows["r"]).to_numpy()
+        for chosen, right, keep in ((within, "l", np.less), (~within, "r", np.not_equal)):
+            if not chosen.any():
                 continue
-            names, codes = numbered_items(part["l_item"], part[f"{right}_item"])
-            flat = {(s, f): pc.list_flatten(part[f"{s}_{f}"]).to_numpy() for s in {"l", right} for f in fields[1:]}
-            sides = [Side.of(c, flat[s, "n"], lengths(part[f"{s}_item"])) for s, c in zip(("l", right), codes)]
-            values = np.zeros((len(carried), len(names)), np.int64)
-            for i, f in enumerate(carried):
-                for s, c in zip(("l", right), codes):
-                    values[i, c] = flat[s, f]
-            for a, b, total, _ in summed_pairs(*sides, keep):
+            some, part = [own[i] for i in np.flatnonzero(chosen)], rows.filter(pa.array(chosen))
+            sides = {s: _side(part, s, some) for s in {"l", right}}
+            for a, b, total, _ in summed_pairs(sides["l"], sides[right], keep):
                 more = [pa.array(v[side]) for v in values for side in (a, b)]
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b)), *more, pa.array(total)], found)
 
+    packed = ", ".join(["cell int", f"item array<{kind}>", *[f"{c} array<bigint>" for c in carried], *[f"{c} binary" for c in PACKED]])
     found = ["a", "b", *[f"{c}_{side}" for c in carried for side in "ab"], "count"]
     schema = ", ".join([f"a {kind}", f"b {kind}", *[f"{c} bigint" for c in found[2:]]])
-    return cells.repartitionById(parts, "cell").drop("cell").mapInArrow(run, schema)
+    return lists.mapInArrow(deal, packed).repartitionById(parts, "cell").drop("cell").mapInArrow(run, schema)
+
+
+PACKED = ["l", "l_n", "l_size", "r", "r_n", "r_size"]
+
+
+def _packed_cells(rows: pa.Table, n_blocks: int, carried: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One row per cell with what all ``rows (item, n, ..., block)`` send there.
+
+    It names each item once. ``l`` and ``r`` are the lists of the two blocks, end to end,
+    as places among the names, with weights and list lengths. The pairs within one block
+    need its items once, so ``r`` is null.
+    """
+    items = pc.list_flatten(rows["item"]).combine_chunks().dictionary_encode()
+    n = lengths(rows["item"])
+    flat = {f: pc.list_flatten(rows[f]).to_numpy() for f in ("n", "block", *carried)}
+    codes, names = items.indices.to_numpy(), items.dictionary
+    values = np.zeros((len(carried), len(names)), np.int64)
+    for i, f in enumerate(carried):
+        values[i, codes] = flat[f]
+    order = np.argsort(flat["block"], kind="stable")
+    codes, weights = codes[order], flat["n"][order]
+    key = flat["block"][order].astype(np.int64) * len(n) + np.repeat(np.arange(len(n)), n)[order]
+    start = np.flatnonzero(np.diff(key, prepend=-1))
+    size = np.diff(np.append(start, len(key)))
+    block, row = np.divmod(key[start], len(n))
+    ends = np.searchsorted(block, np.arange(n_blocks + 1))
+    for x in range(n_blocks):
+        mine = np.arange(ends[x], ends[x + 1])
+        place = np.full(len(n), -1)
+        place[row[mine]] = mine
+        cells = []
+        for y in range(x, n_blocks):
+            partner = place[row[ends[y] : ends[y + 1]]]
+            met = partner >= 0
+            sides = [mine[size[mine] > 1]] if x == y else [partner[met], ends[y] + np.flatnonzero(met)]
+            if not len(sides[0]):
+                continue
+            at = [spans(start[s], size[s]) for s in sides]
+            used = np.zeros(len(names), bool)
+            for i in at:
+                used[codes[i]] = True
+            local, used = np.cumsum(used) - 1, np.flatnonzero(used)
+            lists = [packed(v) for s, i in zip(sides, at) for v in (local[codes[i]], weights[i], size[s])]
+            cells.append([y * (y + 1) // 2 + x, names.take(pa.array(used)), *[v[used] for v in values], *lists, *[None] * (6 - len(lists))])
+        if cells:
+            cell, named, *rest = zip(*cells)
+            ends_of = pa.array(np.cumsum([0, *map(len, named)]), pa.int32())
+            per_name = [pa.ListArray.from_arrays(ends_of, v) for v in (pa.concat_arrays(named), *[pa.array(np.concatenate(v)) for v in rest[: len(carried)]])]
+            columns = [pa.array(cell, pa.int32()), *per_name, *[pa.array(v, pa.binary()) for v in rest[len(carried) :]]]
+            yield pa.RecordBatch.from_arrays(columns, ["cell", "item", *carried, *PACKED])
+
+
+def _side(rows: pa.Table, side: str, own: list[np.ndarray]) -> Side:
+    """The lists of one side of packed cells; ``own`` has the numbers of each cell's names."""
+    codes = np.concatenate([names[unpacked(v)] for names, v in zip(own, rows[side])])
+    return Side.of(codes, *[np.concatenate([unpacked(v) for v in rows[f"{side}_{f}"]]) for f in ("n", "size")])
 
 
 def crossed_pairs(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 PAIRS_AT_ONCE = 250_000  # Few enough for a processor's cache.
 PIECE_BYTES = 64 << 20
+ITEMS_AT_ONCE = 1_000_000
 
 
 class Side(NamedTuple):
@@ -47,7 +48,7 @@ def summed_pairs(left: Side, right: Side, keep: Callable) -> Iterator[tuple[np.n
 
     def formed(part: slice) -> tuple[np.ndarray, ...]:
         n = partners[part]
-        where = np.repeat(right.starts[row[part]] - (before[part] - before[part.start]), n) + np.arange(n.sum())
+        where = spans(right.starts[row[part]], n)
         keys, products = _ordered(
             np.repeat(a[part].astype(np.int64) * width, n) + right.codes[where],
             np.repeat(weight[part].astype(np.int64), n) * right.weights[where],
@@ -123,6 +124,36 @@ def numbered_items(*lists: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]
     return items.take(order), found
 
 
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of each span, one span after the other."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers of at least 0 in as few bytes each as the largest needs; the first byte says how many."""
+    width = next(w for w in (1, 2, 4, 8) if int(values.max(initial=0)) < 1 << (8 * w - 1))
+    return bytes([width]) + values.astype(f"<i{width}").tobytes()
+
+
+def unpacked(value: pa.BinaryScalar) -> np.ndarray:
+    data = value.as_buffer()
+    return np.frombuffer(data, f"<i{data[0]}", offset=1)
+
+
+def many_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a task, so many at a time that their lists ``item`` hold about ``ITEMS_AT_ONCE`` items."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(pc.list_flatten(batch["item"]))
+        if n >= ITEMS_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
 def lengths(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 

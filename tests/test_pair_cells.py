@@ -1,8 +1,11 @@
 """Pairs are formed where they are added up, so no row per pair goes between machines."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tally.operators.pair_cells import unordered_pairs
+from tally.operators.pair_cells import _packed_cells, unordered_pairs
+from tally.operators.pair_counts import packed, unpacked
 from tally.plans import graph, text
 from tests.conftest import lines_df, rows
 
@@ -17,6 +20,21 @@ def test_each_pair_is_counted_once_over_all_groups(spark):
     assert set(found.values()) == {1}
 
 
+def test_groups_travel_together_and_name_an_item_once():
+    n, items = 1000, ["a", "b", "c", "d"]
+    rows = pa.table({"item": [items] * n, "n": [[1, 1, 2, 300]] * n, "block": pa.array([[0, 0, 1, 2]] * n, pa.list_(pa.int32()))})
+    cells = [row for batch in _packed_cells(rows, 4, []) for row in batch.to_pylist()]
+    assert sorted((c["cell"], sorted(c["item"])) for c in cells) == [(0, ["a", "b"]), (1, ["a", "b", "c"]), (3, ["a", "b", "d"]), (4, ["c", "d"])]
+    # 29 bytes for each group's places, weights and list lengths, and one more for each of the 21 columns of numbers.
+    assert sum(len(v) for c in cells for v in c.values() if isinstance(v, bytes)) == 29 * n + 21
+
+
+@pytest.mark.parametrize("most", [0, 127, 128, 40_000, 2**31, 2**62])
+def test_packed_numbers_come_back(most):
+    values = np.array([0, most, 1])
+    assert unpacked(pa.scalar(packed(values))).tolist() == values.tolist()
+
+
 JOBS = {
     "pairs": text.cooccurrence_pairs,
     "stripes": text.cooccurrence_stripes,
