@@ -1,0 +1,26 @@
+"""Counting the points in many boxes at once, without meeting each point in each box."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def points_below(values: np.ndarray, begin: np.ndarray, end: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """For each query, how many of ``values[begin:end]`` are less than ``limit``.
+
+    The values are sorted one binary digit at a time, and each query's range is followed
+    on the way (a wavelet matrix), so time grows with ``n log n``.
+    """
+    order = np.unique(values)
+    ranks, limit = np.searchsorted(order, values), np.searchsorted(order, limit)
+    begin, end = begin, np.maximum(begin, end)
+    found = np.zeros(len(limit), np.int64)
+    for bit in reversed(range(len(order).bit_length())):
+        zero = (ranks >> bit) & 1 == 0
+        zeros = np.concatenate([[0], np.cumsum(zero)])
+        low, high = zeros[begin], zeros[end]
+        up = (limit >> bit) & 1 == 1
+        found += np.where(up, high - low, 0)
+        begin, end = np.where(up, zeros[-1] + begin - low, low), np.where(up, zeros[-1] + end - high, high)
+        ranks = np.concatenate([ranks[zero], ranks[~zero]])
+    return found

@@ -1,0 +1,44 @@
+"""Counts of points in boxes agree with looking at every point, and many flights a day are counted fast."""
+
+import time
+
+import numpy as np
+import pyarrow as pa
+
+from tally.operators.range_counts import points_below
+from tally.streaming.jobs import WAITING, new_connections
+
+
+def test_points_below_agrees_with_counting_each():
+    rng = np.random.default_rng(1)
+    for n in (0, 1, 2, 7, 64, 200):
+        values = rng.integers(-20, 20, n)
+        begin, end, limit = rng.integers(0, n + 1, 50), rng.integers(0, n + 1, 50), rng.integers(-25, 25, 50)
+        assert points_below(values, begin, end, limit).tolist() == [int((values[b:e] < x).sum()) for b, e, x in zip(begin, end, limit)]
+
+
+def flights_of_day(n):
+    rng = np.random.default_rng(n)
+    planned = rng.integers(0, 1440, n)
+    columns = [rng.choice(["X", "Y"], n).tolist(), rng.random(n) < 0.5, rng.choice(list("ABCDE"), n).tolist(), planned, planned + rng.integers(-10, 200, n)]
+    return pa.table([pa.array(c) for c in columns], WAITING)
+
+
+def test_new_connections_agree_with_all_pairs():
+    day, known = flights_of_day(300), 120
+    rows = list(enumerate(day.to_pylist()))
+    expected = {"X": [], "Y": []}
+    for i, a in rows:
+        for j, d in rows:
+            if a["arrives"] and not d["arrives"] and a["airport"] == d["airport"] and max(i, j) >= known:
+                if 30 <= d["planned"] - a["planned"] <= 180 and a["other"] != d["other"]:
+                    expected[a["airport"]].append(a["actual"] > d["actual"])
+    found = new_connections(day, known, 30, 180).sort_values("airport")
+    assert found.values.tolist() == [[k, len(v), sum(v)] for k, v in expected.items()] and sum(expected["X"])
+
+
+def test_a_very_busy_day_is_not_counted_pair_by_pair():
+    began = time.process_time()
+    found = new_connections(flights_of_day(1_000_000), 0, 30, 180)
+    assert found["missed"].sum() > 10**9
+    assert time.process_time() - began < 30
