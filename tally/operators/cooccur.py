cooccurrence_stripes: gather a word's neighbors as text

Symptom: cooccurrence_stripes shuffled far more than it read, most of it where each word gathers its neighbors, and it spilled there.
Evidence: on ten times sf0.1, 645 of 739 MB shuffled were word pairs, collected one by one as structs. A second read of the lines, to find words without neighbors, counted all tokens again and took about 30 CPU seconds.
Fix: the tasks that add up the pairs now return them as lists per word, and the neighbors travel as one text for each list. Words without neighbors are found without counting tokens.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1695 -> 972 s, shuffle 6.08 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 55 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6831 -> 3462 s, shuffle 23.86 -> 16.24 GB, spill 0.89 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 174 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1596 -> 927 s, shuffle 6.08 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -48,13 +48,18 @@ def explode_entries(entries: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def pair_counts(entries: DataFrame) -> DataFrame:
+def pair_counts(entries: DataFrame, listed: bool = False) -> DataFrame:
     """``(word, neighbor, count)`` summed over all lines.
 
     The count is the same in both directions, so each two words are counted once.
+    With ``listed``, ``neighbor`` and ``count`` are arrays. A word then has a few rows,
+    and each of its neighbors stands in one of them.
     """
     items = F.transform("tc", lambda t: F.struct(t["token"].alias("item"), t["n"].alias("n")))
-    return both_ways(unordered_pairs(entries.select(items.alias("items"))))
+    groups = entries.select(items.alias("items"))
+    if listed:
+        return unordered_pairs(groups, listed=True).toDF("word", "neighbor", "count")
+    return both_ways(unordered_pairs(groups))
 
 
 def marginal_pair_counts(entries: DataFrame, marginals: DataFrame) -> DataFrame:

@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from tally.operators.pair_counts import Side, lengths, many_items, most_common, numbered_items, packed, spans, summed_pairs, table, unpacked
 
 
-def unordered_pairs(groups: DataFrame, *carried: str) -> DataFrame:
+def unordered_pairs(groups: DataFrame, *carried: str, listed: bool = False) -> DataFrame:
     """``(a, b, count, ...)``: each two different items that share a group, once.
 
     ``groups`` has a column ``items``, an array of structs ``(item, n, ...)`` in which
     each item stands once. ``count`` is the sum of ``n * n`` over the groups. A field in
     ``carried`` is a bigint that depends on the item alone and comes back as ``<field>_a``
     and ``<field>_b``.
+
+    With ``listed`` the rows are ``(a, b, count)`` with arrays of all ``b`` that a cell has
+    for an ``a``, and of their counts. Each pair is then listed from both sides.
     """
     parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = ceil(sqrt(2 * parts))
@@ -55,16 +58,30 @@ def unordered_pairs(groups: DataFrame, *carried: str) -> DataFrame:
                 continue
             some, part = [own[i] for i in np.flatnonzero(chosen)], rows.filter(pa.array(chosen))
             sides = {s: _side(part, s, some) for s in {"l", right}}
+            if listed:
+                for one, other in {("l", right), (right, "l")}:  # One way only within a block.
+                    for a, b, total, _ in summed_pairs(sides[one], sides[other], np.not_equal):
+                        yield _lists(names, a, b, total)
+                continue
             for a, b, total, _ in summed_pairs(sides["l"], sides[right], keep):
                 more = [pa.array(v[side]) for v in values for side in (a, b)]
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b)), *more, pa.array(total)], found)
 
     packed = ", ".join(["cell int", f"item array<{kind}>", *[f"{c} array<bigint>" for c in carried], *[f"{c} binary" for c in PACKED]])
     found = ["a", "b", *[f"{c}_{side}" for c in carried for side in "ab"], "count"]
-    schema = ", ".join([f"a {kind}", f"b {kind}", *[f"{c} bigint" for c in found[2:]]])
+    one_by_one = ", ".join([f"a {kind}", f"b {kind}", *[f"{c} bigint" for c in found[2:]]])
+    schema = f"a {kind}, b array<{kind}>, count array<bigint>" if listed else one_by_one
     return lists.mapInArrow(deal, packed).repartitionById(parts, "cell").drop("cell").mapInArrow(run, schema)
 
 
+def _lists(names: pa.Array, a: np.ndarray, b: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+    """A row for each different ``a``, which is sorted, with its ``b`` and their totals."""
+    first = np.flatnonzero(np.diff(a, prepend=-1))
+    ends = pa.array(np.append(first, len(a)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, v) for v in (names.take(pa.array(b)), pa.array(total))]
+    return pa.RecordBatch.from_arrays([names.take(pa.array(a[first])), *lists], ["a", "b", "count"])
+
+
 PACKED = ["l", "l_n", "l_size", "r", "r_n", "r_size"]
 
 

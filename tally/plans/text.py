@@ -180,15 +180,21 @@ def cooccurrence_stripes(
     shares lines with copies of itself (``d d``) gets an empty map. Pair counts
     are fully combined before the per-word gather, so a stripe holds one entry
     per distinct neighbor. ``drop_empty`` removes the ``''`` token first.
+
+    A word's neighbors are gathered as text, which takes half the room of an array.
+    Tokens hold no white space, so a blank can stand between them.
     """
-    entries = line_entries(lines, _pair_tokens(drop_empty)(line_col))
+    toks = _pair_tokens(drop_empty)(line_col)
     # Only a line of equal words can hold a word without neighbors.
-    alone = entries.where(F.size("tc") == 1).select(F.col("tc")[0]["token"].alias("word")).distinct()
-    cells = pair_counts(entries).unionByName(alone, allowMissingColumns=True)
-    entry = F.when(F.col("neighbor").isNotNull(), F.struct("neighbor", "count"))
-    return cells.groupBy("word").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("stripe")
+    equal = (F.size(toks) > 1) & (F.size(F.array_distinct(toks)) == 1)
+    alone = lines.where(equal).select(toks[0].alias("word")).distinct()
+    found = pair_counts(line_entries(lines, toks), listed=True)
+    parts = found.select("word", F.array_join("neighbor", " ").alias("neighbors"), F.col("count").alias("counts"))
+    gathered = parts.unionByName(alone, allowMissingColumns=True).groupBy("word").agg(
+        F.flatten(F.transform(F.collect_list("neighbors"), lambda text: F.split(text, " "))).alias("neighbor"),
+        F.flatten(F.collect_list("counts")).alias("count"),
     )
+    return gathered.select("word", F.map_from_entries(F.sort_array(F.arrays_zip("neighbor", "count"))).alias("stripe"))
 
 
 def relative_frequency(

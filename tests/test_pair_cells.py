@@ -20,6 +20,19 @@ def test_each_pair_is_counted_once_over_all_groups(spark):
     assert set(found.values()) == {1}
 
 
+def test_listed_pairs_stand_once_on_either_side(spark):
+    groups = spark.createDataFrame(
+        [([(i, 1) for i in range(40)],), ([(3, 2), (5, 3)],), ([(7, 4)],)], "items array<struct<item: int, n: bigint>>"
+    )
+    found = [(r["a"], b, n) for r in unordered_pairs(groups, listed=True).collect() for b, n in zip(r["b"], r["count"], strict=True)]
+    assert sorted(found) == [(a, b, 7 if {a, b} == {3, 5} else 1) for a in range(40) for b in range(40) if a != b]
+
+
+def test_stripes_need_no_row_per_pair(spark):
+    plan = text.cooccurrence_stripes(lines_df(spark, ["a b a", "a c"]))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Generate" not in plan
+
+
 def test_groups_travel_together_and_name_an_item_once():
     n, items = 1000, ["a", "b", "c", "d"]
     rows = pa.table({"item": [items] * n, "n": [[1, 1, 2, 300]] * n, "block": pa.array([[0, 0, 1, 2]] * n, pa.list_(pa.int32()))})

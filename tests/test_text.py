@@ -1,5 +1,6 @@
 
 import pytest
+from pyspark.sql import functions as F
 
 from tally.plans import text
 from tally.sources.text import first_fields, word_set
@@ -175,6 +176,21 @@ def test_approx_distinct_words(spark):
     assert got == {None: 3.0, "f1": 3.0, "f2": 0.0}
 
 
+def test_stripes_of_odd_lines(spark):
+    """Missing and repeated lines, empty tokens and words that neighbor only themselves; neighbors come in order."""
+    df = lines_df(spark, [None, "", "  ", " x", " x", "y", "d d", "d d", "é b a b", "b c,d"])
+    entries = text.cooccurrence_stripes(df).select("word", F.map_entries("stripe"))
+    assert {w: [tuple(e) for e in s] for w, s in entries.collect()} == {
+        "": [("x", 2)],
+        "x": [("", 2)],
+        "d": [],
+        "a": [("b", 2), ("é", 1)],
+        "b": [("a", 2), ("c,d", 1), ("é", 2)],
+        "c,d": [("b", 1)],
+        "é": [("a", 1), ("b", 2)],
+    }
+
+
 def test_drop_empty_applies_to_stripes_and_frequencies(spark):
     df = lines_df(spark, [" a c ", "a b a"])
     stripes = dict(rows(text.cooccurrence_stripes(df, drop_empty=True)))
