@@ -168,11 +168,12 @@ def _crossed_cells(left: DataFrame, right: DataFrame, marked: DataFrame | None =
     """``(l, r, weight)``: lists of ``a`` and of ``b`` that have a key in common, all of a pair's in one task.
 
     Rows of ``marked (a, b)`` are added with weight 0, the others have 1. ``a`` has fewer
-    blocks than ``b``, for keys with many more ``b`` than ``a``.
+    blocks than ``b``, for keys with many more ``b`` than ``a``. Each task has one cell:
+    with more cells, every item would be sent more often.
     """
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_a = ceil(sqrt(parts / 2))
-    n_b = ceil(2 * parts / n_a)
+    n_a = ceil(sqrt(parts) / 2)
+    n_b = max(1, parts // n_a)
     block_a = F.pmod(F.xxhash64("a"), F.lit(n_a)).cast("int").alias("block_a")
     block_b = F.pmod(F.xxhash64("b"), F.lit(n_b)).cast("int").alias("block_b")
     some_a = left.groupBy("key", block_a).agg(F.collect_list("a").alias("l"))

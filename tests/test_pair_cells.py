@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tally.operators.pair_cells import _packed_cells, unordered_pairs
+from tally.operators.pair_cells import _crossed_cells, _packed_cells, unordered_pairs
 from tally.operators.pair_counts import packed, unpacked
 from tally.plans import graph, text
 from tests.conftest import lines_df, rows
@@ -42,6 +42,14 @@ def test_groups_travel_together_and_name_an_item_once():
     assert sum(len(v) for c in cells for v in c.values() if isinstance(v, bytes)) == 29 * n + 21
 
 
+def test_a_key_is_sent_once_to_each_task_at_most(spark):
+    items = spark.range(1000)
+    cells = _crossed_cells(items.selectExpr("1 AS key", "id AS a"), items.selectExpr("1 AS key", "id AS b"))
+    pairs = [(a, b) for r in cells.collect() for a in r["l"] for b in r["r"]]
+    assert len(pairs) == len(set(pairs)) == 1000 * 1000
+    assert 1 < cells.count() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("most", [0, 127, 128, 40_000, 2**31, 2**62])
 def test_packed_numbers_come_back(most):
     values = np.array([0, most, 1])
