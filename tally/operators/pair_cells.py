audience_overlap: send follower counts to the cells, not with every edge

Symptom: audience_overlap shuffled far more than it read, mostly follow edges that moved again and again.
Evidence: on ten times sf0.1, 131 of 218 MB shuffled were edges: twice to drop repeated ones, once to meet each account's follower count, once to be grouped by follower.
Fix: edges are dealt by follower once, and repeated ones are dropped and the rest grouped there. Follower counts go straight to the cells that compare the accounts, so the edges need no join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 799 -> 759 s, shuffle 4.09 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.45 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 336 -> 537 MB; at 6 GB of input CPU 6519 -> 3469 s, shuffle 42.48 -> 21.31 GB, spill 8.66 -> 0.08 GB, read 2.82 -> 2.75 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 772 -> 1074 MB.

@@ -16,19 +16,21 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.pair_counts import Side, lengths, many_items, most_common, numbered_items, packed, spans, summed_pairs, table, unpacked
 
 
-def unordered_pairs(groups: DataFrame, *carried: str, listed: bool = False) -> DataFrame:
+def unordered_pairs(groups: DataFrame, *carried: str, known: DataFrame | None = None, listed: bool = False) -> DataFrame:
     """``(a, b, count, ...)``: each two different items that share a group, once.
 
     ``groups`` has a column ``items``, an array of structs ``(item, n, ...)`` in which
     each item stands once. ``count`` is the sum of ``n * n`` over the groups. A field in
     ``carried`` is a bigint that depends on the item alone and comes back as ``<field>_a``
-    and ``<field>_b``.
+    and ``<field>_b``. These fields can stand in ``known (item, ...)`` in place of the
+    groups, which sends them once to each cell and not with every group. Items that are
+    not in ``known`` are then left out.
 
     With ``listed`` the rows are ``(a, b, count)`` with arrays of all ``b`` that a cell has
     for an ``a``, and of their counts. Each pair is then listed from both sides.
@@ -37,23 +39,26 @@ def unordered_pairs(groups: DataFrame, *carried: str, listed: bool = False) -> D
     n_blocks = ceil(sqrt(2 * parts))
     kind = groups.schema["items"].dataType.elementType["item"].dataType.simpleString()
     block = F.transform("items.item", lambda i: F.pmod(F.xxhash64(i), F.lit(n_blocks)).cast("int")).alias("block")
-    lists = groups.select(*[F.col(f"items.{f}").alias(f) for f in ("item", "n", *carried)], block)
+    sent = carried if known is None else ()
+    lists = groups.select(*[F.col(f"items.{f}").alias(f) for f in ("item", "n", *sent)], block)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in many_items(batches):
-            yield from _packed_cells(rows, n_blocks, carried)
+            yield from _packed_cells(rows, n_blocks, sent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = table(batches, "item")
         if rows is None:
             return
         names, (codes,) = numbered_items(rows["item"])
-        values = np.zeros((len(carried), len(names)), np.int64)
+        values, complete = np.zeros((len(carried), len(names)), np.int64), np.full(len(names), not carried)
         for i, f in enumerate(carried):
-            values[i, codes] = pc.list_flatten(rows[f]).to_numpy()
+            described = codes[np.repeat(pc.is_valid(rows[f]).to_numpy(), lengths(rows["item"]))]
+            values[i, described] = pc.list_flatten(rows[f]).to_numpy()
+            complete[described] = True
         own = np.split(codes, np.cumsum(lengths(rows["item"]))[:-1])
-        within = pc.is_null(rows["r"]).to_numpy()
-        for chosen, right, keep in ((within, "l", np.less), (~within, "r", np.not_equal)):
+        with_l, with_r = (pc.is_valid(rows[side]).to_numpy() for side in "lr")
+        for chosen, right, keep in ((with_l & ~with_r, "l", np.less), (with_r, "r", np.not_equal)):
             if not chosen.any():
                 continue
             some, part = [own[i] for i in np.flatnonzero(chosen)], rows.filter(pa.array(chosen))
@@ -63,15 +68,32 @@ def unordered_pairs(groups: DataFrame, *carried: str, listed: bool = False) -> D
                     for a, b, total, _ in summed_pairs(sides[one], sides[other], np.not_equal):
                         yield _lists(names, a, b, total)
                 continue
-            for a, b, total, _ in summed_pairs(sides["l"], sides[right], keep):
+            for a, b, total, _ in summed_pairs(sides["l"], sides[right], lambda a, b: keep(a, b) & complete[a] & complete[b]):
                 more = [pa.array(v[side]) for v in values for side in (a, b)]
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b)), *more, pa.array(total)], found)
 
-    packed = ", ".join(["cell int", f"item array<{kind}>", *[f"{c} array<bigint>" for c in carried], *[f"{c} binary" for c in PACKED]])
+    packed = ", ".join(["cell int", f"item array<{kind}>", *[f"{c} array<bigint>" for c in sent], *[f"{c} binary" for c in PACKED]])
     found = ["a", "b", *[f"{c}_{side}" for c in carried for side in "ab"], "count"]
     one_by_one = ", ".join([f"a {kind}", f"b {kind}", *[f"{c} bigint" for c in found[2:]]])
     schema = f"a {kind}, b array<{kind}>, count array<bigint>" if listed else one_by_one
-    return lists.mapInArrow(deal, packed).repartitionById(parts, "cell").drop("cell").mapInArrow(run, schema)
+    cells = lists.mapInArrow(deal, packed)
+    if known is not None:
+        cells = cells.unionByName(_known_cells(known, carried, n_blocks, parts), allowMissingColumns=True)
+    return cells.repartitionById(parts, "cell").drop("cell").mapInArrow(run, schema)
+
+
+def _known_cells(known: DataFrame, carried: Sequence[str], n_blocks: int, parts: int) -> DataFrame:
+    """``(cell, item, ...)``: lists of the items of ``known`` and their fields, for each cell of their block."""
+    part = F.pmod(F.xxhash64("item"), F.lit(n_blocks * parts)).alias("part")
+    lists = known.groupBy(part).agg(*[F.collect_list(c).alias(c) for c in ("item", *carried)])
+    block = F.col("part") % n_blocks
+
+    def cell(other: Column) -> Column:
+        high = F.greatest(block, other)
+        return (F.shiftright(high * (high + 1), 1) + F.least(block, other)).cast("int")
+
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))
+    return lists.select(F.explode(F.transform(blocks, cell)).alias("cell"), "item", *carried)
 
 
 def _lists(names: pa.Array, a: np.ndarray, b: np.ndarray, total: np.ndarray) -> pa.RecordBatch:

@@ -429,11 +429,12 @@ def audience_overlap(edges: DataFrame, more_than: int = 3, k: int = 10) -> DataF
     ``similarity`` is the shared followers' part of all followers of either account.
     Each pair is counted once and then listed from both sides.
     """
-    e = clean_edges(edges)
-    sizes = cut(e.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than))
-    followed = F.struct(F.col("id").alias("item"), F.lit(1).cast("bigint").alias("n"), F.col("n").alias("size"))
-    groups = e.join(sizes, "id").groupBy("fr").agg(F.collect_list(followed).alias("items"))
-    pairs = unordered_pairs(groups, "size").withColumnRenamed("count", "common")
+    # Dealt by follower first, so that neither dropping repeated edges nor grouping them moves them again.
+    e = clean_edges(edges.repartition("fr"))
+    followed = F.struct(F.col("id").alias("item"), F.lit(1).cast("bigint").alias("n"))
+    groups = cut(e.groupBy("fr").agg(F.collect_list(followed).alias("items")))  # read twice below
+    sizes = groups.select(F.explode("items.item").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    pairs = unordered_pairs(groups, "size", known=sizes.where(F.col("size") > more_than)).withColumnRenamed("count", "common")
     sides = F.array(
         F.struct(F.col("a").alias("account"), F.col("b").alias("other")),
         F.struct(F.col("b").alias("account"), F.col("a").alias("other")),

@@ -28,6 +28,21 @@ def test_listed_pairs_stand_once_on_either_side(spark):
     assert sorted(found) == [(a, b, 7 if {a, b} == {3, 5} else 1) for a in range(40) for b in range(40) if a != b]
 
 
+def test_fields_can_come_apart_from_the_groups(spark):
+    groups = spark.createDataFrame([([(i, 1) for i in range(40)],), ([(3, 1), (50, 1)],)], "items array<struct<item: int, n: bigint>>")
+    known = spark.range(5, 45).selectExpr("cast(id AS int) AS item", "id * id AS square", "-id AS less")
+    found = unordered_pairs(groups, "square", "less", known=known)
+    assert {frozenset((r["a"], r["b"])) for r in found.collect()} == {frozenset((a, b)) for a in range(5, 40) for b in range(5, a)}
+    assert found.where("count <> 1 OR square_a <> a * a OR square_b <> b * b OR less_a <> -a OR less_b <> -b").isEmpty()
+    assert found.count() == 35 * 34 // 2
+
+
+def test_follower_counts_are_not_sent_with_every_edge(spark):
+    edges = spark.createDataFrame([(a, f) for a in (1, 2) for f in range(10, 15)], "id bigint, fr bigint")
+    plan = graph.audience_overlap(edges)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Join" not in plan
+
+
 def test_stripes_need_no_row_per_pair(spark):
     plan = text.cooccurrence_stripes(lines_df(spark, ["a b a", "a c"]))._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "Generate" not in plan
