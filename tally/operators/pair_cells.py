audience_overlap: rank shared followers where they are counted

Symptom: audience_overlap spilled and took most of its time where it ranks each account's pairs.
Evidence: on ten times sf0.1, 18 million pairs left the cells, were listed from both sides and sorted, to keep 3.3 million. That stage took 29 of the CPU seconds in Spark's own code, 386 MB in one task, and spilled 72 MB.
Fix: each cell hands on only an account's best pairs, so few rows are left to sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 799 -> 759 s, shuffle 4.09 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.45 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 336 -> 537 MB; at 6 GB of input CPU 6519 -> 3469 s, shuffle 42.48 -> 21.31 GB, spill 8.66 -> 0.08 GB, read 2.82 -> 2.75 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 772 -> 1074 MB.

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tally.operators.pair_counts import Side, lengths, many_items, most_common, numbered_items, packed, spans, summed_pairs, table, unpacked
 
 
-def unordered_pairs(groups: DataFrame, *carried: str, known: DataFrame | None = None, listed: bool = False) -> DataFrame:
+def unordered_pairs(
+    groups: DataFrame, *carried: str, known: DataFrame | None = None, listed: bool = False, best: Callable | None = None
+) -> DataFrame:
     """``(a, b, count, ...)``: each two different items that share a group, once.
 
     ``groups`` has a column ``items``, an array of structs ``(item, n, ...)`` in which
@@ -33,7 +35,9 @@ def unordered_pairs(groups: DataFrame, *carried: str, known: DataFrame | None =
     not in ``known`` are then left out.
 
     With ``listed`` the rows are ``(a, b, count)`` with arrays of all ``b`` that a cell has
-    for an ``a``, and of their counts. Each pair is then listed from both sides.
+    for an ``a``, and of their counts. With ``best`` they are the pairs that
+    ``best(a, b, count, *fields)`` takes from all that a cell has for some ``a``; it gets
+    arrays, with items as places in the fields. Either way each pair comes from both sides.
     """
     parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = ceil(sqrt(2 * parts))
@@ -63,14 +67,18 @@ def unordered_pairs(groups: DataFrame, *carried: str, known: DataFrame | None =
                 continue
             some, part = [own[i] for i in np.flatnonzero(chosen)], rows.filter(pa.array(chosen))
             sides = {s: _side(part, s, some) for s in {"l", right}}
-            if listed:
-                for one, other in {("l", right), (right, "l")}:  # One way only within a block.
-                    for a, b, total, _ in summed_pairs(sides[one], sides[other], np.not_equal):
+            ways = {("l", right)}
+            if listed or best:
+                ways, keep = ways | {(right, "l")}, np.not_equal
+            for one, other in ways:
+                for a, b, total, _ in summed_pairs(sides[one], sides[other], lambda a, b: keep(a, b) & complete[a] & complete[b]):
+                    if listed:
                         yield _lists(names, a, b, total)
-                continue
-            for a, b, total, _ in summed_pairs(sides["l"], sides[right], lambda a, b: keep(a, b) & complete[a] & complete[b]):
-                more = [pa.array(v[side]) for v in values for side in (a, b)]
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b)), *more, pa.array(total)], found)
+                        continue
+                    if best:
+                        a, b, total = best(a, b, total, *values)
+                    more = [pa.array(v[side]) for v in values for side in (a, b)]
+                    yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b)), *more, pa.array(total)], found)
 
     packed = ", ".join(["cell int", f"item array<{kind}>", *[f"{c} array<bigint>" for c in sent], *[f"{c} binary" for c in PACKED]])
     found = ["a", "b", *[f"{c}_{side}" for c in carried for side in "ab"], "count"]

@@ -104,11 +104,26 @@ def most_common(a: np.ndarray, b: np.ndarray, total: np.ndarray, k: int) -> tupl
     most = int(total.max())
     keys, b = _ordered(a * (most + 1) + most - total, b)
     a, less = np.divmod(keys, most + 1)
-    first = np.flatnonzero(np.diff(a, prepend=-1))
-    top = np.arange(len(a)) - np.repeat(first, np.diff(np.append(first, len(a)))) < k
+    top = _first(a, k)
     return a[top], b[top], most - less[top]
 
 
+def most_alike(a: np.ndarray, b: np.ndarray, total: np.ndarray, sizes: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """``(a, b, total)`` of each ``a``'s ``k`` pairs whose total is the largest part of both sizes together, ties by ``b``.
+
+    The pairs come sorted by ``a`` and ``b``.
+    """
+    order = np.lexsort((-total / (sizes[a] + sizes[b] - total), a))
+    top = order[_first(a[order], k)]
+    return a[top], b[top], total[top]
+
+
+def _first(a: np.ndarray, k: int) -> np.ndarray:
+    """Whether each place is among the first ``k`` of its value in ``a``, which is sorted."""
+    first = np.flatnonzero(np.diff(a, prepend=-1))
+    return np.arange(len(a)) - np.repeat(first, np.diff(np.append(first, len(a)))) < k
+
+
 def numbered_items(*lists: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     """The different items of all ``lists`` (see :func:`table`) in order, and each list's items as places among them."""
     flat = [pc.list_flatten(chunk) for column in lists for chunk in column.chunks]

@@ -23,6 +23,7 @@ from tally.operators.components import connected_components
 from tally.operators.core_numbers import core_numbers
 from tally.operators.lineage import cut
 from tally.operators.pair_cells import crossed_pairs, crossed_sizes, most_crossed, unordered_pairs
+from tally.operators.pair_counts import most_alike
 from tally.operators.ranking import top_k_per_group, top_n
 from tally.operators.skew import ROWS_PER_SLICE, SLICE, SLICES, fan_out, sliced
 from tally.operators.strong_components import strong_components
@@ -427,23 +428,18 @@ def audience_overlap(edges: DataFrame, more_than: int = 3, k: int = 10) -> DataF
     ``more_than`` followers, the ``k`` such accounts that share most of its followers.
 
     ``similarity`` is the shared followers' part of all followers of either account.
-    Each pair is counted once and then listed from both sides.
+    The tasks that count shared followers keep each account's best ``k`` of theirs only.
     """
     # Dealt by follower first, so that neither dropping repeated edges nor grouping them moves them again.
     e = clean_edges(edges.repartition("fr"))
     followed = F.struct(F.col("id").alias("item"), F.lit(1).cast("bigint").alias("n"))
     groups = cut(e.groupBy("fr").agg(F.collect_list(followed).alias("items")))  # read twice below
     sizes = groups.select(F.explode("items.item").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("size"))
-    pairs = unordered_pairs(groups, "size", known=sizes.where(F.col("size") > more_than)).withColumnRenamed("count", "common")
-    sides = F.array(
-        F.struct(F.col("a").alias("account"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("account"), F.col("a").alias("other")),
-    )
+    known = sizes.where(F.col("size") > more_than)
+    pairs = unordered_pairs(groups, "size", known=known, best=lambda *some: most_alike(*some, k)).withColumnRenamed("count", "common")
     share = F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))
-    listed = pairs.select(F.explode(sides).alias("s"), "common", share.alias("similarity"))
-    ranked = top_k_per_group(
-        listed.select("s.*", "common", "similarity"), ["account"], [F.col("similarity").desc(), F.col("other").asc()], k
-    )
+    listed = pairs.select(F.col("a").alias("account"), F.col("b").alias("other"), "common", share.alias("similarity"))
+    ranked = top_k_per_group(listed, ["account"], [F.col("similarity").desc(), F.col("other").asc()], k)
     return ranked.select("account", "rank", "other", "common", "similarity")
 
 
